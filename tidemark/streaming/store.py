@@ -1,0 +1,94 @@
+"""A partitioned Parquet table that micro-batches upsert into.
+
+Each micro-batch is merged only with the partitions it touches: the batch
+is staged (cutting its lineage), the stored rows of the touched partitions
+are read with partition pruning, merged, staged again, and written back with
+dynamic partition overwrite, which replaces exactly those partitions.  The
+merge functions used with it are idempotent, so a batch replayed after a
+failure or restart leaves the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Partitions a single micro-batch may touch before it is split.
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+def hash_bucket(cols: list[str], buckets: int) -> Column:
+    """Stable bucket number of a key, for spreading keyed state over files."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+class PartitionedStore:
+    """A Parquet folder partitioned by ``partition_col``, upserted batch by batch."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, staging: str):
+        self.spark = spark
+        self.path = path
+        self.partition_col = partition_col
+        self.staging = staging
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], tag: str) -> None:
+        """Merge ``batch`` (which carries ``partition_col``) into the touched partitions."""
+        spark = self.spark
+        stage_in = f"{self.staging}/{tag}/in"
+        batch.write.mode("overwrite").parquet(stage_in)
+        incoming = spark.read.parquet(stage_in)
+        touched = [r[0] for r in incoming.select(self.partition_col).distinct()
+                   .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+        if not touched:
+            return
+        if len(touched) > MAX_TOUCHED_PARTITIONS:
+            raise ValueError("micro-batch touches too many partitions; lower maxFilesPerTrigger")
+        current = self.read()
+        if current is not None:
+            current = current.where(F.col(self.partition_col).isin(touched))
+        merged = merge(current, incoming)
+        stage_out = f"{self.staging}/{tag}/out"
+        merged.write.mode("overwrite").parquet(stage_out)
+        (spark.read.parquet(stage_out).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_col).parquet(self.path))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Read a table folder or file as a stream of micro-batches.
+
+    The path is given as a glob matching the table, so a single-file table
+    and a folder of part files both work; ``max_files`` bounds a batch.
+    """
+    from tidemark.sources.tables import table_path
+
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    glob = path[:-1] + f"[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
+
+
+def run_to_completion(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                      name: str | None = None) -> None:
+    """Process everything available now in micro-batches, then stop.
+
+    The checkpoint records consumed input, so a later run (or a restart after
+    a failure) resumes where it stopped without losing or repeating input.
+    """
+    w = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    q = w.trigger(availableNow=True).start()
+    q.awaitTermination()
+    exc = q.exception()
+    if exc is not None:
+        raise exc
