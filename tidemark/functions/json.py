@@ -13,9 +13,14 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.functions.dates import strip_ws
 
+from tidemark.workers import ship_by_value
+
+ship_by_value()
+
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
@@ -106,7 +111,7 @@ def object_keys(text: Column | str) -> Column:
     return F.when(json_object(text).isNotNull(), F.array_distinct(F.json_object_keys(strip_ws(_c(text)))))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _pretty(texts: pd.Series) -> pd.Series:
     def one(t):
         if t is None:

@@ -49,7 +49,7 @@ def close_pivot(filtered: DataFrame, products: list) -> DataFrame:
 
 
 def futures_filtered(spark: SparkSession, data_dir: str, baseline: str = BASELINE_PRODUCT,
-                     exact: bool = False, provider: str = "parquet") -> DataFrame:
+                     exact: bool = True, provider: str = "parquet") -> DataFrame:
     """Filtered bars of every product, saved as a table and read back."""
     raw = raw_bars(spark, data_dir)
     t = volume_threshold(raw, baseline, exact=exact)
@@ -58,7 +58,7 @@ def futures_filtered(spark: SparkSession, data_dir: str, baseline: str = BASELIN
 
 
 def futures_close_pivot(spark: SparkSession, data_dir: str, baseline: str = BASELINE_PRODUCT,
-                        exact: bool = False, provider: str = "parquet") -> DataFrame:
+                        exact: bool = True, provider: str = "parquet") -> DataFrame:
     """Flagship: the close pivot over high-volume weekday bars, saved and read back.
 
     The moving average plays no part in the pivot, so it is not computed here.
