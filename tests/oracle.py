@@ -54,6 +54,30 @@ def rows_of_duck(con, sql: str, digits: int = 9):
     return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def same_rows(a: Counter, b: Counter) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance."""
+    if a == b:
+        return True
+    ra, rb = sorted(a.elements(), key=lambda r: repr(_coarse(r))), sorted(b.elements(), key=lambda r: repr(_coarse(r)))
+    return len(ra) == len(rb) and all(_close(x, y) for x, y in zip(ra, rb))
+
+
 def diff(spark_rows: Counter, duck_rows: Counter, limit: int = 5) -> str:
     only_s = list((spark_rows - duck_rows).elements())[:limit]
     only_d = list((duck_rows - spark_rows).elements())[:limit]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
+from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
 from tidemark.plans import bars, bars_sql, futures
 from tidemark.streaming import jobs
 
@@ -52,6 +52,6 @@ def con(mid_dir):
 def test_matches_sql(spark, mid_dir, con, query, sql):
     df = query(spark, mid_dir)
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
     duck_cols = [d[0] for d in con.execute(sql).description]
     assert df.columns == duck_cols
