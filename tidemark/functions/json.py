@@ -33,41 +33,41 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _kind_by_text(t: Column) -> Column:
+    """JSON type a trimmed text would have if it parses, read from its delimiters.
+
+    Reading the first and last characters is far cheaper than asking the
+    parsed value for its schema, which walks the whole document.  Requiring
+    the closing delimiter at the end rejects trailing text after the value.
+    """
+    first = F.substring(t, 1, 1)
+    return (
+        F.when((first == "{") & t.endswith("}"), F.lit("object"))
+        .when((first == "[") & t.endswith("]"), F.lit("array"))
+        .when((first == '"') & t.endswith('"'), F.lit("string"))
+        .when(t.isin("true", "false"), F.lit("boolean"))
+        .when(t == "null", F.lit("null"))
+        .when(t.rlike(_NUMBER), F.lit("number"))
+    )
+
+
 def json_value(text: Column | str) -> Column:
     """The single JSON value the text holds (white space around it allowed), else null."""
     t = strip_ws(_c(text))
-    v = F.try_parse_json(t)
-    kind = variant_type(v)
-    whole = (
-        F.when(kind.startswith("OBJECT"), t.endswith("}"))
-        .when(kind.startswith("ARRAY"), t.endswith("]"))
-        .when(kind == "STRING", t.endswith('"'))
-        .when(kind == "BOOLEAN", t.isin("true", "false"))
-        .when(kind == "VOID", t == "null")
-        .otherwise(t.rlike(_NUMBER))
-    )
-    return F.when(v.isNotNull() & whole, v)
+    return F.when(_kind_by_text(t).isNotNull(), F.try_parse_json(t))
 
 
 def json_object(text: Column | str) -> Column:
     """The JSON object the text holds, or null if it holds anything else."""
-    v = json_value(text)
-    return F.when(variant_type(v).startswith("OBJECT"), v)
+    t = strip_ws(_c(text))
+    return F.when(F.substring(t, 1, 1) == "{", F.when(t.endswith("}"), F.try_parse_json(t)))
 
 
 def json_shape(text: Column | str) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean``, ``null`` or ``invalid``."""
-    v = json_value(text)
-    kind = variant_type(v)
-    return (
-        F.when(v.isNull(), F.lit("invalid"))
-        .when(kind.startswith("OBJECT"), F.lit("object"))
-        .when(kind.startswith("ARRAY"), F.lit("array"))
-        .when(kind == "STRING", F.lit("string"))
-        .when(kind == "BOOLEAN", F.lit("boolean"))
-        .when(kind == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    t = strip_ws(_c(text))
+    kind = _kind_by_text(t)
+    return F.when(kind.isNotNull() & F.try_parse_json(t).isNotNull(), kind).otherwise(F.lit("invalid"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.dates import utc_day_of_epoch_seconds
 from tidemark.functions.names import clean_name
+from tidemark.operators.upsert import keep_greatest
 
 PRODUCTION_ENDPOINTS = ["public_power", "total_power"]
 SIGNAL_ENDPOINT = "signal"
@@ -41,41 +42,53 @@ def checked_object(df: DataFrame) -> DataFrame:
     return df.withColumn("doc", F.when(ok, J.json_object("body")))
 
 
-def _series_lengths_ok(doc: Column) -> Column:
-    axis_len = F.size(J.array_field(doc, "$.unix_seconds"))
-    series = J.array_field(doc, "$.production_types")
-    return F.forall(series, lambda s: F.coalesce(F.size(J.array_field(s, "$.data")) == axis_len, F.lit(False)))
+def with_parsed(df: DataFrame) -> DataFrame:
+    """Parse each body once and derive the pieces every check needs.
 
+    ``doc`` (the body as a JSON object), ``_axis`` and ``_series`` (the
+    production arrays), ``_data`` (the series' value arrays) and ``_signal``
+    (the signal records) are separate projected columns, so the parse is not
+    repeated inside each check or per series.
+    """
+    parsed = df.withColumn("doc", J.json_object("body"))
+    doc = F.col("doc")
+    arrays = parsed.withColumns({
+        "_axis": J.array_field(doc, "$.unix_seconds"),
+        "_series": J.array_field(doc, "$.production_types"),
+        "_signal": J.array_field(doc, "$.data"),
+    })
+    return arrays.withColumn("_data", F.transform("_series", lambda s: J.array_field(s, "$.data")))
+
+
+def _bad_series(data: Column, axis_len: Column) -> Column:
+    return F.filter(data, lambda d: F.coalesce(F.size(d) != axis_len, F.lit(True)))
 
-def bad_series_count(doc: Column) -> Column:
-    axis_len = F.size(J.array_field(doc, "$.unix_seconds"))
-    series = J.array_field(doc, "$.production_types")
-    bad = F.filter(series, lambda s: F.coalesce(F.size(J.array_field(s, "$.data")) != axis_len, F.lit(True)))
-    return F.size(bad)
 
+def bad_series_count() -> Column:
+    """Series of a parsed response whose data is missing, not an array or of another length."""
+    return F.size(_bad_series(F.col("_data"), F.size("_axis")))
 
-def verdict(df: DataFrame) -> Column:
-    """First failing check of a response (needs ``status, content_type, body, endpoint``)."""
-    doc = J.json_object("body")
+
+def verdict() -> Column:
+    """First failing check of a parsed response (see ``with_parsed``); needs ``endpoint``."""
     production = F.col("endpoint").isin(PRODUCTION_ENDPOINTS)
     signal = F.col("endpoint") == SIGNAL_ENDPOINT
-    prod_shape = J.array_field(doc, "$.unix_seconds").isNotNull() & J.array_field(doc, "$.production_types").isNotNull()
-    sig_shape = J.array_field(doc, "$.data").isNotNull()
+    prod_shape = F.col("_axis").isNotNull() & F.col("_series").isNotNull()
+    lengths_ok = bad_series_count() == 0
     return (
         F.when(F.col("status") != 200, F.lit("bad_status"))
         .when(~is_json_content(), F.lit("not_json"))
-        .when(doc.isNull(), F.lit("malformed"))
+        .when(F.col("doc").isNull(), F.lit("malformed"))
         .when(production & ~prod_shape, F.lit("bad_shape"))
-        .when(signal & ~sig_shape, F.lit("bad_shape"))
-        .when(production & ~_series_lengths_ok(doc), F.lit("length_mismatch"))
+        .when(signal & F.col("_signal").isNull(), F.lit("bad_shape"))
+        .when(production & ~lengths_ok, F.lit("length_mismatch"))
         .otherwise(F.lit("ok"))
     )
 
 
 def triage(joined: DataFrame) -> DataFrame:
     """One verdict per response, with a body excerpt for rejected ones."""
-    v = verdict(joined)
-    out = joined.withColumn("verdict", v)
+    out = with_parsed(joined).withColumn("verdict", verdict())
     return out.select(
         "response_id", "request_id", "endpoint", "country", "status", "verdict",
         F.when(F.col("verdict") != "ok", F.substring("body", 1, EXCERPT_CHARS)).alias("excerpt"),
@@ -83,22 +96,20 @@ def triage(joined: DataFrame) -> DataFrame:
 
 
 def usable_production(joined: DataFrame) -> DataFrame:
-    """Usable production responses with ``doc`` parsed: ok verdict on a production endpoint."""
+    """Usable production responses, parsed: ok verdict on a production endpoint."""
     prod = joined.where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS))
-    return prod.withColumn("verdict", verdict(prod)).where(F.col("verdict") == "ok").withColumn(
-        "doc", J.json_object("body"))
+    return with_parsed(prod).withColumn("verdict", verdict()).where(F.col("verdict") == "ok")
 
 
 def series_rows(usable: DataFrame, keep: list[str]) -> DataFrame:
     """One row per series of each response: ``series_pos`` (1-based), ``name``, ``data``."""
-    series = J.array_field(F.col("doc"), "$.production_types")
-    exploded = usable.select(*keep, F.col("doc"), F.posexplode(series).alias("_sp", "_s"))
+    exploded = usable.select(*keep, F.col("_axis"), F.posexplode("_series").alias("_sp", "_s"))
     return exploded.select(
         *keep,
         (F.col("_sp") + 1).cast("int").alias("series_pos"),
         F.try_variant_get(F.col("_s"), "$.name", "string").alias("name"),
         F.try_variant_get(F.col("_s"), "$.data", "array<double>").alias("data"),
-        F.try_variant_get(F.col("doc"), "$.unix_seconds", "array<bigint>").alias("_axis"),
+        F.transform("_axis", lambda x: F.try_variant_get(x, "$", "bigint")).alias("_axis"),
     )
 
 
@@ -116,35 +127,33 @@ def long_readings(usable: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def array_profile(usable: DataFrame) -> DataFrame:
-    axis = J.array_field(F.col("doc"), "$.unix_seconds")
-    series = J.array_field(F.col("doc"), "$.production_types")
     return usable.select(
         "response_id",
-        F.size(axis).alias("axis_length"),
-        F.size(series).alias("series_count"),
-        F.try_variant_get(F.get(axis, 0), "$", "bigint").alias("first_unix_seconds"),
-        F.try_variant_get(F.get(series, 0), "$.name", "string").alias("first_series"),
+        F.size("_axis").alias("axis_length"),
+        F.size("_series").alias("series_count"),
+        F.try_variant_get(F.get(F.col("_axis"), 0), "$", "bigint").alias("first_unix_seconds"),
+        F.try_variant_get(F.get(F.col("_series"), 0), "$.name", "string").alias("first_series"),
     )
 
 
 def length_check(checked: DataFrame) -> DataFrame:
     """Per production response with both arrays: axis length, series count, bad series, verdict."""
-    doc = F.col("doc")
-    axis = J.array_field(doc, "$.unix_seconds")
-    series = J.array_field(doc, "$.production_types")
-    rows = checked.where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS) & axis.isNotNull() & series.isNotNull())
+    parsed = with_parsed(checked.drop("doc"))
+    rows = parsed.where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS)
+                        & F.col("_axis").isNotNull() & F.col("_series").isNotNull())
     return rows.select(
         "response_id",
-        F.size(axis).alias("axis_length"),
-        F.size(series).alias("series_count"),
-        bad_series_count(doc).alias("bad_series"),
+        F.size("_axis").alias("axis_length"),
+        F.size("_series").alias("series_count"),
+        bad_series_count().alias("bad_series"),
     ).withColumn("passed", F.col("bad_series") == 0)
 
 
 def signal_records(checked: DataFrame) -> DataFrame:
     """One row per element of the top-level ``data`` array of each checked object."""
     data = J.array_field(F.col("doc"), "$.data")
-    ex = checked.where(data.isNotNull()).select("response_id", F.posexplode(data).alias("_p", "_r"))
+    ex = checked.withColumn("_recs", data).where(F.col("_recs").isNotNull()).select(
+        "response_id", F.posexplode("_recs").alias("_p", "_r"))
     r = F.col("_r")
     secs = J.typed_field(r, "$.unix_seconds", "integer", "bigint")
     return ex.select(
@@ -159,8 +168,6 @@ def signal_records(checked: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per (country, series, ts) the reading of the greatest (fetched_at, response_id, series_pos, pos)."""
-    from tidemark.operators.upsert import keep_greatest
-
     cols = READING_KEY + READING_ORDER + ["value"]
     best = keep_greatest(readings.select(*cols), READING_KEY, READING_ORDER)
     return best.select("country", "series", "ts", "value", "response_id", "fetched_at")

@@ -61,6 +61,18 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str |
     return df.mapInPandas(per_batch, full)
 
 
+_PANDAS_DTYPES = {"bigint": "Int64", "int": "Int32", "smallint": "Int16", "tinyint": "Int8",
+                  "double": "float64", "float": "float32", "boolean": "boolean"}
+
+
+def _column(values: list, spark_type: str) -> pd.Series:
+    """A pandas column Arrow converts to ``spark_type`` (nullable integers stay integers)."""
+    dtype = _PANDAS_DTYPES.get(spark_type)
+    if dtype is None:
+        return pd.Series(values, dtype="object")
+    return pd.Series(pd.array(values, dtype=dtype))
+
+
 def fold(df: DataFrame, value: str, fn: Callable, key: str | None = None, out: str = "folded") -> DataFrame:
     """Fold ``value`` with an associative, commutative ``fn`` -- over all rows or per ``key``.
 
@@ -78,7 +90,8 @@ def fold(df: DataFrame, value: str, fn: Callable, key: str | None = None, out: s
     partial_schema = f"`{key_col}` {ktype}, `{out}` {vtype}"
 
     def fold_series(values: pd.Series):
-        vals = [v for v in values.tolist() if v is not None and not (isinstance(v, float) and pd.isna(v))]
+        vals = [v for v in values.tolist() if v is not None and v is not pd.NA
+                and not (isinstance(v, float) and pd.isna(v))]
         return reduce(fn, vals) if vals else None
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,10 +105,11 @@ def fold(df: DataFrame, value: str, fn: Callable, key: str | None = None, out: s
                     acc[k] = v
                 else:
                     acc[k] = fn(acc[k], v)
-        yield pd.DataFrame({key_col: list(acc.keys()), out: pd.Series(list(acc.values()), dtype="object")})
+        yield pd.DataFrame({key_col: _column(list(acc.keys()), ktype), out: _column(list(acc.values()), vtype)})
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key_col: [pdf[key_col].iloc[0]], out: pd.Series([fold_series(pdf[out])], dtype="object")})
+        return pd.DataFrame({key_col: _column([pdf[key_col].iloc[0]], ktype),
+                             out: _column([fold_series(pdf[out])], vtype)})
 
     partials = df.select(key_col, value).mapInPandas(partial, partial_schema)
     folded = partials.groupBy(key_col).applyInPandas(final, partial_schema)

@@ -62,9 +62,9 @@ READING_COLUMNS = P.READING_KEY + P.READING_ORDER + ["value"]
 
 
 def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Triage streamed responses, quarantine rejects, upsert latest readings by day."""
-    store = PartitionedStore(spark, f"{out_dir}/readings", "day", f"{out_dir}/staging")
-    merge = _greatest_merge(P.READING_KEY, P.READING_ORDER, READING_COLUMNS + ["day"])
+    """Triage streamed responses, quarantine rejects, upsert latest readings by month of reading."""
+    store = PartitionedStore(spark, f"{out_dir}/readings", "month", f"{out_dir}/staging")
+    merge = _greatest_merge(P.READING_KEY, P.READING_ORDER, READING_COLUMNS + ["month"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         joined = P.with_endpoint(batch, requests)
@@ -73,7 +73,7 @@ def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, ou
             f"{out_dir}/quarantine/batch={batch_id}")
         readings = P.long_readings(P.usable_production(joined), ["response_id", "country", "fetched_at"])
         readings = readings.select(*READING_COLUMNS).withColumn(
-            "day", utc_day_of_epoch_seconds(F.unix_seconds("ts")))
+            "month", F.trunc(utc_day_of_epoch_seconds(F.unix_seconds("ts")), "month"))
         store.upsert(readings, merge, f"b{batch_id}")
 
     run_to_completion(stream, handle, f"{out_dir}/checkpoint")
