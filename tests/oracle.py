@@ -46,10 +46,17 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits: int = 9):
+def rows_of_spark(df, digits: int = 9, columns: list[str] | None = None):
+    """Rows as a multiset; with ``columns`` (same names, any order) they are taken in that order."""
+    if columns is not None and sorted(columns) == sorted(df.columns):
+        df = df.select(*[f"`{c}`" for c in columns])
     return Counter(tuple(_norm(x, digits) for x in r) for r in df.collect())
 
 
+def columns_of_duck(con, sql: str) -> list[str]:
+    return [d[0] for d in con.execute(sql).description]
+
+
 def rows_of_duck(con, sql: str, digits: int = 9):
     return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 

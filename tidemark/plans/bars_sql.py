@@ -233,9 +233,23 @@ SELECT product, rank, instrument_id, total_volume FROM (
 ) WHERE rank <= 10"""
 
 
+def exact_mean_2(expr: str) -> str:
+    """Mean of a double column rounded half away from zero to 2 places, computed exactly.
+
+    The values are read as decimals from their shortest text form and summed as
+    integers of 1e-8; the rounding is integer division.  NaN if a NaN takes part.
+    """
+    units = f"CAST(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT)"
+    s = f"sum(CASE WHEN NOT isnan({expr}) THEN {units} END)"
+    n = f"count(CASE WHEN NOT isnan({expr}) THEN 1 END)"
+    half_up = f"((2 * abs({s}) + CAST(1000000 AS HUGEINT) * {n}) // (CAST(2000000 AS HUGEINT) * {n}))"
+    return (f"CASE WHEN bool_or(isnan({expr})) THEN CAST('NaN' AS DOUBLE) WHEN {n} = 0 THEN NULL "
+            f"ELSE sign({s}) * CAST({half_up} AS DOUBLE) / 100 END")
+
+
 def _pivot_columns(source_close: str) -> str:
     return ",\n  ".join(
-        f"{round_half_up(f'avg({source_close}) FILTER (WHERE product = {chr(39)}{p}{chr(39)})', 2)} AS \"{p}\""
+        f"{exact_mean_2(f'CASE WHEN product = {chr(39)}{p}{chr(39)} THEN {source_close} END')} AS \"{p}\""
         for p in PRODUCT_CODES
     )
 
@@ -271,7 +285,7 @@ SELECT instrument_id, product, Date, open, high, low, close, volume, source_file
        CAST(loaded_at AS TIMESTAMP) AS loaded_at,
        high - low AS Price_Range,
        CASE WHEN open <> 0 THEN {round_half_up('(close - open) / open', 4)} END AS Daily_Return,
-       {round_half_up('avg(close) OVER (PARTITION BY instrument_id ORDER BY Date, loaded_at, source_file, close ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)', 2)} AS "7D_MA_Close"
+       {round_half_up('avg(close) OVER (PARTITION BY instrument_id ORDER BY Date NULLS FIRST, loaded_at NULLS FIRST, source_file NULLS FIRST, close NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST, product NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)', 2)} AS "7D_MA_Close"
 FROM kept"""
 
 FUTURES_CLOSE_PIVOT_SQL = f"""WITH {FILTERED_BARS_CTE}

@@ -23,6 +23,10 @@ from tidemark.plans.bars import BASELINE_PRODUCT, product_codes, raw_bars, volum
 from tidemark.plans.catalog import save_table
 from tidemark.session import fresh_database
 
+# Row order of an instrument's bars for the moving average: trade date, then
+# load time, then the remaining columns so that the order is total.
+MA_ORDER = ["Date", "loaded_at", "source_file", "close", "open", "high", "low", "volume", "product"]
+
 FILTERED_COLUMNS = [
     "instrument_id", "product", "Date", "open", "high", "low", "close", "volume",
     "source_file", "loaded_at", "Price_Range", "Daily_Return", "7D_MA_Close",
@@ -38,8 +42,7 @@ def high_volume_weekdays(raw: DataFrame, threshold) -> DataFrame:
 def filtered_bars(raw: DataFrame, threshold) -> DataFrame:
     """High-volume weekday bars with range, return and the seven-row moving average."""
     kept = B.with_range_return(high_volume_weekdays(raw, threshold))
-    ma = T.moving_average(kept, "close", 7, partition=["instrument_id"],
-                          order=["Date", "loaded_at", "source_file", "close"], out="7D_MA_Close")
+    ma = T.moving_average(kept, "close", 7, partition=["instrument_id"], order=MA_ORDER, out="7D_MA_Close")
     return ma.select(*FILTERED_COLUMNS)
 
 
