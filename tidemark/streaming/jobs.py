@@ -96,7 +96,7 @@ def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_
     store = PartitionedStore(spark, f"{out_dir}/state", "bucket", f"{out_dir}/staging")
     if store.read() is None:
         initial = U.initial_state(users).withColumn("bucket", hash_bucket(["user_id"], STATE_BUCKETS))
-        initial.write.mode("overwrite").partitionBy("bucket").parquet(store.path)
+        store.write_partitions(initial, dynamic=False)
     state_cols = [f.name for f in U.initial_state(users).schema.fields]
 
     def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -58,9 +58,20 @@ class PartitionedStore:
         merged = merge(current, incoming)
         stage_out = f"{self.staging}/{tag}/out"
         merged.write.mode("overwrite").parquet(stage_out)
-        (spark.read.parquet(stage_out).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
+        self.write_partitions(spark.read.parquet(stage_out), dynamic=True)
+
+    def write_partitions(self, df: DataFrame, dynamic: bool) -> None:
+        """Write ``df`` partitioned, one writer per partition value.
+
+        Rows are clustered by the partition column first, so each partition
+        gets one file per write instead of one per task.  The partition
+        columns used with this store (dates, months, hash buckets of the key)
+        fill evenly, so no single writer receives a hot share.
+        """
+        w = df.repartition(self.partition_col).write.mode("overwrite")
+        if dynamic:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.partitionBy(self.partition_col).parquet(self.path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
