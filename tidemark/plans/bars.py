@@ -260,7 +260,14 @@ def close_pivot_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation of daily mean closes between every pair of products in the bars."""
+    """Correlation of daily mean closes between every pair of products in the bars.
+
+    The daily means (one row per product and date) are written once, so the
+    product list and the correlations both read that small table instead of
+    cleaning the bars twice.
+    """
     clean = B.clean_bars(raw_bars(spark, data_dir), cluster_by_instrument=False)
     daily = clean.groupBy("product", "trade_date").agg(F.avg("close").alias("m"))
-    return S.pairwise_correlation(daily, "trade_date", "product", "m")
+    path = new_run_dir(spark, "daily_means")
+    daily.write.mode("overwrite").parquet(path)
+    return S.pairwise_correlation(spark.read.parquet(path), "trade_date", "product", "m")

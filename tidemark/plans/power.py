@@ -205,17 +205,23 @@ def power_series_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide table of latest readings: one row per country and time, one column per series.
 
-    Column names come from ``power_clean_series_names`` (safe, unique, never
+    The latest readings are written once; the series names (a bounded
+    vocabulary) and the pivot both read them.  Column names come from the
+    same cleaning as ``power_clean_series_names`` (safe, unique, never
     ``timestamp``), so no series is lost; the table is saved and read back.
     """
-    usable = usable_production(spark, data_dir)
-    mapping = P.column_names(series_names(usable))
-    latest = P.latest_readings(P.long_readings(usable, ["response_id", "country", "fetched_at"]))
+    run = new_run_dir(spark, "power_wide")
+    P.latest_readings(readings_with_fetch_time(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/latest")
+    latest = spark.read.parquet(f"{run}/latest")
+    names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct()
+             .limit(MAX_SERIES_COLUMNS + 1).collect()]
+    if len(names) > MAX_SERIES_COLUMNS:
+        raise ValueError(f"more than {MAX_SERIES_COLUMNS} distinct series names")
     cells = [
         F.max(F.when(F.col("series") == F.lit(name), F.col("value"))).alias(col)
-        for name, _clean, col in mapping
+        for name, _clean, col in P.column_names(names)
     ]
-    wide = latest.groupBy("country", F.col("ts").alias("timestamp")).agg(*cells) if cells else \
-        latest.select("country", F.col("ts").alias("timestamp")).distinct()
+    keys = [F.col("country"), F.col("ts").alias("timestamp")]
+    wide = latest.groupBy(*keys).agg(*cells) if cells else latest.select(*keys).distinct()
     db = fresh_database(spark, "power")
     return save_table(wide, f"{db}.energy_total_power_clean")
