@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions.dates import strip_ws
+from tidemark.operators.projection import computed_once
 from tidemark.operators.upsert import keep_greatest
 
 EXCERPT_CHARS = 1000
@@ -24,7 +25,7 @@ PROFILE_COLUMNS = ["id", "doc_id", "name", "age", "city", "zip", "received_at"]
 
 def decode(docs: DataFrame) -> DataFrame:
     """Decoded documents: payloads holding exactly one JSON object, as typed columns."""
-    parsed = docs.withColumn("_doc", J.json_object("payload")).where(F.col("_doc").isNotNull())
+    parsed = computed_once(docs, {"_doc": J.json_object("payload")}).where(F.col("_doc").isNotNull())
     d = F.col("_doc")
     return parsed.select(
         "doc_id", "channel",

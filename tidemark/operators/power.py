@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions.dates import utc_day_of_epoch_seconds
 from tidemark.functions.names import clean_name
+from tidemark.operators.projection import computed_once
 from tidemark.operators.upsert import keep_greatest
 
 PRODUCTION_ENDPOINTS = ["public_power", "total_power"]
@@ -39,7 +40,7 @@ def is_json_content(content_type: Column | str = "content_type") -> Column:
 def checked_object(df: DataFrame) -> DataFrame:
     """Add ``doc``: the body as a JSON object when status is 200 and the content type is JSON."""
     ok = (F.col("status") == 200) & is_json_content()
-    return df.withColumn("doc", F.when(ok, J.json_object("body")))
+    return computed_once(df, {"doc": F.when(ok, J.json_object("body"))})
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
@@ -47,17 +48,18 @@ def with_parsed(df: DataFrame) -> DataFrame:
 
     ``doc`` (the body as a JSON object), ``_axis`` and ``_series`` (the
     production arrays), ``_data`` (the series' value arrays) and ``_signal``
-    (the signal records) are separate projected columns, so the parse is not
-    repeated inside each check or per series.
+    (the signal records) are computed once per row, not inside each check or
+    per series.
     """
-    parsed = df.withColumn("doc", J.json_object("body"))
+    parsed = computed_once(df, {"doc": J.json_object("body")})
     doc = F.col("doc")
-    arrays = parsed.withColumns({
+    series = J.array_field(doc, "$.production_types")
+    return computed_once(parsed, {
         "_axis": J.array_field(doc, "$.unix_seconds"),
-        "_series": J.array_field(doc, "$.production_types"),
+        "_series": series,
         "_signal": J.array_field(doc, "$.data"),
+        "_data": F.transform(series, lambda s: J.array_field(s, "$.data")),
     })
-    return arrays.withColumn("_data", F.transform("_series", lambda s: J.array_field(s, "$.data")))
 
 
 def _bad_series(data: Column, axis_len: Column) -> Column:
