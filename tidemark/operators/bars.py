@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import is_weekday, lenient_trade_date
 from tidemark.functions.numeric import intraday_return, nan_to_null, price_range
+from tidemark.operators.projection import computed_once
 
 RAW_COLUMNS = [
     "instrument_id", "product", "Date", "open", "high", "low", "close",
@@ -30,8 +31,13 @@ KEY = ["instrument_id", "trade_date"]
 
 
 def with_trade_date(raw: DataFrame, date_col: str = "Date", out: str = "trade_date") -> DataFrame:
-    """Add the leniently parsed trade date of each raw row."""
-    return raw.withColumn(out, lenient_trade_date(date_col))
+    """Add the leniently parsed trade date of each raw row, parsed once.
+
+    Filters on the trade date (validity, weekdays) stay above the parse
+    instead of being pushed below it with the parse copied into each branch;
+    filters on raw columns still reach the Parquet scan.
+    """
+    return computed_once(raw, {out: lenient_trade_date(date_col)})
 
 
 def rejection_reason() -> Column:
