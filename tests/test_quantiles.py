@@ -69,3 +69,14 @@ def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "g string, v double")
     assert exact_quantile(df, ["g"], "v", 0.75).count() == 0
     assert approx_quantile(df, ["g"], "v", 0.75).count() == 0
+
+
+@pytest.mark.parametrize("buckets,passes", [(2, 1), (2, 3), (64, 0)])
+def test_every_refinement_path_is_exact(spark, buckets, passes):
+    rng = random.Random(11)
+    rows = [("g", float(rng.randint(0, 300))) for _ in range(2000)] + [("h", float(v)) for v in (5, 5, 5, 9)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["quantile"] for r in
+           exact_quantile(df, ["g"], "v", Fraction(3, 4), buckets=buckets, max_passes=passes).collect()}
+    for g in ("g", "h"):
+        assert got[g] == brute([v for gg, v in rows if gg == g], Fraction(3, 4))

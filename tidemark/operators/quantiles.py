@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # each pass narrows a group's range by its number of buckets.
 HISTOGRAM_ROWS = 400_000
 MAX_BUCKETS = 65_536
+# Sketch accuracy for the first bracket around the target rank.
+BRACKET_ACCURACY = 10_000
 # Passes before the remaining candidates are ranked directly.
 DEFAULT_MAX_PASSES = 12
 # Groups whose histograms may be handled on the driver in one pass.
@@ -77,6 +79,11 @@ def exact_quantile(
     ``groups..., n, <out>``; ``<out>`` keeps the type of ``value``.  Only
     bounded metadata -- per-group ranges and bucket counts -- reaches the
     driver.
+
+    The first pass also takes an approximate bracket around the target rank,
+    so the first histogram usually spans only a sliver of the values.  Every
+    histogram tallies the values below and above its range as well, so the
+    rank is always checked exactly and a bracket that missed is widened.
     """
     spark = df.sparkSession
     groups = list(groups)
@@ -87,13 +94,16 @@ def exact_quantile(
     data = df.select(*groups, F.col(value).alias("_v")).where(_usable(F.col("_v").cast("double")))
     dv = F.col("_v").cast("double")
 
+    margin = 3.0 / BRACKET_ACCURACY
     stats = data.groupBy(*groups).agg(
-        F.count("_v").alias("n"), F.min(dv).alias("lo"), F.max(dv).alias("hi")
+        F.count("_v").alias("n"), F.min(dv).alias("lo"), F.max(dv).alias("hi"),
+        F.percentile_approx(dv, [max(0.0, float(qf) - margin), min(1.0, float(qf) + margin)],
+                            BRACKET_ACCURACY).alias("br"),
     ).limit(MAX_GROUPS + 1).collect()
     if len(stats) > MAX_GROUPS:
         raise ValueError(f"exact_quantile handles at most {MAX_GROUPS} groups per call")
 
-    # state per group: [lo, hi, rank wanted within [lo, hi], n]
+    # state per group: [lo, hi, rank k of the answer within the whole group, full range]
     state: dict[tuple, list] = {}
     answers: dict[tuple, float] = {}
     for r in stats:
@@ -102,7 +112,7 @@ def exact_quantile(
         if r["lo"] == r["hi"]:
             answers[key] = r["lo"]
         else:
-            state[key] = [r["lo"], r["hi"], k, r["n"]]
+            state[key] = [r["br"][0], r["br"][1], k, (r["lo"], r["hi"])]
 
     passes = 0
     while state and passes < max_passes:
@@ -111,10 +121,10 @@ def exact_quantile(
         bounds = _bounds_frame(spark, groups, df.schema, state)
         lo, hi = F.col("_lo"), F.col("_hi")
         width = (hi - lo) / F.lit(nb)
-        bucket = F.least(F.floor((dv - lo) / width).cast("int"), F.lit(nb - 1))
+        inside = F.least(F.floor((dv - lo) / width).cast("int"), F.lit(nb - 1))
+        bucket = F.when(dv < lo, F.lit(-1)).when(dv > hi, F.lit(nb)).when(hi == lo, F.lit(0)).otherwise(inside)
         hist = (
             data.join(F.broadcast(bounds), on=groups, how="inner")
-            .where((dv >= lo) & (dv <= hi))
             .groupBy(*groups, bucket.alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min(dv).alias("_mn"), F.max(dv).alias("_mx"))
             .collect()
@@ -123,23 +133,26 @@ def exact_quantile(
         for r in hist:
             per_group.setdefault(tuple(r[g] for g in groups), []).append((r["_b"], r["_c"], r["_mn"], r["_mx"]))
         for key, rows in per_group.items():
-            lo_v, hi_v, k, n = state[key]
+            _lo, _hi, k, full = state[key]
             rows.sort()
-            seen = 0
-            for b, c, mn, mx in rows:
+            below = sum(c for b, c, _, _ in rows if b < 0)
+            inside_rows = [x for x in rows if 0 <= x[0] < nb]
+            inside_n = sum(c for _, c, _, _ in inside_rows)
+            if not (below < k <= below + inside_n):
+                state[key] = [full[0], full[1], k, full]   # bracket missed: use the whole range
+                continue
+            seen = below
+            for b, c, mn, mx in inside_rows:
                 if seen + c >= k:
                     k_in = k - seen
-                    if mn == mx:
-                        answers[key] = mn
-                        del state[key]
-                    elif k_in == 1:
+                    if mn == mx or k_in == 1:
                         answers[key] = mn
                         del state[key]
                     elif k_in == c:
                         answers[key] = mx
                         del state[key]
                     else:
-                        state[key] = [mn, mx, k_in, c]
+                        state[key] = [mn, mx, k, full]
                     break
                 seen += c
 
@@ -156,7 +169,7 @@ def exact_quantile(
 
 def _bounds_frame(spark, groups, schema, state) -> DataFrame:
     fields = ", ".join(f"`{g}` {schema[g].dataType.simpleString()}" for g in groups)
-    rows = [tuple(key) + (lo, hi) for key, (lo, hi, _k, _n) in state.items()]
+    rows = [tuple(key) + (float(lo), float(hi)) for key, (lo, hi, _k, _full) in state.items()]
     ddl = (fields + ", " if fields else "") + "_lo double, _hi double"
     return spark.createDataFrame(rows, ddl)
 
@@ -167,11 +180,13 @@ def _rank_remaining(data: DataFrame, groups, state, schema) -> dict:
 
     spark = data.sparkSession
     bounds = _bounds_frame(spark, groups, schema, state)
-    ks = {key: k for key, (_lo, _hi, k, _n) in state.items()}
+    ks = {key: k for key, (_lo, _hi, k, _full) in state.items()}
     dv = F.col("_v").cast("double")
+    joined = data.join(F.broadcast(bounds), on=groups)
+    below = {tuple(r[g] for g in groups): r["_c"] for r in
+             joined.where(dv < F.col("_lo")).groupBy(*groups).agg(F.count(F.lit(1)).alias("_c")).collect()}
     cand = (
-        data.join(F.broadcast(bounds), on=groups)
-        .where((dv >= F.col("_lo")) & (dv <= F.col("_hi")))
+        joined.where((dv >= F.col("_lo")) & (dv <= F.col("_hi")))
         .groupBy(*groups, dv.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
     )
     w = Window.partitionBy(*groups).orderBy("_d")
@@ -179,6 +194,6 @@ def _rank_remaining(data: DataFrame, groups, state, schema) -> dict:
     found: dict[tuple, float] = {}
     for r in sorted(ranked, key=lambda r: r["_cum"]):
         key = tuple(r[g] for g in groups)
-        if key not in found and r["_cum"] >= ks[key]:
+        if key not in found and below.get(key, 0) + r["_cum"] >= ks[key]:
             found[key] = r["_d"]
     return found
