@@ -50,7 +50,9 @@ def ingest_bars(raw: DataFrame, out_dir: str) -> DataFrame:
     spark = raw.sparkSession
     B.rejected_rows(raw.select(*B.RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     clean = B.clean_bars(raw, cluster_by_instrument=False)
-    (clean.repartition("trade_date").write.mode("overwrite")
+    # Cluster by date so each date folder gets few files; with adaptive
+    # execution a date larger than the advisory size is split over writers.
+    (clean.hint("rebalance", "trade_date").write.mode("overwrite")
      .partitionBy("trade_date").parquet(f"{out_dir}/bars"))
     back = spark.read.parquet(f"{out_dir}/bars")
     return back.select(*B.CLEAN_COLUMNS)

@@ -64,11 +64,11 @@ class PartitionedStore:
         """Write ``df`` partitioned, one writer per partition value.
 
         Rows are clustered by the partition column first, so each partition
-        gets one file per write instead of one per task.  The partition
-        columns used with this store (dates, months, hash buckets of the key)
-        fill evenly, so no single writer receives a hot share.
+        gets one file per write instead of one per task.  The rebalance hint
+        lets adaptive execution split a partition value that outgrows the
+        advisory size over several writers, so a hot value is not one task.
         """
-        w = df.repartition(self.partition_col).write.mode("overwrite")
+        w = df.hint("rebalance", self.partition_col).write.mode("overwrite")
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy(self.partition_col).parquet(self.path)
