@@ -39,6 +39,7 @@ CASES = [
     (bars.product_close_correlation, bars_sql.PRODUCT_CORRELATION_SQL),
     (futures.futures_filtered, bars_sql.FUTURES_FILTERED_SQL),
     (futures.futures_close_pivot, bars_sql.FUTURES_CLOSE_PIVOT_SQL),
+    (futures.crude_gasoline_ticker_pivot, bars_sql.TICKER_CLOSE_PIVOT_SQL),
     (jobs.fuel_bars_stream_upsert, bars_sql.CLEAN_BARS_SQL),
 ]
 

@@ -292,3 +292,14 @@ FUTURES_CLOSE_PIVOT_SQL = f"""WITH {FILTERED_BARS_CTE}
 SELECT Date,
   {_pivot_columns('close')}
 FROM kept GROUP BY Date"""
+
+TICKER_CLOSE_PIVOT_SQL = f"""WITH {FILTERED_BARS_CTE},
+labelled AS (
+  SELECT Date, 'Crude' AS Ticker, close FROM kept WHERE product = 'CRUDE'
+  UNION ALL
+  SELECT Date, 'Gasoline' AS Ticker, close FROM kept WHERE product = 'GASOLINE'
+)
+SELECT Date,
+  {exact_mean_2("CASE WHEN Ticker = 'Crude' THEN close END")} AS "Crude",
+  {exact_mean_2("CASE WHEN Ticker = 'Gasoline' THEN close END")} AS "Gasoline"
+FROM labelled GROUP BY Date"""

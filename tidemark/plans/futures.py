@@ -74,11 +74,33 @@ def futures_close_pivot(spark: SparkSession, data_dir: str, baseline: str = BASE
     return save_table(pivot, f"{db}.fuel_close_pivot", provider)
 
 
-def ticker_union(spark: SparkSession, data_dir: str, tickers: dict[str, str]) -> DataFrame:
-    """Label product bar sets with a ticker and concatenate them by name."""
-    raw = raw_bars(spark, data_dir)
+# Product codes and the ticker labels the side-by-side comparison shows them under.
+TICKERS = {"CRUDE": "Crude", "GASOLINE": "Gasoline"}
+
+
+def ticker_union(kept: DataFrame, tickers: dict[str, str]) -> DataFrame:
+    """Label each product's bars with its ticker and concatenate them by column name."""
     out = None
     for product, ticker in tickers.items():
-        part = B.with_label(raw.where(F.col("product") == product), "Ticker", ticker).select("Date", "Ticker", "close")
+        part = B.with_label(kept.where(F.col("product") == product), "Ticker", ticker).select("Date", "Ticker", "close")
         out = part if out is None else B.union_by_name(out, part)
     return out
+
+
+def crude_gasoline_ticker_pivot(spark: SparkSession, data_dir: str, tickers: dict[str, str] | None = None,
+                                baseline: str = BASELINE_PRODUCT, exact: bool = True,
+                                provider: str = "parquet") -> DataFrame:
+    """Crude and gasoline closes side by side, one column per ticker label.
+
+    The same high-volume weekday bars as the product pivot, but each product
+    is first tagged with a literal ticker label and the labelled sets are
+    combined by name before pivoting, as a two-instrument comparison is
+    usually built; saved as a table and read back.
+    """
+    tickers = tickers or TICKERS
+    raw = raw_bars(spark, data_dir)
+    t = volume_threshold(raw, baseline, exact=exact)
+    labelled = ticker_union(high_volume_weekdays(raw, t), tickers)
+    pivot = S.pivot_mean(labelled, "Date", "Ticker", "close", list(tickers.values()), places=2)
+    db = fresh_database(spark, "futures")
+    return save_table(pivot, f"{db}.ticker_close_pivot", provider)
