@@ -1,6 +1,6 @@
 """tidemark: Spark-native analytics for a fuel-markets and power-data desk.
 
-The package turns notebook-style analysis of futures price bars, power
+The package turns ad-hoc analysis of futures price bars, power
 production API responses, user tables and member JSON documents into
 reusable DataFrame operators and end-to-end jobs that run on Apache Spark.
 
