@@ -68,7 +68,9 @@ def latest_delivery(accepted: DataFrame, key=KEY, order=DELIVERY_ORDER) -> DataF
     """One row per key: the greatest row in ``order`` (nulls lowest).
 
     A ``max`` over a struct is an ordinary aggregate, so Spark combines
-    deliveries map-side before the shuffle instead of sorting every row.
+    deliveries on each executor before the shuffle (a sort-based partial
+    aggregate, since the buffer is a struct) and no key's rows are gathered
+    into a list.
     """
     rest = [c for c in accepted.columns if c not in key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
