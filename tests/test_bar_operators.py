@@ -114,3 +114,12 @@ def test_gaps_and_log_returns(spark):
     assert [(r["prev_date"], r["trade_date"], r["gap_days"]) for r in g] == [(days[1], days[2], 6)]
     lr = [r["log_return"] for r in T.with_log_return(df).orderBy("trade_date").collect()]
     assert lr[0] is None and abs(lr[1] - math.log(2.0)) < 1e-12 and lr[2] is None
+
+
+def test_impute_mode_and_renamed_outputs(spark):
+    vals = [1.0, 2.0, 2.0, 4.0, 4.0, None]
+    raw = spark.createDataFrame([bar(product="A", o=v, c=v, v=None if v is None else int(v)) for v in vals], RAW_DDL)
+    out = impute(raw, "product", ["open", "volume"], "mode", outputs=["open_filled", "volume_filled"]).collect()
+    assert sorted(r["open_filled"] for r in out) == [1.0, 2.0, 2.0, 2.0, 4.0, 4.0]
+    assert sorted(r["volume_filled"] for r in out) == [1, 2, 2, 2, 4, 4]
+    assert sum(r["open"] is None for r in out) == 1

@@ -103,3 +103,13 @@ def test_pretty_keeps_value(spark):
     df = spark.createDataFrame([(body,)], "b string")
     pretty = df.select(J.json_pretty(F.col("b"))).collect()[0][0]
     assert json.loads(pretty) == json.loads(body) and '\n  "a": [' in pretty
+
+
+def test_strict_triage_fails_on_a_bad_response(spark):
+    import pytest
+
+    df = spark.createDataFrame([_response(1, status=500, body="<html>")], RESP_DDL)
+    with pytest.raises(Exception, match="failed validation"):
+        P.require_ok(P.triage(df)).collect()
+    good = json.dumps({"unix_seconds": [0], "production_types": [{"name": "a", "data": [1.0]}]})
+    assert P.require_ok(P.triage(spark.createDataFrame([_response(2, body=good)], RESP_DDL))).count() == 1

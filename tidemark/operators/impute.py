@@ -60,8 +60,34 @@ def fit_median(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     return wide.select(group, *[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])
 
 
-def apply_fitted(df: DataFrame, fitted: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
-    """Replace null/NaN in ``cols`` by the group's fitted value; present values stay."""
+def fit_mode(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
+    """Most frequent usable value of each column per group; ties go to the smallest value.
+
+    Values are counted per (group, value) with map-side combining, then the
+    winner per group is a ``max`` over (count, -value) -- no group's values are
+    gathered in one place.
+    """
+    out = None
+    for c in cols:
+        dtype = df.schema[c].dataType
+        v = _usable(F.col(c), dtype)
+        counts = df.select(group, v.alias("_v")).where(F.col("_v").isNotNull()).groupBy(group, "_v").count()
+        best = counts.groupBy(group).agg(
+            F.max(F.struct(F.col("count"), (-F.col("_v")).alias("_neg"), F.col("_v"))).alias("_b")
+        ).select(group, F.col("_b._v").cast(dtype).alias(c))
+        out = best if out is None else out.join(best, on=group, how="full")
+    return out
+
+
+def apply_fitted(df: DataFrame, fitted: DataFrame, group: str, cols: Sequence[str],
+                 outputs: Sequence[str] | None = None) -> DataFrame:
+    """Fill null/NaN in ``cols`` with the group's fitted value; present values stay.
+
+    With ``outputs`` the filled values go to those columns and the inputs are
+    kept as they are.
+    """
+    cols = list(cols)
+    outputs = list(outputs) if outputs is not None else cols
     rows = fitted.limit(MAX_INLINE_GROUPS + 1).collect()
     if len(rows) <= MAX_INLINE_GROUPS:
         out = {}
@@ -69,23 +95,27 @@ def apply_fitted(df: DataFrame, fitted: DataFrame, group: str, cols: Sequence[st
             dtype = df.schema[c].dataType
             pairs = [x for r in rows if r[group] is not None and r[c] is not None for x in (F.lit(r[group]), F.lit(r[c]))]
             fill = F.create_map(*pairs)[F.col(group)].cast(dtype) if pairs else F.lit(None).cast(dtype)
-            out[c] = F.when(_missing(F.col(c), dtype), fill).otherwise(F.col(c))
+            out[outputs[cols.index(c)]] = F.when(_missing(F.col(c), dtype), fill).otherwise(F.col(c))
         return df.withColumns(out)
     renamed = fitted.select(group, *[F.col(c).alias(f"_fit_{c}") for c in cols])
     joined = df.join(renamed, on=group, how="left")
     out = {}
     for c in cols:
         dtype = df.schema[c].dataType
-        out[c] = F.when(_missing(F.col(c), dtype), F.col(f"_fit_{c}")).otherwise(F.col(c))
-    return joined.withColumns(out).select(*df.columns)
+        out[outputs[cols.index(c)]] = F.when(_missing(F.col(c), dtype), F.col(f"_fit_{c}")).otherwise(F.col(c))
+    return joined.withColumns(out).select(*df.columns, *[o for o in outputs if o not in df.columns])
 
 
-def impute(df: DataFrame, group: str, cols: Sequence[str], strategy: str = "median") -> DataFrame:
-    """Fill missing ``cols`` with each group's ``mean`` or exact ``median``."""
+def impute(df: DataFrame, group: str, cols: Sequence[str], strategy: str = "median",
+           outputs: Sequence[str] | None = None) -> DataFrame:
+    """Fill missing ``cols`` with each group's ``mean``, exact ``median`` or ``mode``."""
+    cols = list(cols)
     if strategy == "mean":
         fitted = fit_mean(df, group, cols)
     elif strategy == "median":
         fitted = fit_median(df, group, cols)
+    elif strategy == "mode":
+        fitted = fit_mode(df, group, cols)
     else:
-        raise ValueError(f"unknown strategy {strategy!r}; use 'mean' or 'median'")
-    return apply_fitted(df, fitted, group, cols)
+        raise ValueError(f"unknown strategy {strategy!r}; use 'mean', 'median' or 'mode'")
+    return apply_fitted(df, fitted, group, cols, outputs)

@@ -88,6 +88,20 @@ def verdict() -> Column:
     )
 
 
+def require(df: DataFrame, condition: Column, message: str) -> DataFrame:
+    """Strict mode: fail the job on the first row where ``condition`` is not true.
+
+    The check sits in a filter, so it runs whenever the rows are read;
+    a check in a projected column could be pruned away unread.
+    """
+    return df.where(F.assert_true(F.coalesce(condition, F.lit(False)), F.lit(message)).isNull())
+
+
+def require_ok(verdicts: DataFrame) -> DataFrame:
+    """Strict triage: every response must be usable, else the job fails."""
+    return require(verdicts, F.col("verdict") == "ok", "a power API response failed validation")
+
+
 def triage(joined: DataFrame) -> DataFrame:
     """One verdict per response, with a body excerpt for rejected ones."""
     out = with_parsed(joined).withColumn("verdict", verdict())

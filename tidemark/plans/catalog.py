@@ -142,7 +142,7 @@ def build_user_catalog(spark: SparkSession, users: DataFrame, database: str | No
 def catalog_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of ``users_copy`` after the full create/load/copy/delete lifecycle."""
     db = build_user_catalog(spark, read_table(spark, data_dir, "app_users"))
-    return spark.table(f"{db}.users_copy")
+    return spark.sql(f"SELECT * FROM {_q(db)}.`users_copy`")
 
 
 def show_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
