@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import members as M
 from tidemark.operators.upsert import merge_greatest
-from tidemark.plans.users import replace_folder_contents
 from tidemark.session import new_run_dir
+from tidemark.sources.files import replace_parquet_folder
 from tidemark.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def merge_profiles(spark: SparkSession, store: str, decoded: DataFrame, staging:
         merged = incoming
     else:
         merged = merge_greatest(current, incoming, ["id"], ["received_at", "doc_id"])
-    return replace_folder_contents(merged.select(*M.PROFILE_COLUMNS), store, staging)
+    return replace_parquet_folder(merged.select(*M.PROFILE_COLUMNS), store, staging)
 
 
 def member_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:

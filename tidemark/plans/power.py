@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tidemark.functions import json as J
 from tidemark.operators import power as P
 from tidemark.operators.quantiles import approx_quantile
 from tidemark.operators.upsert import keep_greatest, merge_greatest
 from tidemark.plans.catalog import save_table
-from tidemark.plans.users import replace_folder_contents
 from tidemark.session import fresh_database, new_run_dir
+from tidemark.sources.files import replace_parquet_folder
 from tidemark.sources.tables import read_table
 
 # Where planned requests are sent.
@@ -178,7 +178,7 @@ def merge_readings(spark: SparkSession, store: str, readings: DataFrame, staging
         merged = keep_greatest(incoming, P.READING_KEY, P.READING_ORDER)
     else:
         merged = merge_greatest(current, incoming, P.READING_KEY, P.READING_ORDER)
-    return replace_folder_contents(merged, store, staging)
+    return replace_parquet_folder(merged, store, staging)
 
 
 def power_latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed as K
 from tidemark.operators import users as U
 from tidemark.session import new_run_dir
+from tidemark.sources.files import replace_parquet_folder
 from tidemark.sources.tables import read_table
 
 
-def replace_folder_contents(df: DataFrame, path: str, staging: str) -> DataFrame:
-    """Write ``df`` over the Parquet folder at ``path`` even when ``df`` reads it.
-
-    The new contents are staged first, so the folder is never read and
-    replaced by the same job; a failed replace can be repeated from the stage.
-    """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_feed_into_store(spark: SparkSession, store: str, changes: DataFrame, run: str) -> DataFrame:
     """Fold a batch of changes into the stored user state at ``store``; returns the new state."""
     state = spark.read.parquet(store)
     merged = U.combine_states(state, U.summarize_changes(changes))
-    return replace_folder_contents(merged, store, f"{run}/staging-{id(changes)}")
+    return replace_parquet_folder(merged, store, f"{run}/staging-{uuid.uuid4().hex[:8]}")
 
 
 def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
