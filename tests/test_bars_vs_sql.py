@@ -44,15 +44,24 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def con(mid_dir):
-    return duck(mid_dir)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, mid_dir, con, query, sql):
-    df = query(spark, mid_dir)
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
+def test_matches_sql(spark, folder, con, query, sql):
+    df = query(spark, folder)
+    columns = [d[0] for d in con.execute(sql).description]
+    got, want = rows_of_spark(df, columns=columns), rows_of_duck(con, sql)
     assert same_rows(got, want), diff(got, want)
-    duck_cols = [d[0] for d in con.execute(sql).description]
-    assert df.columns == duck_cols
+    if folder.endswith("odd"):
+        # The odd product list is shuffled, so pivot columns follow that order.
+        assert sorted(df.columns) == sorted(columns)
+    else:
+        assert df.columns == columns

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 from tidemark.operators.quantiles import exact_quantile
 
 # Fitted groups applied as an inline lookup map; beyond this, a join is used.
-MAX_INLINE_GROUPS = 10_000
+MAX_INLINE_GROUPS = 1_000
 
 
 def _usable(c: Column, dtype) -> Column:

@@ -139,15 +139,15 @@ def build_user_catalog(spark: SparkSession, users: DataFrame, database: str | No
     return database
 
 
-def catalog_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_lifecycle(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rows of ``users_copy`` after the full create/load/copy/delete lifecycle."""
-    db = build_user_catalog(spark, read_table(spark, data_dir, "app_users"))
+    db = build_user_catalog(spark, read_table(spark, data_dir, "app_users"), database)
     return spark.sql(f"SELECT * FROM {_q(db)}.`users_copy`")
 
 
-def show_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables of a database built by the user catalog lifecycle."""
-    db = build_user_catalog(spark, read_table(spark, data_dir, "app_users"))
+def show_tables_query(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Tables of a database built by the user catalog lifecycle (a fresh one unless named)."""
+    db = build_user_catalog(spark, read_table(spark, data_dir, "app_users"), database)
     return show_tables(spark, db)
 
 
