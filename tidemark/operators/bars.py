@@ -77,18 +77,15 @@ def latest_delivery(accepted: DataFrame, key=KEY, order=DELIVERY_ORDER) -> DataF
     return accepted.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
 
 
-def clean_bars(raw: DataFrame, cluster_by_instrument: bool = True) -> DataFrame:
+def clean_bars(raw: DataFrame) -> DataFrame:
     """Validated bars, one row per ``(instrument_id, trade_date)``, latest delivery.
 
-    With ``cluster_by_instrument`` the rows are hash-partitioned by instrument
-    first: the de-duplication and any later per-instrument window then share
-    that one shuffle.  Instruments are many and each holds at most a few
-    thousand sessions, so no partition is hot.
+    Copies of a bar are combined on each executor before the shuffle, so even
+    a bar delivered millions of times reaches one task as a handful of
+    partial results.  Per-instrument windows downstream then shuffle only the
+    de-duplicated bars, at most one per instrument and trade date.
     """
-    rows = accepted_rows(raw.select(*RAW_COLUMNS))
-    if cluster_by_instrument:
-        rows = rows.repartition("instrument_id")
-    return latest_delivery(rows).select(*CLEAN_COLUMNS)
+    return latest_delivery(accepted_rows(raw.select(*RAW_COLUMNS))).select(*CLEAN_COLUMNS)
 
 
 def with_range_return(df: DataFrame) -> DataFrame:

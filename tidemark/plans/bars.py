@@ -49,7 +49,7 @@ def ingest_bars(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     B.rejected_rows(raw.select(*B.RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = B.clean_bars(raw, cluster_by_instrument=False)
+    clean = B.clean_bars(raw)
     # Cluster by date so each date folder gets few files; with adaptive
     # execution a date larger than the advisory size is split over writers.
     (clean.hint("rebalance", "trade_date").write.mode("overwrite")
@@ -235,12 +235,12 @@ def close_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = B.clean_bars(raw_bars(spark, data_dir), cluster_by_instrument=False)
+    clean = B.clean_bars(raw_bars(spark, data_dir))
     return S.daily_product_summary(clean)
 
 
 def front_month_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = B.clean_bars(raw_bars(spark, data_dir), cluster_by_instrument=False)
+    clean = B.clean_bars(raw_bars(spark, data_dir))
     return S.most_active_per_day(clean)
 
 
@@ -256,7 +256,7 @@ def product_codes(spark: SparkSession, data_dir: str) -> list:
 
 def close_pivot_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close per trade date, one column per listed product."""
-    clean = B.clean_bars(raw_bars(spark, data_dir), cluster_by_instrument=False)
+    clean = B.clean_bars(raw_bars(spark, data_dir))
     return S.pivot_mean(clean, "trade_date", "product", "close", product_codes(spark, data_dir),
                         places=2, row_key_out="Date")
 
@@ -268,7 +268,7 @@ def product_close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     product list and the correlations both read that small table instead of
     cleaning the bars twice.
     """
-    clean = B.clean_bars(raw_bars(spark, data_dir), cluster_by_instrument=False)
+    clean = B.clean_bars(raw_bars(spark, data_dir))
     daily = clean.groupBy("product", "trade_date").agg(F.avg("close").alias("m"))
     path = new_run_dir(spark, "daily_means")
     daily.write.mode("overwrite").parquet(path)
