@@ -18,18 +18,19 @@ PACKAGE_FOLDER = "tidemark"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session; if the cluster did not set it we
-    fall back to the SparkContext checkpoint folder, and fail clearly when
-    neither exists.
+    The setting is read from the session.  If the cluster did not set it, the
+    SparkContext checkpoint folder is used, and failing that the session's
+    warehouse folder, where managed tables live anyway.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that write tables"
+            )
+        path = warehouse.rstrip("/") + "/_work"
     return path.rstrip("/")
 
 
