@@ -97,10 +97,12 @@ def bar_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def map_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw bar's volume doubled and plus ten, one output row per input row."""
     return B.volume_arithmetic(raw_bars(spark, data_dir))
 
 
 def filter_even_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars whose volume is an even number."""
     return B.even_volume(raw_bars(spark, data_dir))
 
 
@@ -141,10 +143,12 @@ def join_bars_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reduce_sum_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total volume over all raw bars with the row count; null total for no volume."""
     return K.reduce_sum(raw_bars(spark, data_dir), "volume", out="total_volume")
 
 
 def reduce_by_key_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total volume per product over the raw bars."""
     return K.reduce_by_key(raw_bars(spark, data_dir), "product", "volume", out="total_volume")
 
 
@@ -197,54 +201,65 @@ def bars_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars with missing open, close and volume filled by the product's exact lower median."""
     return impute(raw_bars(spark, data_dir), "product", ["open", "close", "volume"], "median")
 
 
 def impute_mean_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars with missing open, close and volume filled by the product's mean (volume truncated)."""
     return impute(raw_bars(spark, data_dir), "product", ["open", "close", "volume"], "mean")
 
 
 # --- analytics over clean bars ------------------------------------------------------
 
 def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row moving average of close per instrument over clean bars, rounded to 2 places."""
     clean = load_clean_bars(spark, data_dir).select("instrument_id", "trade_date", "close")
     return T.moving_average(clean)
 
 
 def rolling_volatility_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bar sample standard deviation of daily log returns per instrument (not annualised)."""
     clean = load_clean_bars(spark, data_dir).select("instrument_id", "trade_date", "close")
     return T.rolling_volatility(clean, 20).select("instrument_id", "trade_date", "log_return", "vol_20")
 
 
 def price_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars whose log return lies more than four population sd from the instrument's mean."""
     clean = load_clean_bars(spark, data_dir).select("instrument_id", "trade_date", "close")
     return T.spike_flags(clean, 4.0).select("instrument_id", "trade_date", "log_return", "z")
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each instrument's history: consecutive clean bars more than four days apart."""
     clean = load_clean_bars(spark, data_dir).select("instrument_id", "trade_date")
     return T.gaps(clean, 4)
 
 
 def monthly_ohlc_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly open, high, low, close, volume and bar count per instrument from clean bars."""
     return T.monthly_ohlc(load_clean_bars(spark, data_dir))
 
 
 def close_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of close against calendar day per instrument (price units per day)."""
     return T.trend_slope(load_clean_bars(spark, data_dir))
 
 
 def product_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and trade date: active instruments, total volume, mean close, extremes."""
     clean = B.clean_bars(raw_bars(spark, data_dir))
     return S.daily_product_summary(clean)
 
 
 def front_month_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous series per product from its most traded contract on each trade date."""
     clean = B.clean_bars(raw_bars(spark, data_dir))
     return S.most_active_per_day(clean)
 
 
 def top_instruments_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten instruments of each product with the largest total clean-bar volume."""
     clean = load_clean_bars(spark, data_dir)
     return S.top_n_by_total(clean, "product", "instrument_id", "volume", 10, "total_volume")
 

@@ -23,6 +23,7 @@ def decode_with_quarantine(docs: DataFrame, out_dir: str) -> DataFrame:
 
 
 def member_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded member documents as typed columns; undecodable ones go to a quarantine folder."""
     run = new_run_dir(spark, "member_decode")
     return decode_with_quarantine(member_docs(spark, data_dir), run)
 
@@ -35,10 +36,12 @@ def member_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded member records serialised back to JSON text, null fields kept."""
     return M.encode(M.decode(member_docs(spark, data_dir)))
 
 
 def member_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and distinct members per course name, ignoring case and white space."""
     return M.course_counts(M.decode(member_docs(spark, data_dir)))
 
 

@@ -63,6 +63,7 @@ def request_plan(requests: DataFrame, base_url: str = API_BASE_URL, endpoint: st
 
 
 def power_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One planned request per country and day over the period the request log covers."""
     return request_plan(read_table(spark, data_dir, "power_requests"))
 
 
@@ -98,10 +99,12 @@ def power_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_payload_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each response body is a JSON object, array, scalar or not JSON at all."""
     return responses(spark, data_dir).select("response_id", J.json_shape("body").alias("shape"))
 
 
 def power_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many JSON-object response bodies carry each top-level key."""
     keys = responses(spark, data_dir).select(F.explode(J.object_keys("body")).alias("key"))
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("responses"))
 
@@ -113,24 +116,29 @@ def checked_responses(spark: SparkSession, data_dir: str, with_endpoint: bool =
 
 
 def power_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boolean deprecated flag of each checked response, null when absent or not boolean."""
     c = checked_responses(spark, data_dir)
     return c.select("response_id", J.typed_field(F.col("doc"), "$.deprecated", "boolean", "boolean").alias("deprecated"))
 
 
 def power_json_pretty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each checked body re-serialised as indented JSON for inspection."""
     c = checked_responses(spark, data_dir)
     return c.select("response_id", J.json_pretty(J.strip_ws("body")).alias("pretty"))
 
 
 def power_signal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows from the records under the top-level data array of each checked response."""
     return P.signal_records(checked_responses(spark, data_dir))
 
 
 def power_series_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per production response: axis length, series count, series of the wrong length."""
     return P.length_check(checked_responses(spark, data_dir, with_endpoint=True))
 
 
 def power_array_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Axis length, series count, first timestamp and first series name per usable response."""
     return P.array_profile(usable_production(spark, data_dir))
 
 
@@ -145,6 +153,7 @@ def power_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per usable production response, series and time step, with timestamp and value."""
     return P.long_readings(usable_production(spark, data_dir), ["response_id", "country"])
 
 
@@ -194,10 +203,12 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count, mean, minimum and maximum per country and series over the latest readings."""
     return P.daily_stats(latest_readings(spark, data_dir))
 
 
 def power_series_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median (rank error 0.01) per country and series over the latest readings."""
     latest = latest_readings(spark, data_dir)
     return approx_quantile(latest, ["country", "series"], "value", 0.5, rank_error=0.01, out="median")
 

@@ -53,6 +53,7 @@ def bars_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str) ->
 
 
 def fuel_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw bar table into the date-partitioned clean bar table, latest delivery winning."""
     return bars_stream_upsert(spark, stream_table(spark, data_dir, "fuel_bars"), new_run_dir(spark, "bars_stream"))
 
 
@@ -85,6 +86,7 @@ def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, ou
 
 
 def power_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream logged API responses into the latest-readings store, quarantining rejected responses."""
     return power_stream(spark, stream_table(spark, data_dir, "power_responses"),
                         read_table(spark, data_dir, "power_requests"), new_run_dir(spark, "power_stream"))
 
@@ -113,6 +115,7 @@ def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_
 
 
 def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the user change feed into the user table; late or repeated changes cannot override newer ones."""
     return users_stream(spark, read_table(spark, data_dir, "app_users"),
                         stream_table(spark, data_dir, "app_user_changes"), new_run_dir(spark, "users_stream"))
 
@@ -144,4 +147,5 @@ def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> Data
 
 
 def member_docs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream member documents into the latest-profile store, quarantining undecodable ones."""
     return members_stream(spark, stream_table(spark, data_dir, "member_docs"), new_run_dir(spark, "members_stream"))
