@@ -51,10 +51,11 @@ def fit_mean(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
 
 def fit_median(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Exact lower median per group: the smallest v with at least half the values <= v."""
-    long = None
-    for c in cols:
-        part = df.select(F.col(group), F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v"))
-        long = part if long is None else long.unionByName(part)
+    # One scan: each row yields one (column, value) pair per column.
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols
+    ])).alias("_p")
+    long = df.select(F.col(group), pairs).select(group, "_p._col", "_p._v")
     med = exact_quantile(long, [group, "_col"], "_v", Fraction(1, 2), out="_m")
     wide = med.groupBy(group).agg(*[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in cols])
     return wide.select(group, *[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])
