@@ -43,17 +43,17 @@ def ingest_bars(raw: DataFrame, out_dir: str) -> DataFrame:
     """Validate raw bars into a clean table partitioned by trade date.
 
     Rejected rows go to ``<out_dir>/quarantine`` with their reason; the clean
-    bars go to ``<out_dir>/bars`` partitioned by ``trade_date``.  Both writes
-    replace their folder, so a rerun or a restart after a failure leaves the
-    same table without duplicates.
+    bars go to ``<out_dir>/bars`` partitioned by ``trade_date``.  ``out_dir``
+    must be a new folder: the job never replaces existing data, and a rerun
+    (or a restart after a failure) into a new folder gives the same table,
+    without duplicates, because the result depends only on the input rows.
     """
     spark = raw.sparkSession
-    B.rejected_rows(raw.select(*B.RAW_COLUMNS)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    B.rejected_rows(raw.select(*B.RAW_COLUMNS)).write.parquet(f"{out_dir}/quarantine")
     clean = B.clean_bars(raw)
     # Cluster by date so each date folder gets few files; with adaptive
     # execution a date larger than the advisory size is split over writers.
-    (clean.hint("rebalance", "trade_date").write.mode("overwrite")
-     .partitionBy("trade_date").parquet(f"{out_dir}/bars"))
+    clean.hint("rebalance", "trade_date").write.partitionBy("trade_date").parquet(f"{out_dir}/bars")
     back = spark.read.parquet(f"{out_dir}/bars")
     return back.select(*B.CLEAN_COLUMNS)
 
@@ -286,5 +286,5 @@ def product_close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = B.clean_bars(raw_bars(spark, data_dir))
     daily = clean.groupBy("product", "trade_date").agg(F.avg("close").alias("m"))
     path = new_run_dir(spark, "daily_means")
-    daily.write.mode("overwrite").parquet(path)
+    daily.write.parquet(path)
     return S.pairwise_correlation(spark.read.parquet(path), "trade_date", "product", "m")

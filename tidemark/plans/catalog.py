@@ -33,9 +33,9 @@ def check_provider(spark: SparkSession, provider: str) -> str:
     return provider
 
 
-def save_table(df: DataFrame, table: str, provider: str = "parquet", mode: str = "overwrite",
+def save_table(df: DataFrame, table: str, provider: str = "parquet", mode: str = "errorifexists",
                partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace a managed table and return it read back from the catalog."""
+    """Create a managed table (``mode="overwrite"`` replaces one) and return it read back."""
     spark = df.sparkSession
     w = df.write.format(check_provider(spark, provider)).mode(mode)
     if partition_by:
@@ -83,7 +83,7 @@ def delete_where(spark: SparkSession, table: str, condition, staging_dir: str) -
         spark.sql(f"DELETE FROM {_q(table)} WHERE {condition}")
         return spark.table(table)
     keep = spark.table(table).where(~F.coalesce(cond, F.lit(False)))
-    keep.write.mode("overwrite").parquet(staging_dir)
+    keep.write.parquet(staging_dir)
     spark.read.parquet(staging_dir).write.insertInto(table, overwrite=True)
     return spark.table(table)
 

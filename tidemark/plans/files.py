@@ -46,7 +46,7 @@ def round_trip(df: DataFrame, formats: list[str] | None = None) -> DataFrame:
         path = f"{run}/{fmt}"
         if fmt == "delta":
             check_provider(spark, "delta")
-        FS.write_format(df, path, fmt)
+        FS.write_format(df, path, fmt, mode="overwrite")
         if fmt == "csv":
             back = FS.read_csv(spark, path)
         elif fmt == "json":

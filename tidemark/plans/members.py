@@ -17,8 +17,8 @@ def member_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_with_quarantine(docs: DataFrame, out_dir: str) -> DataFrame:
-    """Decode documents; undecodable ones are written to ``<out_dir>/quarantine``."""
-    M.quarantine(docs).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Decode documents; undecodable ones are written to ``<out_dir>/quarantine`` (a new folder)."""
+    M.quarantine(docs).write.parquet(f"{out_dir}/quarantine")
     return M.decode(docs)
 
 
@@ -31,7 +31,7 @@ def member_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable documents, written to their own table and read back."""
     run = new_run_dir(spark, "member_quarantine")
-    M.quarantine(member_docs(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/quarantine")
+    M.quarantine(member_docs(spark, data_dir)).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 

@@ -92,9 +92,9 @@ def power_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per response; rejected ones are also written to a quarantine folder."""
     verdicts = P.triage(joined_responses(spark, data_dir))
     run = new_run_dir(spark, "power_triage")
-    verdicts.write.mode("overwrite").parquet(f"{run}/verdicts")
+    verdicts.write.parquet(f"{run}/verdicts")
     back = spark.read.parquet(f"{run}/verdicts")
-    back.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(f"{run}/quarantine")
+    back.where(F.col("verdict") != "ok").write.parquet(f"{run}/quarantine")
     return back
 
 
@@ -148,7 +148,7 @@ def power_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series of each usable production response, written as a table."""
     rows = P.series_rows(usable_production(spark, data_dir), ["response_id"]).drop("_axis")
     run = new_run_dir(spark, "power_series")
-    rows.write.mode("overwrite").parquet(f"{run}/series")
+    rows.write.parquet(f"{run}/series")
     return spark.read.parquet(f"{run}/series")
 
 
@@ -222,7 +222,7 @@ def power_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ``timestamp``), so no series is lost; the table is saved and read back.
     """
     run = new_run_dir(spark, "power_wide")
-    P.latest_readings(readings_with_fetch_time(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/latest")
+    P.latest_readings(readings_with_fetch_time(spark, data_dir)).write.parquet(f"{run}/latest")
     latest = spark.read.parquet(f"{run}/latest")
     names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct()
              .limit(MAX_SERIES_COLUMNS + 1).collect()]

@@ -29,7 +29,7 @@ def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "user_merge")
     store = f"{run}/user_state"
-    U.initial_state(read_table(spark, data_dir, "app_users")).write.mode("overwrite").parquet(store)
+    U.initial_state(read_table(spark, data_dir, "app_users")).write.parquet(store)
     state = merge_feed_into_store(spark, store, read_table(spark, data_dir, "app_user_changes"), run)
     return U.current_users(state)
 

@@ -46,8 +46,12 @@ def read_provider(spark: SparkSession, path: str, provider: str) -> DataFrame:
     return spark.read.format(provider).load(path)
 
 
-def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
-    """Replace the folder at ``path`` with ``df`` in ``fmt`` (csv with a header)."""
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` to the folder at ``path`` in ``fmt`` (csv with a header).
+
+    By default an existing folder is an error; pass ``mode="overwrite"`` to
+    replace a folder the caller owns.
+    """
     w = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         w = w.option("header", True)
@@ -81,10 +85,11 @@ def with_suffix(listing: DataFrame, suffix: str) -> DataFrame:
 def replace_parquet_folder(df: DataFrame, path: str, staging: str) -> DataFrame:
     """Write ``df`` over the Parquet folder at ``path`` even when ``df`` reads it.
 
-    The new contents are staged first, so the folder is never read and
-    replaced by the same job; a failed replace can be repeated from the stage.
+    The new contents are staged first in the new folder ``staging``, so the
+    folder is never read and replaced by the same job; a failed replace can
+    be repeated from the stage.  Use it only on folders the caller's job owns.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
+    df.write.parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

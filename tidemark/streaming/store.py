@@ -10,6 +10,7 @@ failure or restart leaves the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -43,8 +44,9 @@ class PartitionedStore:
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], tag: str) -> None:
         """Merge ``batch`` (which carries ``partition_col``) into the touched partitions."""
         spark = self.spark
-        stage_in = f"{self.staging}/{tag}/in"
-        batch.write.mode("overwrite").parquet(stage_in)
+        stage = f"{self.staging}/{tag}-{uuid.uuid4().hex[:8]}"
+        stage_in = f"{stage}/in"
+        batch.write.parquet(stage_in)
         incoming = spark.read.parquet(stage_in)
         touched = [r[0] for r in incoming.select(self.partition_col).distinct()
                    .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
@@ -56,8 +58,8 @@ class PartitionedStore:
         if current is not None:
             current = current.where(F.col(self.partition_col).isin(touched))
         merged = merge(current, incoming)
-        stage_out = f"{self.staging}/{tag}/out"
-        merged.write.mode("overwrite").parquet(stage_out)
+        stage_out = f"{stage}/out"
+        merged.write.parquet(stage_out)
         self.write_partitions(spark.read.parquet(stage_out), dynamic=True)
 
     def write_partitions(self, df: DataFrame, dynamic: bool) -> None:
