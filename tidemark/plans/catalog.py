@@ -22,14 +22,18 @@ def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+# Session extension that Delta Lake is enabled with.
+DELTA_EXTENSION = "io.delta.sql.DeltaSparkSessionExtension"
+
+
 def check_provider(spark: SparkSession, provider: str) -> str:
-    """Return the provider name, failing clearly when Delta is asked for but absent."""
+    """Return the provider name, failing clearly when Delta is asked for but not enabled."""
     provider = provider.lower()
-    if provider == "delta":
-        try:
-            spark._jvm.java.lang.Class.forName("io.delta.sql.DeltaSparkSessionExtension")
-        except Exception as exc:
-            raise RuntimeError("provider 'delta' requested but the Delta Lake package is not installed") from exc
+    if provider == "delta" and DELTA_EXTENSION not in (spark.conf.get("spark.sql.extensions", "") or ""):
+        raise RuntimeError(
+            "provider 'delta' requested but Delta Lake is not installed in this session "
+            f"(spark.sql.extensions does not include {DELTA_EXTENSION})"
+        )
     return provider
 
 
