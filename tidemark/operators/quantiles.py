@@ -78,7 +78,8 @@ def exact_quantile(
     Returns one row per group that has a usable (non-null, non-NaN) value:
     ``groups..., n, <out>``; ``<out>`` keeps the type of ``value``.  Only
     bounded metadata -- per-group ranges and bucket counts -- reaches the
-    driver.
+    driver.  Values are compared as doubles, which is exact for prices and
+    for integers up to 2**53.
 
     The first pass also takes an approximate bracket around the target rank,
     so the first histogram usually spans only a sliver of the values.  Every
