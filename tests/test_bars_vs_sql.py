@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
-from tidemark.plans import bars, bars_sql, futures
+from tidemark.plans import bars, bars_sql, futures, udfs, users_sql
 from tidemark.streaming import jobs
 
 CASES = [
@@ -41,6 +41,10 @@ CASES = [
     (futures.futures_close_pivot, bars_sql.FUTURES_CLOSE_PIVOT_SQL),
     (futures.crude_gasoline_ticker_pivot, bars_sql.TICKER_CLOSE_PIVOT_SQL),
     (jobs.fuel_bars_stream_upsert, bars_sql.CLEAN_BARS_SQL),
+    (bars.group_by_key_closes, bars_sql.CLOSES_PER_INSTRUMENT_SQL),
+    (udfs.udf_map_filter, bars_sql.EVEN_VOLUME_DOUBLED_SQL),
+    (udfs.udaf_reduce, bars_sql.VOLUME_FOLD_BY_PRODUCT_SQL),
+    (udfs.udtf_flat_map, users_sql.NAME_TOKENS_SQL),
 ]
 
 

@@ -303,3 +303,13 @@ SELECT Date,
   {exact_mean_2("CASE WHEN Ticker = 'Crude' THEN close END")} AS "Crude",
   {exact_mean_2("CASE WHEN Ticker = 'Gasoline' THEN close END")} AS "Gasoline"
 FROM labelled GROUP BY Date"""
+
+CLOSES_PER_INSTRUMENT_SQL = """
+SELECT instrument_id, count(*)::BIGINT AS n,
+       list(close ORDER BY loaded_at ASC NULLS FIRST, Date ASC NULLS FIRST, close ASC NULLS FIRST) AS closes
+FROM fuel_bars GROUP BY instrument_id"""
+
+EVEN_VOLUME_DOUBLED_SQL = """
+SELECT instrument_id, Date, volume, volume * 2 AS mapped FROM fuel_bars WHERE volume % 2 = 0"""
+
+VOLUME_FOLD_BY_PRODUCT_SQL = "SELECT product, sum(volume)::BIGINT AS folded FROM fuel_bars GROUP BY product"
