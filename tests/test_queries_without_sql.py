@@ -137,3 +137,34 @@ def test_caller_functions_match_builtins(spark, mid_dir):
     from tidemark.plans import users
     flat = sorted((tuple(r) for r in udfs.udtf_flat_map(spark, mid_dir).collect()), key=key)
     assert flat == sorted((tuple(r) for r in users.flat_map_name_tokens(spark, mid_dir).collect()), key=key)
+
+
+def test_clean_series_names_follow_the_rules(spark, mid_dir):
+    import re as _re
+
+    from tests.oracle import duck
+    from tidemark.plans import power_sql
+
+    names = sorted({r[0] for r in duck(mid_dir).execute(
+        f"WITH {power_sql.SERIES_CTE} SELECT DISTINCT name FROM series WHERE name IS NOT NULL").fetchall()})
+    taken, want = {"timestamp"}, {}
+    for n in names:
+        clean = _re.sub(r"[^A-Za-z0-9_]", "_", n)
+        col, k = clean, 2
+        while col.lower() in taken:
+            col, k = f"{clean}_{k}", k + 1
+        taken.add(col.lower())
+        want[n] = (clean, col)
+    got = {r["name"]: (r["clean_name"], r["column_name"]) for r in power.power_clean_series_names(spark, mid_dir).collect()}
+    assert got == want
+
+
+def test_schema_report_matches_the_file(spark, mid_dir):
+    import pyarrow.parquet as pq
+
+    arrow = pq.read_schema(f"{mid_dir}/fuel_bars.parquet")
+    names = {"int64": "bigint", "string": "string", "large_string": "string", "double": "double"}
+    got = [(r["position"], r["name"], r["type"]) for r in bars.schema_report(spark, mid_dir).orderBy("position").collect()]
+    want = [(i + 1, f.name, "timestamp" if str(f.type).startswith("timestamp") else names[str(f.type)])
+            for i, f in enumerate(arrow)]
+    assert got == want
