@@ -232,7 +232,7 @@ def certain_boundaries() -> np.ndarray:
     outside ASCII are only parted from white space.
     """
     kind = np.full(256, 4)  # 0 letter, 1 digit, 2 punctuation, 3 white space, 4 outside ASCII
-    kind[:128] = [0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 3 if chr(b).isspace() else 2 for b in range(128)]
+    kind[:128] = [0 if chr(b).isalpha() else 1 if chr(b).isdigit() else 3 if chr(b) in " \t\n\r\v\f" else 2 for b in range(128)]
     before, after = kind[:, None], kind[None, :]
     cut = (before <= 2) & (after <= 2) & (before != after) | (before != 3) & (after == 3)
     cut[ord("'")] &= kind == 3
@@ -305,7 +305,8 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
         for texts in batches:
             yield ragged.binary_rows(*encoder.encode(*ragged.text_bytes(texts)))
 
-    return ids(text)
+    # Keeps filters on the ids from being copied below, where they would encode every text again.
+    return ids.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column | str, tokenizer_json: str) -> Column:
