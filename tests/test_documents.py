@@ -66,6 +66,35 @@ RESP_DDL = ("response_id bigint, request_id bigint, status int, content_type str
             "fetched_at timestamp, endpoint string, country string")
 
 
+def _tables(df):
+    """Responses and the requests they answer."""
+    return df.drop("endpoint", "country"), df.select("request_id", "endpoint", "country")
+
+
+def test_text_is_one_json_value_exactly(spark):
+    J.allow_repeated_keys(spark)
+    texts = {'{"a":1}': "object", ' {"a":1,"a":2}\n': "object", '{"a":1} {"b":2}': "invalid", '{"a":1},{"b":2}': "invalid", "[1] [2]": "invalid",
+             '{"a":1}}': "invalid", '{"a":1}] [{"b":2}': "invalid", '{"a"': "invalid", "[1, 2]": "array", '"x"': "string", "null": "null", "1 2": "invalid", "": "invalid"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.json_shape("t").alias("s"), J.json_object("t").isNotNull().alias("o"), J.object_keys("t").alias("k")).collect()
+    assert {r["t"]: r["s"] for r in rows} == texts
+    assert all(r["o"] == (texts[r["t"]] == "object") for r in rows)
+    assert {tuple(r["k"]) for r in rows if r["k"] is not None} == {("a",)}
+
+
+def test_bodies_are_not_shuffled(spark):
+    df = spark.createDataFrame([_response(1, body="{}")], RESP_DDL)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for plan in (P.usable_production(*_tables(df)), P.length_check(*_tables(df)), P.triage(*_tables(df)).drop("excerpt")):
+            text = plan._jdf.queryExecution().optimizedPlan().toString()
+            join = text[text.index("Join"):].split("\n")
+            # What the join's left side hands over is its topmost projection.
+            assert "body#" not in next(line for line in join[1:] if "Project" in line)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_triage_order_of_checks(spark):
     good = json.dumps({"unix_seconds": [0, 3600], "production_types": [{"name": "Wind onshore", "data": [1.5, None]}]})
     short = json.dumps({"unix_seconds": [0, 3600], "production_types": [{"name": "Solar", "data": [1.0]}]})
@@ -76,7 +105,7 @@ def test_triage_order_of_checks(spark):
         _response(9, ctype="application/json; charset=utf-8", body=good),
     ]
     df = spark.createDataFrame(rows, RESP_DDL)
-    got = {r["response_id"]: (r["verdict"], r["excerpt"] is None) for r in P.triage(df).collect()}
+    got = {r["response_id"]: (r["verdict"], r["excerpt"] is None) for r in P.triage(*_tables(df)).collect()}
     assert got == {1: ("ok", True), 2: ("bad_status", False), 3: ("not_json", False), 4: ("not_json", False),
                    5: ("malformed", False), 6: ("length_mismatch", False), 7: ("bad_shape", False),
                    8: ("ok", True), 9: ("ok", True)}
@@ -86,7 +115,7 @@ def test_long_readings_align_by_position(spark):
     body = json.dumps({"unix_seconds": [1672531200, 1672531200, 1672532100],
                        "production_types": [{"name": "Coal / lignite", "data": [3.0, None, 4.0]}]})
     df = spark.createDataFrame([_response(1, body=body)], RESP_DDL)
-    rows = P.long_readings(P.usable_production(df), ["response_id"]).orderBy("pos").collect()
+    rows = P.long_readings(P.usable_production(*_tables(df)), ["response_id"]).orderBy("pos").collect()
     assert [(r["pos"], r["ts"], r["value"]) for r in rows] == [
         (1, dt.datetime(2023, 1, 1), 3.0), (2, dt.datetime(2023, 1, 1), None), (3, dt.datetime(2023, 1, 1, 0, 15), 4.0)]
 
@@ -110,6 +139,6 @@ def test_strict_triage_fails_on_a_bad_response(spark):
 
     df = spark.createDataFrame([_response(1, status=500, body="<html>")], RESP_DDL)
     with pytest.raises(Exception, match="failed validation"):
-        P.require_ok(P.triage(df)).collect()
+        P.require_ok(P.triage(*_tables(df))).collect()
     good = json.dumps({"unix_seconds": [0], "production_types": [{"name": "a", "data": [1.0]}]})
-    assert P.require_ok(P.triage(spark.createDataFrame([_response(2, body=good)], RESP_DDL))).count() == 1
+    assert P.require_ok(P.triage(*_tables(spark.createDataFrame([_response(2, body=good)], RESP_DDL)))).count() == 1

@@ -6,6 +6,8 @@ import operator
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tidemark.operators import keyed as K
 from tidemark.operators import udfs as X
 
@@ -65,3 +67,20 @@ def test_fold_matches_sum_even_with_a_hot_key(spark):
     assert X.fold(df, "v", max).collect()[0]["folded"] == 2999
     empty = spark.createDataFrame([], "v bigint")
     assert X.fold(empty, "v", operator.add).collect()[0]["folded"] is None
+
+
+def test_caller_functions_get_declared_types(spark):
+    df = spark.createDataFrame([("k", 1), ("k", None), (None, 3), ("n", None)], "k string, x bigint").coalesce(1)
+    assert [r["y"] for r in X.map_column(df, str, ["x"], "y", "string").collect()] == ["1", None, "3", None]
+    assert [r["t"] for r in X.flat_map(df, lambda r: [(repr(r["x"]),)], "t string").collect()] == ["1", "None", "3", "None"]
+    longest = X.fold(df.selectExpr("k", "x").union(df), "x", lambda a, b: int(f"{a}{b}") if a < b else a, "k")
+    assert {r["k"]: r["folded"] for r in longest.collect()} == {"k": 1, None: 3, "n": None}
+
+
+def test_correlation_of_constant_and_separate_series(spark):
+    from tidemark.operators.summaries import pairwise_correlation
+
+    rows = [(d, p, v) for d in range(4) for p, v in (("a", float(d)), ("b", 2.0), ("c", -3.0 * d))] + [(9, "z", 1.0), (10, "z", None)]
+    found = {(r[0], r[1]): (r[2], r[3]) for r in pairwise_correlation(spark.createDataFrame(rows, "d int, p string, v double"), "d", "p", "v").collect()}
+    assert found.pop(("a", "c"))[1] == pytest.approx(-1.0)
+    assert found == {("a", "b"): (4, None), ("b", "c"): (4, None), ("a", "z"): (0, None), ("b", "z"): (0, None), ("c", "z"): (0, None)}

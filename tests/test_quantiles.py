@@ -71,12 +71,17 @@ def test_empty_input_gives_no_rows(spark):
     assert approx_quantile(df, ["g"], "v", 0.75).count() == 0
 
 
-@pytest.mark.parametrize("buckets,passes", [(2, 1), (2, 3), (64, 0)])
-def test_every_refinement_path_is_exact(spark, buckets, passes):
-    rng = random.Random(11)
-    rows = [("g", float(rng.randint(0, 300))) for _ in range(2000)] + [("h", float(v)) for v in (5, 5, 5, 9)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["quantile"] for r in
-           exact_quantile(df, ["g"], "v", Fraction(3, 4), buckets=buckets, max_passes=passes).collect()}
-    for g in ("g", "h"):
-        assert got[g] == brute([v for gg, v in rows if gg == g], Fraction(3, 4))
+def test_null_group_large_integers_and_many_groups(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(None, big), (None, big + 2), ("a", big), ("a", -big)], "g string, v bigint")
+    assert {r["g"]: (r["n"], r["quantile"]) for r in exact_quantile(df, ["g"], "v", Fraction(1, 2)).collect()} == {None: (2, big), "a": (2, -big)}
+    many = spark.range(75_000).selectExpr("id div 3 as g", "id as v")
+    wrong = exact_quantile(many, ["g"], "v", Fraction(1, 2)).where("quantile <> 3 * g + 1 or n <> 3")
+    assert wrong.count() == 0 and exact_quantile(many, ["g"], "v", 0.5).count() == 25_000
+
+
+def test_bracket_is_exact_on_a_large_group(spark):
+    df = spark.range(300_000).selectExpr("'g' as g", "cast(id * 7919 % 300007 as double) as v")
+    values = sorted(i * 7919 % 300007 for i in range(300_000))
+    for q in (Fraction(1, 100), Fraction(3, 4), Fraction(1, 1)):
+        assert exact_quantile(df, ["g"], "v", q).first()["quantile"] == values[-(-q.numerator * 300_000 // q.denominator) - 1]

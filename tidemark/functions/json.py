@@ -1,9 +1,10 @@
 """JSON column expressions built on Spark's VARIANT type.
 
-Text is parsed once with ``try_parse_json`` (null on failure, never an
-error).  That parser stops after the first complete value, so the helpers
-below also require the trimmed text to end where that value ends, which
-rejects cut-off bodies and trailing junk.
+``try_parse_json`` stops after the first complete value.  A text is one value
+exactly if it can stand both in an array and in an object, so it is parsed
+inside those two frames, which rejects cut-off bodies, trailing junk and a
+second value.  A key repeated in an object is allowed once the session has
+``spark.sql.variant.allowDuplicateKeys`` (see ``allow_repeated_keys``).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -51,23 +52,28 @@ def _kind_by_text(t: Column) -> Column:
     )
 
 
-def json_value(text: Column | str) -> Column:
-    """The single JSON value the text holds (white space around it allowed), else null."""
-    t = strip_ws(_c(text))
-    return F.when(_kind_by_text(t).isNotNull(), F.try_parse_json(t))
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse; the last value of the key counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _one_value(t: Column) -> Column:
+    """The value of a trimmed text that is exactly one JSON value, else null."""
+    framed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    return F.when(framed, F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))), "$.v", "variant"))
 
 
 def json_object(text: Column | str) -> Column:
     """The JSON object the text holds, or null if it holds anything else."""
     t = strip_ws(_c(text))
-    return F.when(F.substring(t, 1, 1) == "{", F.when(t.endswith("}"), F.try_parse_json(t)))
+    return F.when(F.substring(t, 1, 1) == "{", F.when(t.endswith("}"), _one_value(t)))
 
 
 def json_shape(text: Column | str) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean``, ``null`` or ``invalid``."""
     t = strip_ws(_c(text))
     kind = _kind_by_text(t)
-    return F.when(kind.isNotNull() & F.try_parse_json(t).isNotNull(), kind).otherwise(F.lit("invalid"))
+    return F.when(kind.isNotNull() & _one_value(t).isNotNull(), kind).otherwise(F.lit("invalid"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -49,10 +49,10 @@ def rejection_reason() -> Column:
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
-    """Rows with a readable trade date and high >= low; NaN open/close made null."""
+    """Rows with a readable trade date and not high < low; NaN open/close made null."""
     dated = with_trade_date(raw)
     return (
-        dated.where(F.col("trade_date").isNotNull() & ~(F.col("high") < F.col("low")))
+        dated.where(F.col("trade_date").isNotNull() & ~F.coalesce(F.col("high") < F.col("low"), F.lit(False)))
         .withColumn("open", nan_to_null("open"))
         .withColumn("close", nan_to_null("close"))
     )

@@ -1,10 +1,8 @@
 """Fill missing values with statistics learned per group.
 
 Fitting is an aggregate per group (mean) or an exact distributed quantile
-(median); the fitted values are one small row per group and column.  When
-the groups are few they are applied as a literal lookup map inside the
-projection -- no join, no shuffle, and a hot group costs nothing extra.
-Otherwise the fitted table is joined back and Spark chooses the strategy.
+(median); the fitted values, one small row per group, are joined back and
+Spark chooses the strategy.
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from tidemark.operators.quantiles import exact_quantile
 
-# Fitted groups applied as an inline lookup map; beyond this, a join is used.
-MAX_INLINE_GROUPS = 1_000
-
 
 def _usable(c: Column, dtype) -> Column:
     if isinstance(dtype, (DoubleType, FloatType)):
@@ -42,23 +37,26 @@ def fit_mean(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for c in cols:
         dtype = df.schema[c].dataType
-        m = F.avg(_usable(F.col(c), dtype))
-        if isinstance(dtype, IntegralType):
-            m = m.cast(dtype)
+        if isinstance(dtype, IntegralType):  # summed as a decimal, which is exact
+            m = F.expr(f"sum(cast(`{c}` as decimal(20,0))) div nullif(count(`{c}`), 0)").cast(dtype)
+        else:
+            m = F.avg(_usable(F.col(c), dtype))
         aggs.append(m.alias(c))
     return df.groupBy(group).agg(*aggs)
 
 
 def fit_median(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Exact lower median per group: the smallest v with at least half the values <= v."""
-    # One scan: each row yields one (column, value) pair per column.
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols
-    ])).alias("_p")
-    long = df.select(F.col(group), pairs).select(group, "_p._col", "_p._v")
-    med = exact_quantile(long, [group, "_col"], "_v", Fraction(1, 2), out="_m")
-    wide = med.groupBy(group).agg(*[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in cols])
-    return wide.select(group, *[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])
+    # One pass per type: each row yields one (column, value) pair per column.
+    wide = None
+    for kind in dict.fromkeys(df.schema[c].dataType.simpleString() for c in cols):
+        own = [c for c in cols if df.schema[c].dataType.simpleString() == kind]
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_v")) for c in own])).alias("_p")
+        long = df.select(F.col(group), pairs).select(group, "_p._col", "_p._v")
+        found = exact_quantile(long, [group, "_col"], "_v", Fraction(1, 2), out="_m").groupBy(group).agg(
+            *[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in own])
+        wide = found if wide is None else wide.join(found, group, "full")
+    return wide.select(group, *cols)
 
 
 def fit_mode(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
@@ -84,20 +82,11 @@ def apply_fitted(df: DataFrame, fitted: DataFrame, group: str, cols: Sequence[st
                  outputs: Sequence[str] | None = None) -> DataFrame:
     """Fill null/NaN in ``cols`` with the group's fitted value; present values stay.
 
-    With ``outputs`` the filled values go to those columns and the inputs are
+    Rows without a group stay as they are.  With ``outputs`` the filled values go to those columns and the inputs are
     kept as they are.
     """
     cols = list(cols)
     outputs = list(outputs) if outputs is not None else cols
-    rows = fitted.limit(MAX_INLINE_GROUPS + 1).collect()
-    if len(rows) <= MAX_INLINE_GROUPS:
-        out = {}
-        for c in cols:
-            dtype = df.schema[c].dataType
-            pairs = [x for r in rows if r[group] is not None and r[c] is not None for x in (F.lit(r[group]), F.lit(r[c]))]
-            fill = F.create_map(*pairs)[F.col(group)].cast(dtype) if pairs else F.lit(None).cast(dtype)
-            out[outputs[cols.index(c)]] = F.when(_missing(F.col(c), dtype), fill).otherwise(F.col(c))
-        return df.withColumns(out)
     renamed = fitted.select(group, *[F.col(c).alias(f"_fit_{c}") for c in cols])
     joined = df.join(renamed, on=group, how="left")
     out = {}

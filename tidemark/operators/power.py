@@ -27,7 +27,10 @@ READING_ORDER = ["fetched_at", "response_id", "series_pos", "pos"]
 
 
 def with_endpoint(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Attach ``endpoint`` and ``country`` of each response's request (left join on request_id)."""
+    """Attach ``endpoint`` and ``country`` of each response's request (left join on request_id).
+
+    Call it on checked and reduced rows: raw bodies should not be shuffled.
+    """
     req = requests.select("request_id", "endpoint", "country")
     return responses.join(req, on="request_id", how="left")
 
@@ -71,21 +74,22 @@ def bad_series_count() -> Column:
     return F.size(_bad_series(F.col("_data"), F.size("_axis")))
 
 
-def verdict() -> Column:
-    """First failing check of a parsed response (see ``with_parsed``); needs ``endpoint``."""
-    production = F.col("endpoint").isin(PRODUCTION_ENDPOINTS)
-    signal = F.col("endpoint") == SIGNAL_ENDPOINT
-    prod_shape = F.col("_axis").isNotNull() & F.col("_series").isNotNull()
-    lengths_ok = bad_series_count() == 0
-    return (
-        F.when(F.col("status") != 200, F.lit("bad_status"))
-        .when(~is_json_content(), F.lit("not_json"))
-        .when(F.col("doc").isNull(), F.lit("malformed"))
-        .when(production & ~prod_shape, F.lit("bad_shape"))
-        .when(signal & F.col("_signal").isNull(), F.lit("bad_shape"))
-        .when(production & ~lengths_ok, F.lit("length_mismatch"))
-        .otherwise(F.lit("ok"))
-    )
+def judged(responses: DataFrame) -> DataFrame:
+    """Parse each response and judge it as a production answer, a signal answer or any other.
+
+    Adds ``_production``, ``_signals`` and ``_other``: the first failing check
+    under each reading, or ``ok``.  The request's endpoint tells which counts.
+    """
+    common = (F.when(F.col("status") != 200, F.lit("bad_status")).when(~is_json_content(), F.lit("not_json"))
+              .when(F.col("doc").isNull(), F.lit("malformed")))
+    shaped = F.col("_axis").isNotNull() & F.col("_series").isNotNull()
+    production = F.when(~shaped, F.lit("bad_shape")).when(~F.coalesce(bad_series_count() == 0, F.lit(False)), F.lit("length_mismatch"))
+    ok = F.lit("ok")
+    return with_parsed(responses).withColumns({
+        "_production": F.coalesce(common, production, ok),
+        "_signals": F.coalesce(common, F.when(F.col("_signal").isNull(), F.lit("bad_shape")), ok),
+        "_other": F.coalesce(common, ok),
+    })
 
 
 def require(df: DataFrame, condition: Column, message: str) -> DataFrame:
@@ -102,19 +106,22 @@ def require_ok(verdicts: DataFrame) -> DataFrame:
     return require(verdicts, F.col("verdict") == "ok", "a power API response failed validation")
 
 
-def triage(joined: DataFrame) -> DataFrame:
+def triage(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """One verdict per response, with a body excerpt for rejected ones."""
-    out = with_parsed(joined).withColumn("verdict", verdict())
-    return out.select(
+    flags = judged(responses).select("response_id", "request_id", "status", "_production", "_signals", "_other",
+                                     F.substring("body", 1, EXCERPT_CHARS).alias("excerpt"))
+    verdict = (F.when(F.col("endpoint").isin(PRODUCTION_ENDPOINTS), F.col("_production"))
+               .when(F.col("endpoint") == SIGNAL_ENDPOINT, F.col("_signals")).otherwise(F.col("_other")))
+    return with_endpoint(flags, requests).withColumn("verdict", verdict).select(
         "response_id", "request_id", "endpoint", "country", "status", "verdict",
-        F.when(F.col("verdict") != "ok", F.substring("body", 1, EXCERPT_CHARS)).alias("excerpt"),
-    )
+        F.when(F.col("verdict") != "ok", F.col("excerpt")).alias("excerpt"))
 
 
-def usable_production(joined: DataFrame) -> DataFrame:
-    """Usable production responses, parsed: ok verdict on a production endpoint."""
-    prod = joined.where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS))
-    return with_parsed(prod).withColumn("verdict", verdict()).where(F.col("verdict") == "ok")
+def usable_production(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Usable production responses as parsed arrays: ok verdict on a production endpoint."""
+    good = judged(responses).where(F.col("_production") == "ok").select(
+        "response_id", "request_id", "fetched_at", "_series", F.transform("_axis", lambda x: F.try_variant_get(x, "$", "bigint")).alias("_axis"))
+    return with_endpoint(good, requests).where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS))
 
 
 def series_rows(usable: DataFrame, keep: list[str]) -> DataFrame:
@@ -125,7 +132,7 @@ def series_rows(usable: DataFrame, keep: list[str]) -> DataFrame:
         (F.col("_sp") + 1).cast("int").alias("series_pos"),
         F.try_variant_get(F.col("_s"), "$.name", "string").alias("name"),
         F.try_variant_get(F.col("_s"), "$.data", "array<double>").alias("data"),
-        F.transform("_axis", lambda x: F.try_variant_get(x, "$", "bigint")).alias("_axis"),
+        "_axis",
     )
 
 
@@ -147,22 +154,19 @@ def array_profile(usable: DataFrame) -> DataFrame:
         "response_id",
         F.size("_axis").alias("axis_length"),
         F.size("_series").alias("series_count"),
-        F.try_variant_get(F.get(F.col("_axis"), 0), "$", "bigint").alias("first_unix_seconds"),
+        F.get(F.col("_axis"), 0).alias("first_unix_seconds"),
         F.try_variant_get(F.get(F.col("_series"), 0), "$.name", "string").alias("first_series"),
     )
 
 
-def length_check(checked: DataFrame) -> DataFrame:
+def length_check(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Per production response with both arrays: axis length, series count, bad series, verdict."""
-    parsed = with_parsed(checked.drop("doc"))
-    rows = parsed.where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS)
-                        & F.col("_axis").isNotNull() & F.col("_series").isNotNull())
-    return rows.select(
-        "response_id",
-        F.size("_axis").alias("axis_length"),
-        F.size("_series").alias("series_count"),
-        bad_series_count().alias("bad_series"),
-    ).withColumn("passed", F.col("bad_series") == 0)
+    ok = (F.col("status") == 200) & is_json_content() & F.col("_axis").isNotNull() & F.col("_series").isNotNull()
+    sizes = with_parsed(responses).where(ok).select(
+        "response_id", "request_id", F.size("_axis").alias("axis_length"), F.size("_series").alias("series_count"),
+        bad_series_count().alias("bad_series"))
+    return with_endpoint(sizes, requests).where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS)).select(
+        "response_id", "axis_length", "series_count", "bad_series", (F.col("bad_series") == 0).alias("passed"))
 
 
 def signal_records(checked: DataFrame) -> DataFrame:

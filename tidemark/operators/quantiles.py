@@ -3,13 +3,10 @@
 ``approx_quantile`` is one aggregate with a bounded-size sketch per group.
 
 ``exact_quantile`` finds the discrete quantile -- the smallest observed value
-``v`` such that at least a fraction ``q`` of the group's values are ``<= v`` --
-without ever gathering a group's values into one task.  It narrows a value
-range per group with histogram passes: each pass is a plain ``groupBy(group,
-bucket)`` count with map-side combining, and only the per-bucket counts
-(groups x buckets rows, independent of the data size) reach the driver, which
-picks the bucket holding the target rank and refines inside it.  A skewed group
-that holds a third of all rows costs the same passes as any other.
+``v`` such that at least a fraction ``q`` of the group's values are ``<= v``.
+A sketch brackets the wanted rank closely; one aggregate then counts the values
+below the bracket and each distinct value inside it, and only those few are
+ranked.  No group's values are gathered, and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -17,20 +14,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Histogram rows the driver takes per pass, shared out among the open groups;
-# each pass narrows a group's range by its number of buckets.
-HISTOGRAM_ROWS = 400_000
-MAX_BUCKETS = 65_536
-# Sketch accuracy for the first bracket around the target rank.
+# The sketch misses a rank by at most one part in this many.
 BRACKET_ACCURACY = 10_000
-# Passes before the remaining candidates are ranked directly.
-DEFAULT_MAX_PASSES = 12
-# Groups whose histograms may be handled on the driver in one pass.
-MAX_GROUPS = 20_000
 
 
 def _usable(col: Column) -> Column:
@@ -59,142 +49,27 @@ def approx_quantile(
     )
 
 
-def _target_rank(n: int, q: Fraction) -> int:
-    """1-based rank of the smallest value with at least q*n values at or below it."""
-    return max(1, -((-q.numerator * n) // q.denominator))
-
-
-def exact_quantile(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    q: float | Fraction,
-    out: str = "quantile",
-    buckets: int | None = None,
-    max_passes: int = DEFAULT_MAX_PASSES,
-) -> DataFrame:
+def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float | Fraction, out: str = "quantile") -> DataFrame:
     """Exact discrete ``q``-quantile of ``value`` per group, with count ``n``.
 
-    Returns one row per group that has a usable (non-null, non-NaN) value:
-    ``groups..., n, <out>``; ``<out>`` keeps the type of ``value``.  Only
-    bounded metadata -- per-group ranges and bucket counts -- reaches the
-    driver.  Values are compared as doubles, which is exact for prices and
-    for integers up to 2**53.
-
-    The first pass also takes an approximate bracket around the target rank,
-    so the first histogram usually spans only a sliver of the values.  Every
-    histogram tallies the values below and above its range as well, so the
-    rank is always checked exactly and a bracket that missed is widened.
+    Returns ``groups..., n, <out>``, one row per group (a null group included)
+    that has a usable (non-null, non-NaN) value; ``<out>`` has the type of
+    ``value`` and is one of its values, whatever their size.
     """
-    spark = df.sparkSession
+    share = q if isinstance(q, Fraction) else Fraction(q).limit_denominator(10**9)
     groups = list(groups)
-    if not groups:
-        raise ValueError("exact_quantile needs at least one group column; add a constant one")
-    qf = Fraction(q).limit_denominator(10**9) if not isinstance(q, Fraction) else q
-    vtype = df.schema[value].dataType
     data = df.select(*groups, F.col(value).alias("_v")).where(_usable(F.col("_v").cast("double")))
-    dv = F.col("_v").cast("double")
-
+    # The bracket is compared as doubles, which keep the order of any numeric type.
+    rough = F.col("_v").cast("double")
     margin = 3.0 / BRACKET_ACCURACY
-    stats = data.groupBy(*groups).agg(
-        F.count("_v").alias("n"), F.min(dv).alias("lo"), F.max(dv).alias("hi"),
-        F.percentile_approx(dv, [max(0.0, float(qf) - margin), min(1.0, float(qf) + margin)],
-                            BRACKET_ACCURACY).alias("br"),
-    ).limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"exact_quantile handles at most {MAX_GROUPS} groups per call")
-
-    # state per group: [lo, hi, rank k of the answer within the whole group, full range]
-    state: dict[tuple, list] = {}
-    answers: dict[tuple, float] = {}
-    for r in stats:
-        key = tuple(r[g] for g in groups)
-        k = _target_rank(r["n"], qf)
-        if r["lo"] == r["hi"]:
-            answers[key] = r["lo"]
-        else:
-            state[key] = [r["br"][0], r["br"][1], k, (r["lo"], r["hi"])]
-
-    passes = 0
-    while state and passes < max_passes:
-        passes += 1
-        nb = buckets or max(64, min(MAX_BUCKETS, HISTOGRAM_ROWS // len(state)))
-        bounds = _bounds_frame(spark, groups, df.schema, state)
-        lo, hi = F.col("_lo"), F.col("_hi")
-        width = (hi - lo) / F.lit(nb)
-        inside = F.least(F.floor((dv - lo) / width).cast("int"), F.lit(nb - 1))
-        bucket = F.when(dv < lo, F.lit(-1)).when(dv > hi, F.lit(nb)).when(hi == lo, F.lit(0)).otherwise(inside)
-        hist = (
-            data.join(F.broadcast(bounds), on=groups, how="inner")
-            .groupBy(*groups, bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min(dv).alias("_mn"), F.max(dv).alias("_mx"))
-            .collect()
-        )
-        per_group: dict[tuple, list] = {}
-        for r in hist:
-            per_group.setdefault(tuple(r[g] for g in groups), []).append((r["_b"], r["_c"], r["_mn"], r["_mx"]))
-        for key, rows in per_group.items():
-            _lo, _hi, k, full = state[key]
-            rows.sort()
-            below = sum(c for b, c, _, _ in rows if b < 0)
-            inside_rows = [x for x in rows if 0 <= x[0] < nb]
-            inside_n = sum(c for _, c, _, _ in inside_rows)
-            if not (below < k <= below + inside_n):
-                state[key] = [full[0], full[1], k, full]   # bracket missed: use the whole range
-                continue
-            seen = below
-            for b, c, mn, mx in inside_rows:
-                if seen + c >= k:
-                    k_in = k - seen
-                    if mn == mx or k_in == 1:
-                        answers[key] = mn
-                        del state[key]
-                    elif k_in == c:
-                        answers[key] = mx
-                        del state[key]
-                    else:
-                        state[key] = [mn, mx, k, full]
-                    break
-                seen += c
-
-    if state:
-        # Ranges that did not collapse: rank the few remaining candidates.
-        answers.update(_rank_remaining(data, groups, state, df.schema))
-
-    schema_fields = ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups)
-    counts = {tuple(r[g] for g in groups): r["n"] for r in stats}
-    rows = [tuple(key) + (counts[key], float(v)) for key, v in answers.items()]
-    result = spark.createDataFrame(rows, f"{schema_fields}, n bigint, `{out}` double")
-    return result.withColumn(out, F.col(out).cast(vtype))
-
-
-def _bounds_frame(spark, groups, schema, state) -> DataFrame:
-    fields = ", ".join(f"`{g}` {schema[g].dataType.simpleString()}" for g in groups)
-    rows = [tuple(key) + (float(lo), float(hi)) for key, (lo, hi, _k, _full) in state.items()]
-    ddl = (fields + ", " if fields else "") + "_lo double, _hi double"
-    return spark.createDataFrame(rows, ddl)
-
-
-def _rank_remaining(data: DataFrame, groups, state, schema) -> dict:
-    """Rank the candidates still inside each group's final, narrow range."""
-    from pyspark.sql import Window
-
-    spark = data.sparkSession
-    bounds = _bounds_frame(spark, groups, schema, state)
-    ks = {key: k for key, (_lo, _hi, k, _full) in state.items()}
-    dv = F.col("_v").cast("double")
-    joined = data.join(F.broadcast(bounds), on=groups)
-    below = {tuple(r[g] for g in groups): r["_c"] for r in
-             joined.where(dv < F.col("_lo")).groupBy(*groups).agg(F.count(F.lit(1)).alias("_c")).collect()}
-    cand = (
-        joined.where((dv >= F.col("_lo")) & (dv <= F.col("_hi")))
-        .groupBy(*groups, dv.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*groups).orderBy("_d")
-    ranked = cand.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).collect()
-    found: dict[tuple, float] = {}
-    for r in sorted(ranked, key=lambda r: r["_cum"]):
-        key = tuple(r[g] for g in groups)
-        if key not in found and below.get(key, 0) + r["_cum"] >= ks[key]:
-            found[key] = r["_d"]
-    return found
+    ends = [max(0.0, float(share) - margin), min(1.0, float(share) + margin)]
+    stats = data.groupBy(*groups).agg(F.count("_v").alias("n"), F.percentile_approx(rough, ends, BRACKET_ACCURACY).alias("_ends"))
+    named = stats.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "n", "_ends")
+    same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)], F.lit(True))
+    inside = F.when(rough >= F.col("_ends")[0], F.col("_v"))  # null: below the bracket
+    counts = data.join(named, same).where(rough <= F.col("_ends")[1]).groupBy(*groups, "n", inside.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")))
+    # upto >= q * n, in whole numbers
+    reached = upto.cast("decimal(38,0)") * share.denominator >= F.col("n").cast("decimal(28,0)") * share.numerator
+    return counts.withColumn("_reached", reached).where("_reached and _v is not null").groupBy(*groups, "n").agg(F.min("_v").alias(out))

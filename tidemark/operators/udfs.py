@@ -10,25 +10,29 @@ first folded inside every partition and only the partials are shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tidemark.workers import ship_by_value
 
 ship_by_value()
 
+# Keys a task folds in memory before it passes their partial results on.
+HELD_KEYS = 100_000
+
 
 def scalar_udf(fn: Callable, return_type: str) -> Callable[..., Column]:
-    """Wrap a per-value Python function as a vectorised pandas UDF (nulls pass through as None)."""
-    def run(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1)
-        out = [None if any(pd.isna(v) for v in row) else fn(*row) for row in frame.itertuples(index=False, name=None)]
-        return pd.Series(out, dtype="object")
-    return F.pandas_udf(run, return_type)
+    """Wrap a per-value Python function, Arrow-batched; values keep their declared types and nulls pass through."""
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
+
+    def run(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(c.to_pylist() for c in columns))
+        return pa.array([None if None in row else fn(*row) for row in rows], arrow_type)
+    return F.arrow_udf(run, return_type)
 
 
 def map_column(df: DataFrame, fn: Callable, inputs: Sequence[str], out: str, return_type: str) -> DataFrame:
@@ -48,29 +52,14 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str |
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     kept_fields = [df.schema[c] for c in keep]
     full = StructType(kept_fields + [f for f in out_schema.fields])
-    names = [f.name for f in full.fields]
-
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                clean = {k: (None if not isinstance(v, (list, dict)) and pd.isna(v) else v) for k, v in rec.items()}
-                for produced in fn(clean):
-                    rows.append(tuple(clean[c] for c in keep) + tuple(produced))
-            yield pd.DataFrame(rows, columns=names)
-    return df.mapInPandas(per_batch, full)
-
+    arrow_schema = to_arrow_schema(full)
 
-_PANDAS_DTYPES = {"bigint": "Int64", "int": "Int32", "smallint": "Int16", "tinyint": "Int8",
-                  "double": "float64", "float": "float32", "boolean": "boolean"}
-
-
-def _column(values: list, spark_type: str) -> pd.Series:
-    """A pandas column Arrow converts to ``spark_type`` (nullable integers stay integers)."""
-    dtype = _PANDAS_DTYPES.get(spark_type)
-    if dtype is None:
-        return pd.Series(values, dtype="object")
-    return pd.Series(pd.array(values, dtype=dtype))
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(*(rec[c] for c in keep), *made) for rec in batch.to_pylist() for made in fn(rec)]
+            columns = zip(*rows) if rows else [()] * len(arrow_schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+    return df.mapInArrow(per_batch, full)
 
 
 def fold(df: DataFrame, value: str, fn: Callable, key: str | None = None, out: str = "folded") -> DataFrame:
@@ -80,40 +69,32 @@ def fold(df: DataFrame, value: str, fn: Callable, key: str | None = None, out: s
     one folds each partition's rows per key (no shuffle); phase two folds the
     per-partition partials of each key.
     """
-    vtype = df.schema[value].dataType.simpleString()
-    if key is None:
-        df = df.withColumn("_k", F.lit(0))
-        key_col = "_k"
-    else:
-        key_col = key
-    ktype = df.schema[key_col].dataType.simpleString()
-    partial_schema = f"`{key_col}` {ktype}, `{out}` {vtype}"
-
-    def fold_series(values: pd.Series):
-        vals = [v for v in values.tolist() if v is not None and v is not pd.NA
-                and not (isinstance(v, float) and pd.isna(v))]
-        return reduce(fn, vals) if vals else None
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            for k, grp in pdf.groupby(key_col, dropna=False, sort=False):
-                v = fold_series(grp[value])
-                if v is None:
-                    acc.setdefault(k, None)
-                elif acc.get(k) is None:
-                    acc[k] = v
-                else:
-                    acc[k] = fn(acc[k], v)
-        yield pd.DataFrame({key_col: _column(list(acc.keys()), ktype), out: _column(list(acc.values()), vtype)})
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key_col: _column([pdf[key_col].iloc[0]], ktype),
-                             out: _column([fold_series(pdf[out])], vtype)})
-
-    partials = df.select(key_col, value).mapInPandas(partial, partial_schema)
-    folded = partials.groupBy(key_col).applyInPandas(final, partial_schema)
     if key is None:
         # One row always; an empty input folds to null.
-        return folded.agg(F.first(out, ignorenulls=True).alias(out))
-    return folded
+        return fold(df.withColumn("_k", F.lit(0)), value, fn, "_k", out).agg(F.first(out, ignorenulls=True).alias(out))
+    schema = StructType([StructField(key, df.schema[key].dataType), StructField(out, df.schema[value].dataType)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def folded(rows: Iterable[tuple], into: dict) -> dict:
+        for k, v in rows:
+            before = into.get(k)
+            into[k] = before if v is None else v if before is None else fn(before, v)
+        return into
+
+    def batch_of(values: dict) -> pa.RecordBatch:
+        columns = [pa.array(part, f.type) for part, f in zip((list(values), list(values.values())), arrow_schema)]
+        return pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+        for batch in batches:
+            folded(zip(batch[0].to_pylist(), batch[1].to_pylist()), held)
+            if len(held) > HELD_KEYS:
+                yield batch_of(held)
+                held = {}
+        yield batch_of(held)
+
+    def final(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(folded(zip(table[0].to_pylist(), table[1].to_pylist()), {}))])
+
+    return df.select(key, value).mapInArrow(partial, schema).groupBy(key).applyInArrow(final, schema)

@@ -74,19 +74,21 @@ def create_table_as(spark: SparkSession, table: str, query: DataFrame, provider:
     return spark.table(table)
 
 
-def delete_where(spark: SparkSession, table: str, condition, staging_dir: str) -> DataFrame:
-    """Delete rows where ``condition`` is true; rows where it is false or unknown stay.
+def delete_statement(table: str, condition: str) -> str:
+    return f"DELETE FROM {_q(table)} WHERE {condition}"
+
+
+def delete_where(spark: SparkSession, table: str, condition: str, staging_dir: str) -> DataFrame:
+    """Delete rows where the SQL ``condition`` is true; rows where it is false or unknown stay.
 
     Providers with native ``DELETE`` (Delta) run it in place.  For Parquet the
     surviving rows are staged to ``staging_dir`` first and then written over
     the table, so the table is never read and overwritten in one job.
     """
-    cond = F.expr(condition) if isinstance(condition, str) else condition
-    provider = describe_provider(spark, table)
-    if provider == "delta":
-        spark.sql(f"DELETE FROM {_q(table)} WHERE {condition}")
+    if describe_provider(spark, table) == "delta":
+        spark.sql(delete_statement(table, condition))
         return spark.table(table)
-    keep = spark.table(table).where(~F.coalesce(cond, F.lit(False)))
+    keep = spark.table(table).where(~F.coalesce(F.expr(condition), F.lit(False)))
     keep.write.parquet(staging_dir)
     spark.read.parquet(staging_dir).write.insertInto(table, overwrite=True)
     return spark.table(table)
@@ -137,7 +139,7 @@ def build_user_catalog(spark: SparkSession, users: DataFrame, database: str | No
     create_table_as(spark, f"{database}.users_copy", spark.table(f"{database}.users"), provider)
     describe_rows(spark, f"{database}.users_copy")
     smallest = users.agg(F.min("user_id")).collect()[0][0]
-    cond = F.lit(False) if smallest is None else F.col("id") == F.lit(smallest)
+    cond = "false" if smallest is None else f"id = {smallest}"
     delete_where(spark, f"{database}.users_copy", cond, f"{run}/staging_users_copy")
     show_tables(spark, database)
     return database
@@ -168,7 +170,7 @@ def delete_where_query(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_table(spark, data_dir, "app_users")
     save_table(users, f"{db}.app_users_source")
     create_table_as(spark, f"{db}.app_users_copy", spark.table(f"{db}.app_users_source"))
-    return delete_where(spark, f"{db}.app_users_copy", F.col("email").endswith("@post.example.org"),
+    return delete_where(spark, f"{db}.app_users_copy", "endswith(email, '@post.example.org')",
                         f"{run}/staging")
 
 
@@ -183,7 +185,7 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def create_table_as_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_table_as_query(spark: SparkSession, data_dir: str, provider: str = "parquet") -> DataFrame:
     """A new table from all user rows, read back; creating it again would fail."""
     db = fresh_database(spark, "users_db")
-    return create_table_as(spark, f"{db}.users_snapshot", read_table(spark, data_dir, "app_users"))
+    return create_table_as(spark, f"{db}.users_snapshot", read_table(spark, data_dir, "app_users"), provider)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.json import allow_repeated_keys
 from tidemark.operators import members as M
 from tidemark.operators.upsert import merge_greatest
 from tidemark.session import new_run_dir
@@ -13,6 +14,7 @@ from tidemark.sources.tables import read_table
 
 
 def member_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_table(spark, data_dir, "member_docs")
 
 

@@ -20,21 +20,19 @@ from tidemark.sources.tables import read_table
 # Where planned requests are sent.
 API_BASE_URL = "https://api.energy-feed.example"
 PLAN_ENDPOINT = "public_power"
-# Distinct series names allowed to become wide-table columns.
-MAX_SERIES_COLUMNS = 5_000
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    J.allow_repeated_keys(spark)
     return read_table(spark, data_dir, "power_responses")
 
 
-def joined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses with the endpoint and country of their request."""
-    return P.with_endpoint(responses(spark, data_dir), read_table(spark, data_dir, "power_requests"))
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "power_requests")
 
 
 def usable_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.usable_production(joined_responses(spark, data_dir))
+    return P.usable_production(responses(spark, data_dir), requests(spark, data_dir))
 
 
 # --- planning and monitoring -------------------------------------------------
@@ -90,7 +88,7 @@ def power_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per response; rejected ones are also written to a quarantine folder."""
-    verdicts = P.triage(joined_responses(spark, data_dir))
+    verdicts = P.triage(responses(spark, data_dir), requests(spark, data_dir))
     run = new_run_dir(spark, "power_triage")
     verdicts.write.parquet(f"{run}/verdicts")
     back = spark.read.parquet(f"{run}/verdicts")
@@ -109,10 +107,9 @@ def power_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("responses"))
 
 
-def checked_responses(spark: SparkSession, data_dir: str, with_endpoint: bool = False) -> DataFrame:
+def checked_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status 200, JSON content type and a body holding one JSON object (``doc``)."""
-    base = joined_responses(spark, data_dir) if with_endpoint else responses(spark, data_dir)
-    return P.checked_object(base).where(F.col("doc").isNotNull())
+    return P.checked_object(responses(spark, data_dir)).where(F.col("doc").isNotNull())
 
 
 def power_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +131,7 @@ def power_signal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_series_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per production response: axis length, series count, series of the wrong length."""
-    return P.length_check(checked_responses(spark, data_dir, with_endpoint=True))
+    return P.length_check(responses(spark, data_dir), requests(spark, data_dir))
 
 
 def power_array_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +160,10 @@ def power_clean_series_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(P.column_names(names), "name string, clean_name string, column_name string")
 
 
-def series_names(usable: DataFrame, limit: int = MAX_SERIES_COLUMNS) -> list[str]:
-    """Distinct raw series names (a bounded vocabulary) of usable responses."""
+def series_names(usable: DataFrame) -> list[str]:
+    """Distinct raw series names of usable responses."""
     names = P.series_rows(usable, []).select("name").where(F.col("name").isNotNull()).distinct()
-    rows = names.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct series names")
-    return [r["name"] for r in rows]
+    return [r["name"] for r in names.collect()]
 
 
 def readings_with_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,20 +213,17 @@ def power_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest readings are written once; the series names (a bounded
     vocabulary) and the pivot both read them.  Column names come from the
     same cleaning as ``power_clean_series_names`` (safe, unique, never
-    ``timestamp``), so no series is lost; the table is saved and read back.
+    ``country`` or ``timestamp``), so no series is lost; the table is saved and read back.
     """
     run = new_run_dir(spark, "power_wide")
     P.latest_readings(readings_with_fetch_time(spark, data_dir)).write.parquet(f"{run}/latest")
     latest = spark.read.parquet(f"{run}/latest")
-    names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct()
-             .limit(MAX_SERIES_COLUMNS + 1).collect()]
-    if len(names) > MAX_SERIES_COLUMNS:
-        raise ValueError(f"more than {MAX_SERIES_COLUMNS} distinct series names")
+    names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct().collect()]
     cells = [
         F.max(F.when(F.col("series") == F.lit(name), F.col("value"))).alias(col)
-        for name, _clean, col in P.column_names(names)
+        for name, _clean, col in P.column_names(names, reserved=("country", "timestamp"))
     ]
     keys = [F.col("country"), F.col("ts").alias("timestamp")]
     wide = latest.groupBy(*keys).agg(*cells) if cells else latest.select(*keys).distinct()
     db = fresh_database(spark, "power")
-    return save_table(wide, f"{db}.energy_total_power_clean")
+    return save_table(wide, f"{db}.latest_power_by_series")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import utc_day_of_epoch_seconds
+from tidemark.functions.json import allow_repeated_keys
 from tidemark.operators import bars as B
 from tidemark.operators import members as M
 from tidemark.operators import power as P
@@ -64,15 +65,15 @@ READING_COLUMNS = P.READING_KEY + P.READING_ORDER + ["value"]
 
 def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Triage streamed responses, quarantine rejects, upsert latest readings by month of reading."""
+    allow_repeated_keys(spark)
     store = PartitionedStore(spark, f"{out_dir}/readings", "month", f"{out_dir}/staging")
     merge = _greatest_merge(P.READING_KEY, P.READING_ORDER, READING_COLUMNS + ["month"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        joined = P.with_endpoint(batch, requests)
-        verdicts = P.triage(joined)
+        verdicts = P.triage(batch, requests)
         verdicts.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch={batch_id}")
-        readings = P.long_readings(P.usable_production(joined), ["response_id", "country", "fetched_at"])
+        readings = P.long_readings(P.usable_production(batch, requests), ["response_id", "country", "fetched_at"])
         readings = readings.select(*READING_COLUMNS).withColumn(
             "month", F.trunc(utc_day_of_epoch_seconds(F.unix_seconds("ts")), "month"))
         store.upsert(readings, merge, f"b{batch_id}")
@@ -124,6 +125,7 @@ def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Decode streamed member documents, quarantine bad ones, upsert latest profiles."""
+    allow_repeated_keys(spark)
     store = PartitionedStore(spark, f"{out_dir}/profiles", "bucket", f"{out_dir}/staging")
     cols = M.PROFILE_COLUMNS
 
