@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 
+from tidemark.llm import vector_search
 from tidemark.llm.page_text import extract_pages, fit_pages, parse
 from tidemark.llm.tool_calls import fault, format_chats, link_calls
 from tidemark.llm.vector_search import best_matches, top_k
@@ -37,7 +39,10 @@ def test_broken_markup_is_read_like_a_browser():
     assert [text for _, text in blocks] == ["a", "b c", "d", "e", "f <g> h"]
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("candidates,queries", [(8192, 1024), (90, 11)])
+def test_top_k_equals_brute_force(spark, monkeypatch, candidates, queries):
+    monkeypatch.setattr(vector_search, "CANDIDATES", candidates)
+    monkeypatch.setattr(vector_search, "QUERIES", queries)
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (700, 6)).astype(float)
     rows = [(int(i), v.tolist(), 1) for i, v in enumerate(vectors)]

@@ -93,23 +93,25 @@ def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     across, down = (max(1, -(-n // size)) for n, size in zip(counts, (CANDIDATES, QUERIES)))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        number = F.pmod(F.xxhash64("_row"), F.lit(parts)).alias(own)
+        number = F.pmod(F.xxhash64("_row"), F.lit(parts)).cast("int").alias(own)
         return df.select("vec_id", "embedding", "_row", "_size", number, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     asked = dealt(rows.where("_asks"), "_down", down, "_across", across)
-    offered = dealt(rows, "_across", across, "_down", down)
+    # Both sides stem from one table; names of their own keep Spark from mixing up their columns.
+    offered = dealt(rows, "_across", across, "_down", down).withColumnsRenamed(
+        {"vec_id": "found_id", "embedding": "offered", "_row": "_found"})
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        flat = table["embedding"].combine_chunks().flatten().to_numpy()
-        return flat.reshape(len(table), -1)
+    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
     def per_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         names = ["query_id", "_query", "vec_id", "score"]
         if not len(queries) or not len(candidates):
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], names)
-        ids = candidates["vec_id"].to_numpy()
+        ids = candidates["found_id"].to_numpy()
         own = queries["_row"].to_numpy()
-        query, found, score = best_matches(matrix(candidates), ids, candidates["_row"].to_numpy(), matrix(queries), own, k)
+        query, found, score = best_matches(matrix(candidates["offered"]), ids, candidates["_found"].to_numpy(),
+                                           matrix(queries["embedding"]), own, k)
         return pa.table([queries["vec_id"].to_numpy()[query], own[query], ids[found], score], names)
 
     cell = ("_across", "_down", "_size")
