@@ -30,11 +30,6 @@ def lenient_trade_date(col: Column | str) -> Column:
     return F.when(head.rlike(_ISO_DAY), head.try_cast("date"))
 
 
-def strict_date(col: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
-    """Parse with a pattern and fail the job on text that does not fit."""
-    return F.to_date(F.col(col) if isinstance(col, str) else col, pattern)
-
-
 def is_weekday(date_col: Column | str) -> Column:
     """True for Monday to Friday (Spark numbers Sunday = 1 ... Saturday = 7)."""
     return F.dayofweek(F.col(date_col) if isinstance(date_col, str) else date_col).between(2, 6)

@@ -14,14 +14,3 @@ SAFE_NAME_CLASS = "A-Za-z0-9_"
 def clean_name(name: str) -> str:
     """Replace each character outside [A-Za-z0-9_] with '_', one for one."""
     return re.sub(f"[^{SAFE_NAME_CLASS}]", "_", name)
-
-
-def clean_name_col(col: Column | str) -> Column:
-    """The same cleaning as a column expression, for tables of labels."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"[^{SAFE_NAME_CLASS}]", "_")
-
-
-def clean_schema(df):
-    """Rename every column of ``df`` to its cleaned form."""
-    return df.toDF(*[clean_name(c) for c in df.columns])

@@ -16,12 +16,6 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def is_missing(col: Column | str) -> Column:
-    """Null or NaN."""
-    c = _c(col)
-    return c.isNull() | F.isnan(c)
-
-
 def price_range(high: Column | str = "high", low: Column | str = "low") -> Column:
     """High minus low, unrounded."""
     return _c(high) - _c(low)

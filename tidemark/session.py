@@ -34,12 +34,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``Dataset.checkpoint()`` usable with the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/" + PACKAGE_FOLDER + "/rdd")
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
