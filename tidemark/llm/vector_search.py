@@ -5,8 +5,8 @@ task.  Giving all candidates the same length by an extra component makes a
 large inner product a small distance.  Each block keeps its candidates'
 distances to many pivots; by the triangle inequality the largest difference
 from the query's distances bounds how near a candidate can be.  Candidates
-are evaluated from the best bound down, until no bound left reaches the k-th
-score found.
+with the best bounds are evaluated first, then only those whose bound still
+reaches the k-th score found.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from tidemark.workers import ship_by_value
 
 CANDIDATES, QUERIES = 8192, 1024  # rows of a block
 PIVOTS = 32
-FIRST = 256  # candidates evaluated before the first look at the bounds
+FIRST = 256  # best-bounded candidates, evaluated first
+MANY = 1024  # candidates left by the bounds from which queries are evaluated together
 
 
 def spread_pivots(points: np.ndarray, count: int = PIVOTS) -> np.ndarray:
@@ -46,33 +47,44 @@ def best_matches(candidates: np.ndarray, ids: np.ndarray, rows: np.ndarray, quer
     """
     norm = (candidates ** 2).sum(axis=1)
     reach = norm.max()
-    points = np.column_stack([candidates, np.sqrt(reach - norm)])
-    table, places = spread_pivots(points)
-    pivots = points[places]
+    table, places = spread_pivots(np.column_stack([candidates, np.sqrt(reach - norm)]))
     length = (queries ** 2).sum(axis=1)
-    to_pivots = np.sqrt(np.maximum(0, length[:, None] + reach - 2 * queries @ pivots[:, :-1].T))
-    slack = 1e-9 * (reach + length.max() + 1)
-    near = table.T.copy()
-    out = []
+    to_pivots = np.sqrt(np.maximum(0, length[:, None] + reach - 2 * queries @ candidates[places].T)).astype(np.float32)
+    table = table.astype(np.float32)
+    slack = 1e-5 * (reach + length.max() + 1)  # well above what rounding can take from a bound
+    wide: list[int] = []
+    found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def keep(i: int, look: np.ndarray, score: np.ndarray) -> float:
+        """Note the best of the candidates looked at; returns the k-th score."""
+        enough = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+        good = np.flatnonzero((score >= enough) & (rows[look] != own[i]))
+        good = good[np.lexsort((ids[look[good]], -score[good]))[:k]]
+        found[i] = look[good], score[good]
+        return score[good[-1]] if len(good) == k else -np.inf
+
     for i, query in enumerate(queries):
-        gap = np.abs(near - to_pivots[i]).max(axis=1)
+        gap = np.abs(table - to_pivots[i][:, None]).max(axis=0)
         bound = (length[i] + reach - gap ** 2) / 2 + slack
-        bound[rows == own[i]] = -np.inf
-        look = np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else np.arange(len(bound))
-        while True:
-            score = candidates[look] @ query
-            score[rows[look] == own[i]] = -np.inf
-            top = np.lexsort((ids[look], -score))[:k]
-            enough = score[top[-1]] if len(top) == k else -np.inf
-            left = np.flatnonzero(bound >= enough)
-            if len(left) <= len(look) and np.isin(left, look).all() or len(look) == len(bound):
-                break
-            # The next candidates by bound; all that can still matter once few enough are left.
-            size = 8 * len(look)
-            look = np.union1d(look, left if len(left) <= size else left[np.argpartition(-bound[left], size)[:size]])
-        top = top[np.isfinite(score[top])]
-        out.append((np.full(len(top), i), look[top], score[top]))
-    return tuple(np.concatenate(x) for x in zip(*out))
+        first = np.argpartition(-bound, FIRST)[:FIRST] if len(bound) > FIRST else np.arange(len(bound))
+        enough = keep(i, first, score_of(candidates[first] @ query, rows[first] == own[i]))
+        left = np.flatnonzero(bound >= enough)
+        if len(left) > MANY:
+            wide.append(i)
+        elif len(first) < len(bound):
+            keep(i, left, score_of(candidates[left] @ query, rows[left] == own[i]))
+    # Where the bounds leave many candidates, one product over several queries is the fastest way to evaluate them.
+    every = np.arange(len(candidates))
+    for a in range(0, len(wide), 64):
+        for i, score in zip(wide[a: a + 64], queries[wide[a: a + 64]] @ candidates.T):
+            keep(i, every, score_of(score, rows == own[i]))
+    return tuple(np.concatenate(x) for x in zip(*((np.full(len(look), i), look, score) for i, (look, score) in sorted(found.items()))))
+
+
+def score_of(score: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """Scores with the query's own row ruled out."""
+    score[itself] = -np.inf
+    return score
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
