@@ -1,35 +1,86 @@
-"""Merging the same input into a stored table twice changes nothing."""
+"""Stored tables: merging again changes nothing, and a write cut short loses nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from tidemark.operators import members as M
 from tidemark.operators import users as U
-from tidemark.plans import members, power, users
+from tidemark.plans import bars, members, power, users
 from tidemark.session import new_run_dir
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
 
-def test_user_feed_merge_rerun(spark, small_dir):
-    run = new_run_dir(spark, "rerun_users")
-    store = f"{run}/state"
-    U.initial_state(read_table(spark, small_dir, "app_users")).write.parquet(store)
+class Stopped(Exception):
+    """Stands for a job that ends between writing rows and committing them."""
+
+
+def stop_before_commit(monkeypatch, table):
+    """Make the next write to ``table`` end after its rows, before its commit."""
+    create = table.spark.createDataFrame
+
+    def stop(data, schema=None, **options):
+        if schema is not None and str(schema).startswith("batch bigint"):
+            raise Stopped
+        return create(data, schema, **options)
+    monkeypatch.setattr(table.spark, "createDataFrame", stop)
+
+
+def check_merge(monkeypatch, table, merge):
+    """A merge cut short leaves the table; merging then, and again, gives the same rows."""
+    before = table.read()
+    before = None if before is None else sorted(before.collect(), key=str)
+    with monkeypatch.context() as patch:
+        stop_before_commit(patch, table)
+        with pytest.raises(Stopped):
+            merge()
+    after = table.read()
+    assert before == (None if after is None else sorted(after.collect(), key=str))
+    once = sorted(merge().collect(), key=str)
+    assert once == sorted(merge().collect(), key=str) and len(once) > 0
+
+
+def test_user_feed_merge(spark, small_dir, monkeypatch):
+    table = StoredTable(spark, new_run_dir(spark, "rerun_users"))
+    base = read_table(spark, small_dir, "app_users")
     feed = read_table(spark, small_dir, "app_user_changes")
-    once = sorted(U.current_users(users.merge_feed_into_store(spark, store, feed, run)).collect())
-    twice = sorted(U.current_users(users.merge_feed_into_store(spark, store, feed, run)).collect())
-    assert once == twice and len(once) > 0
+    table.replace(U.initial_state(base))
+    check_merge(monkeypatch, table, lambda: users.merge_feed(table, feed))
+    assert sorted(U.current_users(table.read()).collect(), key=str) == sorted(
+        U.apply_changes(base, feed).collect(), key=str)
 
 
-def test_profile_merge_rerun(spark, small_dir):
-    run = new_run_dir(spark, "rerun_profiles")
+def test_profile_merge(spark, small_dir, monkeypatch):
+    table = StoredTable(spark, new_run_dir(spark, "rerun_profiles"))
     decoded = M.decode(read_table(spark, small_dir, "member_docs"))
-    once = sorted(members.merge_profiles(spark, f"{run}/p", decoded, f"{run}/s1").collect())
-    twice = sorted(members.merge_profiles(spark, f"{run}/p", decoded, f"{run}/s2").collect())
-    assert once == twice and len(once) > 0
+    check_merge(monkeypatch, table, lambda: members.merge_profiles(table, decoded))
 
 
-def test_readings_merge_rerun(spark, small_dir):
-    run = new_run_dir(spark, "rerun_readings")
+def test_readings_merge(spark, small_dir, monkeypatch):
+    table = StoredTable(spark, new_run_dir(spark, "rerun_readings"))
     readings = power.readings_with_fetch_time(spark, small_dir)
-    once = sorted(power.merge_readings(spark, f"{run}/r", readings, f"{run}/s1").collect())
-    twice = sorted(power.merge_readings(spark, f"{run}/r", readings, f"{run}/s2").collect())
-    assert once == twice and len(once) > 0
+    check_merge(monkeypatch, table, lambda: power.merge_readings(table, readings))
+
+
+def test_bar_ingest_into_the_same_folder(spark, small_dir, monkeypatch):
+    out = new_run_dir(spark, "rerun_bars")
+    raw = read_table(spark, small_dir, "fuel_bars")
+    check_merge(monkeypatch, StoredTable(spark, f"{out}/bars"), lambda: bars.ingest_bars(raw, out))
+
+
+def test_batches_full_copies_and_odd_partitions(spark):
+    table = StoredTable(spark, new_run_dir(spark, "stored"))
+    ddl = "id bigint, day date"
+    day = dt.date(2024, 1, 2)
+    assert table.read() is None
+    table.add(spark.createDataFrame([], ddl), 0, ["day"])
+    assert table.read().count() == 0
+    table.add(spark.createDataFrame([(1, day), (2, None)], ddl), 1, ["day"])
+    table.add(spark.createDataFrame([(1, day), (2, None)], ddl), 1, ["day"])  # replayed
+    assert sorted(table.read().collect(), key=str) == [(1, day), (2, None)]
+    table.replace(table.read().where("id = 1"), 1, ["day"])
+    table.add(spark.createDataFrame([(3, day)], ddl), 2, ["day"])
+    assert sorted(table.read().collect()) == [(1, day), (3, day)]

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tidemark.operators import bars as B
 from tidemark.operators import users as U
 from tidemark.session import new_run_dir
+from tidemark.sources.store import StoredTable
 from tidemark.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1)
@@ -58,3 +62,30 @@ def test_user_stream_ignores_late_lower_sequence(spark):
     got = jobs.users_stream(spark, users, _stream(spark, landing, ddl), new_run_dir(spark, "users_stream")).collect()
     assert [(r["user_id"], r["name"]) for r in got] == [(1, "New")]
     assert sorted(got) == sorted(U.apply_changes(users, spark.createDataFrame(ch, ddl)).collect())
+
+
+@pytest.mark.parametrize("stopped_after", ["rows", "commit"])
+def test_stream_stopped_inside_a_batch_resumes(spark, monkeypatch, stopped_after):
+    ddl = ("change_id bigint, user_id bigint, op string, name string, email string, seq bigint, "
+           "changed_at timestamp, received_at timestamp")
+    users = spark.createDataFrame([(1, "Ann", "a@x", T0)],
+                                  "user_id bigint, name string, email string, created_at timestamp")
+    changes = [(i, i % 3, "update", f"n{i}", None, i, T0, T0) for i in range(1, 6)]
+    landing, out = new_run_dir(spark, "changes"), new_run_dir(spark, "users_stream")
+    _land(spark, landing, [spark.createDataFrame([c], ddl) for c in changes])
+    add = StoredTable.add
+
+    def stop(table, rows, batch, partition_by=()):
+        if batch == 2 and stopped_after == "rows":
+            rows.write.parquet(f"{table.path}/rows/batch=2/write=unfinished")
+            raise RuntimeError("stopped")
+        add(table, rows, batch, partition_by)
+        if batch == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "add", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.users_stream(spark, users, _stream(spark, landing, ddl), out, compact_every=2)
+    got = jobs.users_stream(spark, users, _stream(spark, landing, ddl), out, compact_every=2)
+    assert sorted(got.collect()) == sorted(U.apply_changes(users, spark.createDataFrame(changes, ddl)).collect())

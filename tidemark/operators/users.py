@@ -59,9 +59,13 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
 
 def combine_states(a: DataFrame, b: DataFrame) -> DataFrame:
     """Merge two states per user (base fields from whichever side has them)."""
-    both = a.unionByName(b)
+    return fold_states(a.unionByName(b))
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One state per user from any number of them."""
     base = F.when(F.col("in_base"), F.struct("base_name", "base_email", "base_created_at"))
-    return both.groupBy("user_id").agg(
+    return states.groupBy("user_id").agg(
         F.max(base).alias("_base"),
         F.max("in_base").alias("in_base"),
         F.max("win").alias("win"),

@@ -20,6 +20,7 @@ from tidemark.operators import timeseries as T
 from tidemark.operators.impute import impute
 from tidemark.operators.quantiles import approx_quantile, exact_quantile
 from tidemark.session import new_run_dir
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
 # Volume quantile used for the high-volume threshold, and the product it is
@@ -42,20 +43,14 @@ def load_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_bars(raw: DataFrame, out_dir: str) -> DataFrame:
     """Validate raw bars into a clean table partitioned by trade date.
 
-    Rejected rows go to ``<out_dir>/quarantine`` with their reason; the clean
-    bars go to ``<out_dir>/bars`` partitioned by ``trade_date``.  ``out_dir``
-    must be a new folder: the job never replaces existing data, and a rerun
-    (or a restart after a failure) into a new folder gives the same table,
-    without duplicates, because the result depends only on the input rows.
+    Rejected rows go to the table ``<out_dir>/quarantine`` with their reason,
+    clean bars to ``<out_dir>/bars``.  A rerun, also after a stop, replaces
+    both with the result for ``raw``.
     """
     spark = raw.sparkSession
-    B.rejected_rows(raw.select(*B.RAW_COLUMNS)).write.parquet(f"{out_dir}/quarantine")
-    clean = B.clean_bars(raw)
-    # Cluster by date so each date folder gets few files; with adaptive
-    # execution a date larger than the advisory size is split over writers.
-    clean.hint("rebalance", "trade_date").write.partitionBy("trade_date").parquet(f"{out_dir}/bars")
-    back = spark.read.parquet(f"{out_dir}/bars")
-    return back.select(*B.CLEAN_COLUMNS)
+    StoredTable(spark, f"{out_dir}/quarantine").replace(B.rejected_rows(raw.select(*B.RAW_COLUMNS)))
+    return StoredTable(spark, f"{out_dir}/bars").replace(
+        B.clean_bars(raw).select(*B.CLEAN_COLUMNS), partition_by=["trade_date"])
 
 
 def fuel_bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.json import allow_repeated_keys
 from tidemark.operators import members as M
 from tidemark.operators.upsert import merge_greatest
 from tidemark.session import new_run_dir
-from tidemark.sources.files import replace_parquet_folder
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
 
@@ -47,19 +46,16 @@ def member_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.course_counts(M.decode(member_docs(spark, data_dir)))
 
 
-def merge_profiles(spark: SparkSession, store: str, decoded: DataFrame, staging: str) -> DataFrame:
-    """Upsert decoded documents into the stored profile folder; re-merging changes nothing."""
-    incoming = M.latest_profiles(decoded)
-    try:
-        current = spark.read.parquet(store).select(*M.PROFILE_COLUMNS)
-    except AnalysisException:  # nothing stored yet
-        merged = incoming
-    else:
-        merged = merge_greatest(current, incoming, ["id"], ["received_at", "doc_id"])
-    return replace_parquet_folder(merged.select(*M.PROFILE_COLUMNS), store, staging)
+def merge_profiles(table: StoredTable, decoded: DataFrame) -> DataFrame:
+    """Upsert decoded documents into a stored profile table; re-merging changes nothing."""
+    merged = M.latest_profiles(decoded).select(*M.PROFILE_COLUMNS)
+    current = table.read()
+    if current is not None:
+        merged = merge_greatest(current, merged, ["id"], ["received_at", "doc_id"])
+    return table.replace(merged)
 
 
 def member_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile per member id, merged into a stored profile table."""
-    run = new_run_dir(spark, "member_profiles")
-    return merge_profiles(spark, f"{run}/profiles", M.decode(member_docs(spark, data_dir)), f"{run}/staging")
+    table = StoredTable(spark, new_run_dir(spark, "member_profiles"))
+    return merge_profiles(table, M.decode(member_docs(spark, data_dir)))

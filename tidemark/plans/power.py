@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import power as P
 from tidemark.operators.quantiles import approx_quantile
-from tidemark.operators.upsert import keep_greatest, merge_greatest
+from tidemark.operators.upsert import keep_greatest
 from tidemark.plans.catalog import save_table
 from tidemark.session import fresh_database, new_run_dir
-from tidemark.sources.files import replace_parquet_folder
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
 # Where planned requests are sent.
@@ -171,23 +170,19 @@ def readings_with_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.long_readings(usable, ["response_id", "country", "fetched_at"])
 
 
-def merge_readings(spark: SparkSession, store: str, readings: DataFrame, staging: str) -> DataFrame:
-    """Upsert readings into the stored latest-readings folder; re-merging changes nothing."""
-    cols = P.READING_KEY + P.READING_ORDER + ["value"]
-    incoming = readings.select(*cols)
-    try:
-        current = spark.read.parquet(store).select(*cols)
-    except AnalysisException:  # nothing stored yet
-        merged = keep_greatest(incoming, P.READING_KEY, P.READING_ORDER)
-    else:
-        merged = merge_greatest(current, incoming, P.READING_KEY, P.READING_ORDER)
-    return replace_parquet_folder(merged, store, staging)
+def merge_readings(table: StoredTable, readings: DataFrame) -> DataFrame:
+    """Upsert readings into a stored latest-readings table; re-merging changes nothing."""
+    merged = readings.select(*P.READING_KEY, *P.READING_ORDER, "value")
+    current = table.read()
+    if current is not None:
+        merged = current.unionByName(merged)
+    return table.replace(keep_greatest(merged, P.READING_KEY, P.READING_ORDER))
 
 
 def power_latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reading per country, series and time, merged into a stored table."""
-    run = new_run_dir(spark, "power_latest")
-    stored = merge_readings(spark, f"{run}/readings", readings_with_fetch_time(spark, data_dir), f"{run}/staging")
+    table = StoredTable(spark, new_run_dir(spark, "power_latest"))
+    stored = merge_readings(table, readings_with_fetch_time(spark, data_dir))
     return stored.select("country", "series", "ts", "value", "response_id", "fetched_at")
 
 

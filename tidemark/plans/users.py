@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed as K
 from tidemark.operators import users as U
 from tidemark.session import new_run_dir
-from tidemark.sources.files import replace_parquet_folder
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
 
-def merge_feed_into_store(spark: SparkSession, store: str, changes: DataFrame, run: str) -> DataFrame:
-    """Fold a batch of changes into the stored user state at ``store``; returns the new state."""
-    state = spark.read.parquet(store)
-    merged = U.combine_states(state, U.summarize_changes(changes))
-    return replace_parquet_folder(merged, store, f"{run}/staging-{uuid.uuid4().hex[:8]}")
+def merge_feed(table: StoredTable, changes: DataFrame) -> DataFrame:
+    """Fold a batch of changes into a stored user state; returns the new state.
 
+    The state keeps each user's deciding change, so merging the same feed
+    again changes nothing.
+    """
+    return table.replace(U.combine_states(table.read(), U.summarize_changes(changes)))
 
-def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current users after merging the change feed into a stored user table.
 
-    The stored table keeps each user's deciding change, so merging the same
-    feed again changes nothing.
-    """
-    run = new_run_dir(spark, "user_merge")
-    store = f"{run}/user_state"
-    U.initial_state(read_table(spark, data_dir, "app_users")).write.parquet(store)
-    state = merge_feed_into_store(spark, store, read_table(spark, data_dir, "app_user_changes"), run)
-    return U.current_users(state)
+def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current users after merging the change feed into a stored user table."""
+    table = StoredTable(spark, new_run_dir(spark, "user_merge"))
+    table.replace(U.initial_state(read_table(spark, data_dir, "app_users")))
+    return U.current_users(merge_feed(table, read_table(spark, data_dir, "app_user_changes")))
 
 
 def user_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,16 +80,3 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
 def with_suffix(listing: DataFrame, suffix: str) -> DataFrame:
     """Entries that are not directories and whose path ends with ``suffix`` (case-sensitive)."""
     return listing.where(~F.col("is_dir") & F.col("path").endswith(suffix)).select("path")
-
-
-def replace_parquet_folder(df: DataFrame, path: str, staging: str) -> DataFrame:
-    """Write ``df`` over the Parquet folder at ``path`` even when ``df`` reads it.
-
-    The new contents are staged first in the new folder ``staging``, so the
-    folder is never read and replaced by the same job; a failed replace can
-    be repeated from the stage.  Use it only on folders the caller's job owns.
-    """
-    spark = df.sparkSession
-    df.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

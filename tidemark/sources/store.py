@@ -1,0 +1,79 @@
+"""Parquet tables that survive an interrupted write.
+
+Each write goes to a folder of its own and counts only once a one-row commit
+file names it.  Nothing is ever overwritten or removed, so a job stopped at
+any point leaves the table as it was, and running it again completes it.
+One writer at a time is assumed.
+
+A table is its newest full copy plus the batches committed after it.  A batch
+written again after a restart counts once.  Superseded folders stay on disk
+until the table's owner removes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+COMMITS_DDL = "batch bigint, full_copy boolean, folder string, row_schema string"
+
+
+class StoredTable:
+    """A table under ``path``, written as full copies and as numbered batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def commits(self) -> list[Row]:
+        """Finished writes, one row each; empty if nothing was stored yet."""
+        try:
+            return self.spark.read.schema(COMMITS_DDL).parquet(f"{self.path}/commits").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def read(self) -> DataFrame | None:
+        """Rows of the newest full copy and of the batches after it; None if nothing was stored yet."""
+        commits = self.commits()
+        if not commits:
+            return None
+        copies = [c for c in commits if c["full_copy"]]
+        base = max(copies, key=lambda c: c["batch"]) if copies else None
+        later = {c["batch"]: c for c in commits if base is None or c["batch"] > base["batch"]}
+        live = ([base] if base else []) + list(later.values())
+        schema = StructType.fromJson(json.loads(live[-1]["row_schema"]))
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows").parquet(
+            *[f"{self.path}/rows/{c['folder']}" for c in live])
+        return rows.select(*[F.col(f"`{name}`") for name in schema.names])
+
+    def add(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
+        """Store ``rows`` as batch number ``batch``; storing a batch again replaces it."""
+        self._write(rows, batch, False, partition_by)
+
+    def replace(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` as the whole table up to ``batch`` (default: all so far) and read it back.
+
+        ``rows`` may be computed from the table itself.
+        """
+        if batch is None:
+            batch = max((c["batch"] for c in self.commits()), default=-1) + 1
+        self._write(rows, batch, True, partition_by)
+        return self.read()
+
+    def _write(self, rows: DataFrame, batch: int, full_copy: bool, partition_by: Sequence[str]) -> None:
+        folder = f"batch={batch}/write={uuid.uuid4().hex}"
+        writer = rows.write
+        if partition_by:
+            # One writer for each partition value; adaptive execution splits a large value over several.
+            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/rows/{folder}")
+        commit = self.spark.createDataFrame([(batch, full_copy, folder, rows.schema.json())], COMMITS_DDL)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")

@@ -1,15 +1,18 @@
 """Structured Streaming ingestion jobs.
 
 Each job reads its landing table as a stream, validates every micro-batch,
-writes rejected input to a quarantine folder keyed by batch id (so replays
-overwrite rather than duplicate), and upserts accepted rows into a
-partitioned store with an idempotent merge.  The checkpoint makes a restart
-resume without loss or double application.  The final store equals the
-batch job's result on the same input, whatever the batch boundaries.
+and stores the rejected rows and the reduced accepted rows of the batch under
+the batch's number, so a batch replayed after a stop counts once.  Reading a
+table folds its batches with the same order-free maximum that reduced them:
+the result equals the batch job's on the same input, whatever the batch
+boundaries.  After every ``compact_every`` batches the folded table is stored
+as one new full copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,38 +22,43 @@ from tidemark.operators import bars as B
 from tidemark.operators import members as M
 from tidemark.operators import power as P
 from tidemark.operators import users as U
-from tidemark.operators.upsert import keep_greatest, merge_greatest
+from tidemark.operators.upsert import keep_greatest
 from tidemark.session import new_run_dir
+from tidemark.sources.files import BAR_CSV_SCHEMA
+from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
-from tidemark.streaming.store import PartitionedStore, hash_bucket, run_to_completion, stream_table
+from tidemark.streaming.runs import run_to_completion, stream_table
 
-STATE_BUCKETS = 64
+# Micro-batches between two full copies of a streamed table.
+COMPACT_EVERY = 100
 
 
-def _greatest_merge(key, order, cols):
-    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        incoming = incoming.select(*cols)
-        if current is None:
-            return keep_greatest(incoming, key, order)
-        return merge_greatest(current.select(*cols), incoming, key, order)
-    return merge
+def _upsert(table: StoredTable, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame],
+            compact_every: int, partition_by: Sequence[str] = ()) -> None:
+    """Add one batch's reduced rows; now and then store the folded table as a full copy."""
+    table.add(rows, batch_id, partition_by)
+    if (batch_id + 1) % compact_every == 0:
+        table.replace(fold(table.read()), batch_id, partition_by)
 
 
 # --- futures bars ----------------------------------------------------------------
 
-def bars_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+def bars_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert validated bars from a stream into a table partitioned by trade date."""
-    store = PartitionedStore(spark, f"{out_dir}/bars", "trade_date", f"{out_dir}/staging")
-    merge = _greatest_merge(B.KEY, B.DELIVERY_ORDER, B.CLEAN_COLUMNS)
+    table, quarantine = StoredTable(spark, f"{out_dir}/bars"), StoredTable(spark, f"{out_dir}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*B.RAW_COLUMNS)
-        B.rejected_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        quarantine.add(B.rejected_rows(raw), batch_id)
         accepted = B.latest_delivery(B.accepted_rows(raw)).select(*B.CLEAN_COLUMNS)
-        store.upsert(accepted, merge, f"b{batch_id}")
+        _upsert(table, accepted, batch_id, B.latest_delivery, compact_every, ["trade_date"])
 
     run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    return spark.read.parquet(store.path).select(*B.CLEAN_COLUMNS)
+    stored = table.read()
+    if stored is None:
+        return B.clean_bars(spark.createDataFrame([], BAR_CSV_SCHEMA))
+    return B.latest_delivery(stored).select(*B.CLEAN_COLUMNS)
 
 
 def fuel_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,30 +68,31 @@ def fuel_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- power responses -------------------------------------------------------------
 
-READING_COLUMNS = P.READING_KEY + P.READING_ORDER + ["value"]
+READING_COLUMNS = ["country", "series", "ts", "value", "response_id", "fetched_at"]
 
 
-def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Triage streamed responses, quarantine rejects, upsert latest readings by month of reading."""
     allow_repeated_keys(spark)
-    store = PartitionedStore(spark, f"{out_dir}/readings", "month", f"{out_dir}/staging")
-    merge = _greatest_merge(P.READING_KEY, P.READING_ORDER, READING_COLUMNS + ["month"])
+    table, quarantine = StoredTable(spark, f"{out_dir}/readings"), StoredTable(spark, f"{out_dir}/quarantine")
+
+    def latest(readings: DataFrame) -> DataFrame:
+        return keep_greatest(readings, P.READING_KEY, P.READING_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = P.triage(batch, requests)
-        verdicts.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch={batch_id}")
+        quarantine.add(P.triage(batch, requests).where(F.col("verdict") != "ok"), batch_id)
         readings = P.long_readings(P.usable_production(batch, requests), ["response_id", "country", "fetched_at"])
-        readings = readings.select(*READING_COLUMNS).withColumn(
+        readings = readings.select(*P.READING_KEY, *P.READING_ORDER, "value").withColumn(
             "month", F.trunc(utc_day_of_epoch_seconds(F.unix_seconds("ts")), "month"))
-        store.upsert(readings, merge, f"b{batch_id}")
+        _upsert(table, latest(readings), batch_id, latest, compact_every, ["month"])
 
     run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    stored = store.read()
+    stored = table.read()
     if stored is None:
         return spark.createDataFrame([], "country string, series string, ts timestamp, value double, "
                                          "response_id bigint, fetched_at timestamp")
-    return stored.select("country", "series", "ts", "value", "response_id", "fetched_at")
+    return latest(stored).select(*READING_COLUMNS)
 
 
 def power_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,25 +103,18 @@ def power_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- user change feed ---------------------------------------------------------------
 
-def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
-    """Apply a streamed change feed to a user table kept as hash-bucketed state."""
-    store = PartitionedStore(spark, f"{out_dir}/state", "bucket", f"{out_dir}/staging")
-    if store.read() is None:
-        initial = U.initial_state(users).withColumn("bucket", hash_bucket(["user_id"], STATE_BUCKETS))
-        store.write_partitions(initial, dynamic=False)
-    state_cols = [f.name for f in U.initial_state(users).schema.fields]
-
-    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        incoming = incoming.select(*state_cols)
-        merged = incoming if current is None else U.combine_states(current.select(*state_cols), incoming)
-        return merged.withColumn("bucket", hash_bucket(["user_id"], STATE_BUCKETS))
+def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_dir: str,
+                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Apply a streamed change feed to a stored user table, which starts as ``users``."""
+    table = StoredTable(spark, f"{out_dir}/state")
+    if not table.commits():
+        table.replace(U.initial_state(users), batch=-1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summary = U.summarize_changes(batch).withColumn("bucket", hash_bucket(["user_id"], STATE_BUCKETS))
-        store.upsert(summary, merge, f"b{batch_id}")
+        _upsert(table, U.summarize_changes(batch), batch_id, U.fold_states, compact_every)
 
     run_to_completion(changes, handle, f"{out_dir}/checkpoint")
-    return U.current_users(store.read())
+    return U.current_users(U.fold_states(table.read()))
 
 
 def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,29 +125,26 @@ def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- member documents ----------------------------------------------------------------
 
-def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
+                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Decode streamed member documents, quarantine bad ones, upsert latest profiles."""
     allow_repeated_keys(spark)
-    store = PartitionedStore(spark, f"{out_dir}/profiles", "bucket", f"{out_dir}/staging")
-    cols = M.PROFILE_COLUMNS
+    table, quarantine = StoredTable(spark, f"{out_dir}/profiles"), StoredTable(spark, f"{out_dir}/quarantine")
 
-    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        inc = incoming.select(*cols)
-        merged = keep_greatest(inc, ["id"], ["received_at", "doc_id"]) if current is None else \
-            merge_greatest(current.select(*cols), inc, ["id"], ["received_at", "doc_id"])
-        return merged.withColumn("bucket", hash_bucket(["id"], STATE_BUCKETS))
+    def latest(profiles: DataFrame) -> DataFrame:
+        return keep_greatest(profiles, ["id"], ["received_at", "doc_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        M.quarantine(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        profiles = M.latest_profiles(M.decode(batch)).withColumn("bucket", hash_bucket(["id"], STATE_BUCKETS))
-        store.upsert(profiles, merge, f"b{batch_id}")
+        quarantine.add(M.quarantine(batch), batch_id)
+        profiles = M.latest_profiles(M.decode(batch)).select(*M.PROFILE_COLUMNS)
+        _upsert(table, profiles, batch_id, latest, compact_every)
 
     run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    stored = store.read()
+    stored = table.read()
     if stored is None:
         return spark.createDataFrame([], "id bigint, doc_id bigint, name string, age bigint, city string, "
                                          "zip string, received_at timestamp")
-    return stored.select(*cols)
+    return latest(stored).select(*M.PROFILE_COLUMNS)
 
 
 def member_docs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
