@@ -48,6 +48,33 @@ def save_table(df: DataFrame, table: str, provider: str = "parquet", mode: str =
     return spark.table(table)
 
 
+def replace_table(df: DataFrame, table: str, provider: str = "parquet") -> DataFrame:
+    """Make ``table`` hold exactly ``df`` and return it read back; a rerun replaces it.
+
+    The rows are written to a new folder before the name moves to it, and
+    earlier contents stay on disk.  A managed table is refused, since dropping
+    it would delete its files.
+    """
+    spark = df.sparkSession
+    provider = check_provider(spark, provider)
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and was not made by replace_table")
+    folder = new_run_dir(spark, "table")
+    df.write.format(provider).save(folder)
+    if exists:
+        spark.sql(f"DROP TABLE {_q(table)}")
+    spark.catalog.createTable(table, path=folder, source=provider, schema=df.schema)
+    return spark.table(table)
+
+
+def save_result(df: DataFrame, name: str, table: str | None = None, provider: str = "parquet") -> DataFrame:
+    """Save a job's result as ``table``, replacing it, or as ``name`` in a new database if none is given."""
+    if table is not None:
+        return replace_table(df, table, provider)
+    return save_table(df, f"{fresh_database(df.sparkSession, 'results')}.{name}", provider)
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name)}{loc}")

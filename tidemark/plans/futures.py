@@ -9,6 +9,9 @@ Steps, in this order:
    per instrument;
 4. save the filtered bars, and pivot the mean close per trade date into one
    column per listed product, saved and read back.
+
+Each job saves its result under the ``table`` name it is given, replacing it
+on a rerun, or else in a new database.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from tidemark.operators import bars as B
 from tidemark.operators import summaries as S
 from tidemark.operators import timeseries as T
 from tidemark.plans.bars import BASELINE_PRODUCT, product_codes, raw_bars, volume_threshold
-from tidemark.plans.catalog import save_table
-from tidemark.session import fresh_database
+from tidemark.plans.catalog import save_result
 
 # Row order of an instrument's bars for the moving average: trade date, then
 # load time, then the remaining columns so that the order is total.
@@ -52,16 +54,15 @@ def close_pivot(filtered: DataFrame, products: list) -> DataFrame:
 
 
 def futures_filtered(spark: SparkSession, data_dir: str, baseline: str = BASELINE_PRODUCT,
-                     exact: bool = True, provider: str = "parquet") -> DataFrame:
+                     exact: bool = True, provider: str = "parquet", table: str | None = None) -> DataFrame:
     """Filtered bars of every product, saved as a table and read back."""
     raw = raw_bars(spark, data_dir)
     t = volume_threshold(raw, baseline, exact=exact)
-    db = fresh_database(spark, "futures")
-    return save_table(filtered_bars(raw, t), f"{db}.futures_filtered", provider)
+    return save_result(filtered_bars(raw, t), "futures_filtered", table, provider)
 
 
 def futures_close_pivot(spark: SparkSession, data_dir: str, baseline: str = BASELINE_PRODUCT,
-                        exact: bool = True, provider: str = "parquet") -> DataFrame:
+                        exact: bool = True, provider: str = "parquet", table: str | None = None) -> DataFrame:
     """Flagship: the close pivot over high-volume weekday bars, saved and read back.
 
     The moving average plays no part in the pivot, so it is not computed here.
@@ -70,8 +71,7 @@ def futures_close_pivot(spark: SparkSession, data_dir: str, baseline: str = BASE
     t = volume_threshold(raw, baseline, exact=exact)
     kept = high_volume_weekdays(raw, t).select("Date", "product", "close")
     pivot = close_pivot(kept, product_codes(spark, data_dir))
-    db = fresh_database(spark, "futures")
-    return save_table(pivot, f"{db}.fuel_close_pivot", provider)
+    return save_result(pivot, "fuel_close_pivot", table, provider)
 
 
 # Product codes and the ticker labels the side-by-side comparison shows them under.
@@ -89,7 +89,7 @@ def ticker_union(kept: DataFrame, tickers: dict[str, str]) -> DataFrame:
 
 def crude_gasoline_ticker_pivot(spark: SparkSession, data_dir: str, tickers: dict[str, str] | None = None,
                                 baseline: str = BASELINE_PRODUCT, exact: bool = True,
-                                provider: str = "parquet") -> DataFrame:
+                                provider: str = "parquet", table: str | None = None) -> DataFrame:
     """Crude and gasoline closes side by side, one column per ticker label.
 
     The same high-volume weekday bars as the product pivot, but each product
@@ -102,5 +102,4 @@ def crude_gasoline_ticker_pivot(spark: SparkSession, data_dir: str, tickers: dic
     t = volume_threshold(raw, baseline, exact=exact)
     labelled = ticker_union(high_volume_weekdays(raw, t), tickers)
     pivot = S.pivot_mean(labelled, "Date", "Ticker", "close", list(tickers.values()), places=2)
-    db = fresh_database(spark, "futures")
-    return save_table(pivot, f"{db}.ticker_close_pivot", provider)
+    return save_result(pivot, "ticker_close_pivot", table, provider)

@@ -11,8 +11,8 @@ from tidemark.functions import json as J
 from tidemark.operators import power as P
 from tidemark.operators.quantiles import approx_quantile
 from tidemark.operators.upsert import keep_greatest
-from tidemark.plans.catalog import save_table
-from tidemark.session import fresh_database, new_run_dir
+from tidemark.plans.catalog import save_result
+from tidemark.session import new_run_dir
 from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 
@@ -202,17 +202,17 @@ def power_series_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantile(latest, ["country", "series"], "value", 0.5, rank_error=0.01, out="median")
 
 
-def power_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table of latest readings: one row per country and time, one column per series.
+def wide_table(readings: DataFrame, table: str | None = None, provider: str = "parquet") -> DataFrame:
+    """Latest readings as a saved table: one row per country and time, one column per series.
 
-    The latest readings are written once; the series names (a bounded
-    vocabulary) and the pivot both read them.  Column names come from the
-    same cleaning as ``power_clean_series_names`` (safe, unique, never
-    ``country`` or ``timestamp``), so no series is lost; the table is saved and read back.
+    The latest readings are written once; the series names and the columns
+    both read them.  Column names come from the same cleaning as
+    ``power_clean_series_names`` (safe, unique, never ``country`` or
+    ``timestamp``), so no series is lost.  The result is saved as ``table``,
+    replacing it, or in a new database if none is given.
     """
-    run = new_run_dir(spark, "power_wide")
-    P.latest_readings(readings_with_fetch_time(spark, data_dir)).write.parquet(f"{run}/latest")
-    latest = spark.read.parquet(f"{run}/latest")
+    latest = StoredTable(readings.sparkSession, new_run_dir(readings.sparkSession, "power_wide")).replace(
+        P.latest_readings(readings))
     names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct().collect()]
     cells = [
         F.max(F.when(F.col("series") == F.lit(name), F.col("value"))).alias(col)
@@ -220,5 +220,9 @@ def power_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     keys = [F.col("country"), F.col("ts").alias("timestamp")]
     wide = latest.groupBy(*keys).agg(*cells) if cells else latest.select(*keys).distinct()
-    db = fresh_database(spark, "power")
-    return save_table(wide, f"{db}.latest_power_by_series")
+    return save_result(wide, "latest_power_by_series", table, provider)
+
+
+def power_wide_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Wide table of latest readings: one row per country and time, one column per series."""
+    return wide_table(readings_with_fetch_time(spark, data_dir), table)

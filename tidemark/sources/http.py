@@ -24,6 +24,9 @@ ship_by_value()
 
 RESPONSE_DDL = "status int, content_type string, body string, error string, fetched_at timestamp"
 
+# Characters of response bodies that a task gathers before it hands them on.
+HELD_CHARS = 16_000_000
+
 Transport = Callable[[str, float], tuple]
 
 
@@ -47,9 +50,14 @@ def fetch(requests: DataFrame, url_col: str = "url", transport: Transport | None
     out_schema = StructType(requests.schema.fields + StructType.fromDDL(RESPONSE_DDL).fields)
     names = [f.name for f in out_schema.fields]
 
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=names)
+        out["status"] = out["status"].astype("Int32")
+        return out
+
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for rec in pdf.to_dict("records"):
                 try:
                     status, ctype, body = send(rec[url_col], timeout)
@@ -58,9 +66,12 @@ def fetch(requests: DataFrame, url_col: str = "url", transport: Transport | None
                     status, ctype, body, err = None, None, None, f"{type(exc).__name__}: {exc}"
                 rows.append({**rec, "status": status, "content_type": ctype, "body": body, "error": err,
                              "fetched_at": dt.datetime.now(dt.timezone.utc)})
-            frame = pd.DataFrame(rows, columns=names)
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+                held += len(body or "")
+                if held >= HELD_CHARS:
+                    yield frame(rows)
+                    rows, held = [], 0
+            if rows:
+                yield frame(rows)
 
     src = requests.repartition(partitions) if partitions else requests
     return src.mapInPandas(per_batch, out_schema)
