@@ -160,6 +160,17 @@ def test_languages_of_held_out_documents(spark):
         fit_languages(docs.limit(0))
 
 
+@pytest.mark.parametrize("count", [5, 10])
+def test_every_language_is_learned(spark, count):
+    # Made-up languages, each with letters of its own and equally many documents.
+    rng = random.Random(11)
+    letters = ["".join(chr(0x4E00 + 8 * i + j) for j in range(8)) for i in range(count)]
+    rows = [(i, words(rng, 20, letters[i % count]), f"l{i % count}") for i in range(30 * count)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.where(f"doc_id >= {25 * count}").select("lang", language_column("text", fit_languages(docs.where(f"doc_id < {25 * count}"))).alias("l"))
+    assert all(r["l"]["lang_pred"] == r["lang"] and not r["l"]["rejected"] for r in found.collect())
+
+
 def test_good_documents_stay_and_junk_goes(spark):
     rows = corpus(random.Random(8), 600)
     docs = spark.createDataFrame([*(r[:3] for r in rows), (None, None, None), (1000, "", "aa")], "doc_id long, text string, lang string")
