@@ -171,6 +171,19 @@ def test_every_language_is_learned(spark, count):
     assert all(r["l"]["lang_pred"] == r["lang"] and not r["l"]["rejected"] for r in found.collect())
 
 
+def test_text_in_an_unlearned_language_is_rejected(spark):
+    # Made-up languages told apart by their letters; five labelled documents are made-up junk.
+    rng = random.Random(12)
+    letters = {"aa": "etaoinshrl", "bb": "etkwyjqvxu"}
+    rows = [(i, words(rng, 15, letters[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 6000)]
+    rows += [(-i, words(rng, 15, "bcdfgmpz"), "aa") for i in range(1, 6)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=100)
+    new = [(lang, words(rng, 15, some)) for lang, some in {**letters, "cc": "etbcdfgmpz"}.items() for _ in range(200)]
+    found = spark.createDataFrame(new, "lang string, text string").select("lang", language_column("text", model)["rejected"].alias("gone")).collect()
+    assert sum(r["gone"] for r in found if r["lang"] == "cc") >= 195
+    assert sum(r["gone"] for r in found if r["lang"] != "cc") <= 4
+
+
 def test_good_documents_stay_and_junk_goes(spark):
     rows = corpus(random.Random(8), 600)
     docs = spark.createDataFrame([*(r[:3] for r in rows), (None, None, None), (1000, "", "aa")], "doc_id long, text string, lang string")
