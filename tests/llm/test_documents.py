@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidemark.llm import ragged
 from tidemark.llm.components import components
@@ -194,6 +195,8 @@ def test_good_documents_stay_and_junk_goes(spark):
     assert sum(stays for stays, good in unseen if not good) <= 2
     assert keep_good(docs.limit(0), labels).count() == 0
     assert select_documents(docs, labels.limit(0))[2].count() == len(rows) + 2
+    for none_good in (labels.limit(0), labels.withColumn("doc_id", F.col("doc_id") + 5000), labels.where("quality = 0")):
+        assert keep_good(docs, none_good).count() == len(rows) + 2
 
 
 def test_kth_largest(spark):

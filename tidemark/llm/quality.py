@@ -166,11 +166,15 @@ def select_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
 
     Returns the model, the smallest noisy weight that is kept (null: none is)
     and a table of ``doc_id``, ``weight`` and ``key`` for every document.
-    Documents whose keys tie at the limit all stay.
+    Documents whose keys tie at the limit all stay.  Where no document to fit
+    on is labelled good, nothing tells documents apart: all weigh 0 and stay.
     """
     known = F.broadcast(labelled_sample(labels, sample))  # at most ``sample`` ids
     marked = docs.select("doc_id", "text").join(known, "doc_id", "left")
-    raw, target = corpus_counts(marked.withColumn("target", F.col("good") & F.col("fitted"))) + SMOOTHING
+    raw, target = corpus_counts(marked.withColumn("target", F.col("good") & F.col("fitted")))
+    if not target.any():
+        target = raw
+    raw, target = raw + SMOOTHING, target + SMOOTHING
     model = QualityModel(np.log(target / target.sum()) - np.log(raw / raw.sum()))
     weighed = stored(marked.select("doc_id", F.expr("if(fitted, null, good)").alias("good"), weight_column("text", model).alias("weight"))
                      .withColumn("key", noisy("weight")), "quality")
