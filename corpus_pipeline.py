@@ -15,8 +15,13 @@ from tidemark.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language the model knows; those that it rejects go."""
+    """Documents in a language the model knows; those that it rejects go.
+
+    Where no document names its language, none can be judged and all stay.
+    """
     model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs
     return docs.where(~languages.language_column("text", model)["rejected"])
 
 

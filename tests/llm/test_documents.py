@@ -10,10 +10,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language, run
 from tidemark.llm import ragged
 from tidemark.llm.components import components
 from tidemark.llm.fingerprints import fingerprint_column, fingerprints, likeness, likeness_column
-from tidemark.llm.languages import fit_languages, language_column
+from tidemark.llm.languages import document_languages, fit_languages, language_column
 from tidemark.llm.quality import keep_good, kth_largest, select_documents
 from tidemark.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash, spanning_links
 from tidemark.llm.url_rules import judge_urls
@@ -157,8 +158,19 @@ def test_languages_of_held_out_documents(spark):
     right = sum(found[i]["lang_pred"] == lang for i, _, lang, _ in rows if i >= 200)
     assert right >= 98 and all(0 <= r["score"] <= 1 for r in found.values())
     assert all(found[i]["lang_pred"] == "und" and found[i]["rejected"] for i in (900, 901, 902))
-    with pytest.raises(ValueError):
-        fit_languages(docs.limit(0))
+
+
+def test_nothing_to_learn_languages_from(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", None, "web", 9), (2, None, None, "web", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for unlabelled in (docs, docs.limit(0)):
+        found = docs.select(language_column("text", fit_languages(unlabelled)).alias("l")).collect()
+        assert [tuple(r["l"]) for r in found] == [("und", 0.0, True)] * 2
+        assert known_language(spark, unlabelled, "").count() == unlabelled.count()
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert document_languages(spark, str(tmp_path)).count() == 0
+    assert run(spark, str(tmp_path)).count() == 0
 
 
 @pytest.mark.parametrize("count", [5, 10])
