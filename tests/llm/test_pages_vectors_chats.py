@@ -39,6 +39,15 @@ def test_broken_markup_is_read_like_a_browser():
     assert [text for _, text in blocks] == ["a", "b c", "d", "e", "f <g> h"]
 
 
+@pytest.mark.parametrize("tag", ["button", "select", "object", "svg", "template", "iframe", "noscript"])
+def test_unclosed_hidden_elements_end_with_their_parent(tag):
+    def blocks(source):
+        return [text for _, text in parse(source).blocks]
+
+    assert blocks(f"<body><div><{tag}>Menu<div>x</div></div><p>One</p><{tag}>y</{tag}><p>Two</p></body>") == ["One", "Two"]
+    assert blocks(f"<p>One <{tag}><div>x</div><li>y</{tag}> two</p>") == ["One two"]
+
+
 @pytest.mark.parametrize("candidates,queries", [(8192, 1024), (90, 11)])
 def test_top_k_equals_brute_force(spark, monkeypatch, candidates, queries):
     monkeypatch.setattr(vector_search, "CANDIDATES", candidates)

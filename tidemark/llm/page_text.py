@@ -27,8 +27,9 @@ LABEL = "data-main"
 MARKUP = r"""(?xs) <!--.*?(?:-->|\Z) | <[!?][^>]*> |
     <(?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*) (?P<more>(?:[^>"']++ | "[^"]*+" | '[^']*+' | ["'])*+) >"""
 ATTRIBUTE = r"""(?s)\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
-# Elements whose content is not page text.
-HIDDEN = frozenset("script style template noscript iframe object svg textarea select title button".split())
+# Elements whose content is not page text: up to the closing tag whatever stands there, or markup that ends with its parent.
+RAW = frozenset("script style textarea title".split())
+HIDDEN = frozenset("template noscript iframe object svg select button".split())
 # Elements that stand within a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                    "q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
@@ -58,6 +59,7 @@ def parse(source: str) -> Page:
     """Read a page's block elements; tags may be missing, unclosed or out of order."""
     markup, attribute = re.compile(MARKUP), re.compile(ATTRIBUTE)
     page, stack, run, links, at = Page(), [], [], 0, 0
+    hidden: list[str] = []  # open hidden element and the elements open in it
 
     def open_element(tag: str, more: str) -> None:
         given = {m[1]: m[2] or m[3] or m[4] or "" for m in attribute.finditer(more)} if "=" in more else {}
@@ -88,7 +90,7 @@ def parse(source: str) -> Page:
     while at < len(source):
         found = markup.search(source, at)
         text = source[at: found.start() if found else len(source)]
-        if text:
+        if text and not hidden:
             run.append(text)
             if links:
                 page.linked[stack[-1]] += len(text)
@@ -104,11 +106,20 @@ def parse(source: str) -> Page:
             elif tag == "br":
                 run.append(" ")
             continue
-        if tag in HIDDEN:
+        if tag in RAW:
             if not found["end"] and not found["more"].endswith("/"):
                 past = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
                 at = past.end() if past else len(source)
             continue
+        if hidden and found["end"] and tag not in hidden and any(page.tag[i] == tag for i in stack[1:]):
+            hidden.clear()  # its parent ends
+        if hidden or tag in HIDDEN:
+            if not found["end"]:
+                if tag not in EMPTY and not found["more"].endswith("/"):
+                    hidden.append(tag)
+            elif tag in hidden:
+                del hidden[len(hidden) - 1 - hidden[::-1].index(tag):]
+            continue
         end_block()
         links = 0
         if found["end"]:
