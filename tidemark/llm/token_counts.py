@@ -4,8 +4,8 @@ A byte-pair tokenizer starts with one symbol per byte and joins the adjacent
 pair of the lowest rank until none is left, so a piece's count is its symbols
 less the merges made.  The pairs of a piece wait in a heap and its symbols
 form a linked list, so even a piece of a million letters takes n log n steps.
-Texts are taken apart before white space, where no token can span; the parts
-repeat a lot, and each is counted once and remembered.
+Texts are taken apart where no token can span, such as before white space; the
+parts repeat a lot, and each is counted once and remembered.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ LIMIT = 2048
 # Parts remembered per task; the memory is emptied when full, and longer parts are counted anew each time.
 REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 100
 
-# A part is white space with the text behind it.
-PARTS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+# A part is white space with the text behind it; a plain word also ends before a punctuation mark.
+PARTS = re.compile(r"[ \t\n\r]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t\n\r.,;:!?]|\Z)|[^ \t\n\r]+|\Z)")
 
 
 def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -37,21 +37,27 @@ def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     end = len(symbols)
     symbols = [*symbols, ""]  # the empty symbol behind the last has no pair
     before, after = list(range(-1, end)), list(range(1, end + 2))
-    heap = [rank * end + i for i in range(end) if (rank := ranks.get((symbols[i], symbols[i + 1]))) is not None]
+    waiting = [*map(ranks.get, zip(symbols, symbols[1:])), None]  # rank of the pair that starts at each place
+    heap = [rank * end + i for i, rank in enumerate(waiting) if rank is not None]
     heapify(heap)
     merges = 0
     while heap:
         rank, i = divmod(heappop(heap), end)
-        j = after[i]
-        if ranks.get((symbols[i], symbols[j])) != rank:
+        if waiting[i] != rank:
             continue  # one of the two has been merged since
+        j = after[i]
         symbols[i] += symbols[j]
-        symbols[j] = ""
-        after[i] = after[j]
-        before[after[j]] = i
+        waiting[j] = None
+        after[i] = k = after[j]
+        before[k] = i
         merges += 1
-        for k in (before[i], i):
-            if k >= 0 and (rank := ranks.get((symbols[k], symbols[after[k]]))) is not None:
+        waiting[i] = rank = ranks.get((symbols[i], symbols[k]))
+        if rank is not None:
+            heappush(heap, rank * end + i)
+        if i:
+            k = before[i]
+            waiting[k] = rank = ranks.get((symbols[k], symbols[i]))
+            if rank is not None:
                 heappush(heap, rank * end + k)
     return merges
 
@@ -59,7 +65,7 @@ def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
 class PartCounts(dict):
     """Token count of each part of a text, worked out when it is first asked for.
 
-    The tokenizers library normalises and pre-splits a part; the merging is
+    The tokenizers library normalises and pre-splits parts; the merging is
     done here.
     """
 
@@ -70,27 +76,35 @@ class PartCounts(dict):
         self._ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(merges)}
         self._suffix = tokenizer.model.end_of_word_suffix or ""
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._pieces: dict[str, int] = {}
         added = tokenizer.get_added_tokens_decoder().values()
         if any(t.normalized or t.lstrip or t.rstrip or t.single_word or any(map(str.isspace, t.content)) for t in added):
             raise ValueError("only added tokens that match plainly and hold no white space are supported")
         self._added = re.compile("|".join(re.escape(t.content) for t in added)) if added else None
 
     def __missing__(self, part: str) -> int:
-        between = self._added.split(part) if self._added else [part]
-        count = len(between) - 1  # an added token spelled out in a text is one token
-        for text in between:
-            normal = self._normalizer.normalize_str(text) if self._normalizer else text
-            for piece, _ in self._splitter.pre_tokenize_str(normal):
+        normal = self._normalizer.normalize_str(part) if self._normalizer else part
+        count = 0
+        for piece, _ in self._splitter.pre_tokenize_str(normal):
+            if (n := self._pieces.get(piece)) is None:
                 symbols = [*piece[:-1], piece[-1] + self._suffix]
-                count += len(symbols) - merge_count(symbols, self._ranks)
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = count
+                n = len(symbols) - merge_count(symbols, self._ranks)
+                remember(self._pieces, piece, n)
+            count += n
+        remember(self, part, count)
         return count
 
     def of_text(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, PARTS.findall(text or "")))
+        between = self._added.split(text or "") if self._added else [text or ""]
+        # An added token spelled out in a text is one token.
+        return len(between) - 1 + sum(sum(map(self.__getitem__, PARTS.findall(part))) for part in between)
+
+
+def remember(counts: dict[str, int], text: str, count: int) -> None:
+    if len(text) <= LONGEST_REMEMBERED:
+        if len(counts) >= REMEMBERED:
+            counts.clear()
+        counts[text] = count
 
 
 def token_count(text: Column | str, tokenizer_json: str) -> Column:
