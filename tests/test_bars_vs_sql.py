@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import diff, duck, rows_of_duck, rows_of_spark, same_rows
-from tidemark.plans import bars, bars_sql, futures, udfs, users_sql
+from tidemark.plans import bars, bars_sql, futures, markets, markets_sql, udfs, users_sql
 from tidemark.streaming import jobs
 
 CASES = [
@@ -27,6 +27,13 @@ CASES = [
     (bars.impute_median_by_product, bars_sql.MEDIAN_IMPUTED_BARS_SQL),
     (bars.impute_mean_by_product, bars_sql.MEAN_IMPUTED_BARS_SQL),
     (bars.moving_average_close, bars_sql.MOVING_AVERAGE_CLOSE_SQL),
+    (bars.moving_average_backtest, bars_sql.BACKTEST_SQL),
+    (bars.instrument_bar_check, bars_sql.INSTRUMENT_CHECK_SQL),
+    (markets.product_return_index, markets_sql.RETURN_INDEX_SQL),
+    (markets.product_drawdowns, markets_sql.DRAWDOWNS_SQL),
+    (markets.term_structure_daily, markets_sql.TERM_STRUCTURE_SQL),
+    (markets.crack_spread_daily, markets_sql.CRACK_SPREADS_SQL),
+    (markets.fuel_generation_prices, markets_sql.GENERATION_PRICES_SQL),
     (bars.rolling_volatility_20, bars_sql.ROLLING_VOLATILITY_SQL),
     (bars.price_spike_flags, bars_sql.PRICE_SPIKES_SQL),
     (bars.bar_gaps, bars_sql.BAR_GAPS_SQL),

@@ -23,6 +23,9 @@ CASES = [
     (power.power_daily_stats, power_sql.DAILY_STATS_SQL),
     (power.power_request_outcomes, power_sql.REQUEST_OUTCOMES_SQL),
     (power.power_request_plan, power_sql.REQUEST_PLAN_SQL),
+    (power.power_refetch_plan, power_sql.REFETCH_PLAN_SQL),
+    (power.power_monthly_energy, power_sql.MONTHLY_ENERGY_SQL),
+    (power.power_hourly_series, power_sql.HOURLY_SERIES_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from tidemark.streaming import jobs
 CASES = [
     (users.user_changes_merge, users_sql.CURRENT_USERS_SQL),
     (jobs.user_changes_stream, users_sql.CURRENT_USERS_SQL),
+    (users.user_history, users_sql.USER_HISTORY_SQL),
     (users.user_duplicate_emails, users_sql.DUPLICATE_EMAILS_SQL),
     (users.flat_map_name_tokens, users_sql.NAME_TOKENS_SQL),
     (users.token_counts, users_sql.TOKEN_COUNTS_SQL),
@@ -19,6 +20,7 @@ CASES = [
     (catalog.insert_append, users_sql.USERS_INSERTED_TWICE_SQL),
     (catalog.create_table_as_query, users_sql.USERS_SNAPSHOT_SQL),
     (files.file_inventory, users_sql.DATA_FILES_SQL),
+    (files.landing_load_plan, users_sql.LOAD_PLAN_SQL),
     (files.filter_suffix, users_sql.CSV_FILES_SQL),
     (members.member_json_decode, members_sql.DECODED_MEMBERS_SQL),
     (members.member_json_quarantine, members_sql.QUARANTINED_MEMBERS_SQL),

@@ -9,7 +9,7 @@ documents are checked and reshaped in parallel with no Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
@@ -117,10 +117,15 @@ def triage(responses: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.col("verdict") != "ok", F.col("excerpt")).alias("excerpt"))
 
 
+def parsed_production(judged_responses: DataFrame, keep: list[str]) -> DataFrame:
+    """Judged responses that are usable production answers: ``keep`` and the parsed arrays."""
+    axis = F.transform("_axis", lambda x: F.try_variant_get(x, "$", "bigint"))
+    return judged_responses.where(F.col("_production") == "ok").select(*keep, "_series", axis.alias("_axis"))
+
+
 def usable_production(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Usable production responses as parsed arrays: ok verdict on a production endpoint."""
-    good = judged(responses).where(F.col("_production") == "ok").select(
-        "response_id", "request_id", "fetched_at", "_series", F.transform("_axis", lambda x: F.try_variant_get(x, "$", "bigint")).alias("_axis"))
+    good = parsed_production(judged(responses), ["response_id", "request_id", "fetched_at"])
     return with_endpoint(good, requests).where(F.col("endpoint").isin(PRODUCTION_ENDPOINTS))
 
 
@@ -203,6 +208,49 @@ def daily_stats(latest: DataFrame) -> DataFrame:
     )
 
 
+def hourly_means(latest: DataFrame) -> DataFrame:
+    """Mean of the non-null values per country, series and UTC clock hour, so that readings of any step weigh alike."""
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    return latest.where(F.col("value").isNotNull()).groupBy("country", "series", hour.alias("hour_no")).agg(F.avg("value").alias("value"))
+
+
+def monthly_energy(latest: DataFrame) -> DataFrame:
+    """Energy in megawatt-hours per country, series and UTC month: the sum of the hourly mean powers.
+
+    Series of percentages (``share`` in the name) are left out; hours without
+    a value add nothing.
+    """
+    power = hourly_means(latest.where(~F.lower("series").contains("share")))
+    month = F.trunc(utc_day_of_epoch_seconds(F.col("hour_no") * 3600), "month")
+    return power.groupBy("country", month.alias("month"), "series").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("value").alias("energy_mwh"))
+
+
+def hourly_series(latest: DataFrame, longest_gap: int = 3) -> DataFrame:
+    """Hourly values per country and series, with gaps of up to ``longest_gap`` hours filled along a straight line.
+
+    Longer gaps stay open, and nothing is added before the first or after the
+    last measured hour.
+    """
+    ahead = Window.partitionBy("country", "series").orderBy("hour_no")
+    measured = hourly_means(latest).withColumns({"_next": F.lead("hour_no").over(ahead), "_to": F.lead("value").over(ahead)})
+    steps = F.col("_next") - F.col("hour_no")
+    last = F.when(steps.between(2, longest_gap + 1), steps - 1).otherwise(F.lit(0))
+    step = F.col("_step")
+    return measured.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).select(
+        "country", "series", F.timestamp_seconds((F.col("hour_no") + step) * 3600).alias("hour"),
+        F.when(step == 0, F.col("value")).otherwise(
+            F.col("value") + (F.col("_to") - F.col("value")) * step / steps).alias("value"),
+        (step > 0).alias("filled"))
+
+
+def unbroken_runs(days: DataFrame, key: str, day: str) -> DataFrame:
+    """The longest runs of consecutive days per key: ``key``, ``first`` and ``last``."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy(day))
+    return days.withColumn("_run", F.date_sub(day, number)).groupBy(key, "_run").agg(
+        F.min(day).alias("first"), F.max(day).alias("last")).drop("_run")
+
+
 def column_names(raw_names: list[str], reserved: tuple[str, ...] = ("timestamp",)) -> list[tuple[str, str, str]]:
     """Safe, unique column names for raw series names: ``(name, clean_name, column_name)``.
 

@@ -28,15 +28,60 @@ def moving_average(
     order: Sequence[str] = ("trade_date",),
     out: str = "7D_MA_Close",
     places: int | None = 2,
+    stretch: str | None = None,
 ) -> DataFrame:
     """Mean of ``value`` over this row and the ``rows - 1`` before it.
 
     The frame counts rows, not days, so it can span gaps; early rows use
     shorter frames and nulls are skipped.
+
+    With ``stretch`` (``month``, ``quarter``, ...) a series is split by its
+    first order column, a date, and every stretch starts with the rows that
+    its first frames reach back to.  Results are the same, but a series with a
+    large share of all rows no longer lands in one task.
     """
-    w = _ordered(partition, order).rowsBetween(1 - rows, 0)
-    avg = F.avg(value).over(w)
-    return df.withColumn(out, F.round(avg, places) if places is not None else avg)
+    avg = F.avg(value).over(_ordered([*partition, "_stretch"] if stretch else partition, order).rowsBetween(1 - rows, 0))
+    avg = F.round(avg, places) if places is not None else avg
+    if stretch is None:
+        return df.withColumn(out, avg)
+    split = df.withColumn("_stretch", F.trunc(F.col(order[0]), stretch))
+    led = split.withColumn("_own", F.lit(True)).unionByName(
+        rows_before(split, [*dict.fromkeys([*order, value])], rows - 1, partition, order), allowMissingColumns=True)
+    return led.withColumn(out, avg).where("_own").drop("_own", "_stretch")
+
+
+def rows_before(split: DataFrame, columns: Sequence[str], rows: int, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last ``rows`` rows of a series before each of its stretches, with ``columns`` and the number of that ``_stretch``.
+
+    Only the last rows of every stretch are gathered.  As none is empty, the
+    ``rows`` stretches before one hold all that it needs, however old they are.
+    """
+    newest = Window.partitionBy(*partition, "_stretch").orderBy(*[F.desc(c) for c in order])
+    ends = split.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= rows).groupBy(*partition, "_stretch").agg(
+        F.collect_list(F.struct(*columns)).alias("_end"))
+    earlier = F.flatten(F.collect_list("_end").over(_ordered(partition, ["_stretch"]).rowsBetween(-rows, -1)))
+    before = ends.select(*partition, "_stretch", F.slice(F.reverse(F.sort_array(earlier)), 1, rows).alias("_before"))
+    return before.select(*partition, "_stretch", F.inline("_before")).withColumn("_own", F.lit(False))
+
+
+def moving_average_rule(df: DataFrame, rows: int = 7, key: str = "instrument_id", date_col: str = "trade_date",
+                        value: str = "close") -> DataFrame:
+    """What holding a series only after closes above their moving average earned, against always holding it.
+
+    A move leads from one bar to the next and is held if the earlier bar
+    closes above the mean of its close and the ``rows - 1`` before, so no
+    signal knows the price it earns.  A close within a billionth of the mean
+    is not above it.  Bars without a positive close are left out, and so are
+    series of fewer than two bars.
+    """
+    priced = moving_average(df.where(F.col(value) > 0), value, rows, [key], [date_col], "_mean", None)
+    growth = F.lead(value).over(_ordered([key], [date_col])) / F.col(value)
+    moves = priced.select(key, date_col, value, growth.alias("_growth"), (F.col(value) > F.col("_mean") * (1 + 1e-9)).alias("_buy"))
+    held = F.when(F.col("_buy"), F.col("_growth"))
+    return moves.groupBy(key).agg(
+        F.count("_growth").alias("moves"), F.count(held).alias("held_moves"),
+        (F.max_by(value, date_col) / F.min_by(value, date_col)).alias("market_growth"),
+        F.coalesce(F.product(held), F.lit(1.0)).alias("rule_growth")).where("moves > 0")
 
 
 def with_log_return(

@@ -11,7 +11,7 @@ result.  ``current_users`` turns a state into the user table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import strip_ws
@@ -98,6 +98,43 @@ def apply_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     return current_users(combine_states(initial_state(users), summarize_changes(changes)))
 
 
+# A user's changes are put in order in stretches of this many sequence numbers, so that one task never gets them all.
+SEQ_STRETCH = 1_000_000
+
+
+def user_history(users: DataFrame, changes: DataFrame, stretch: int = SEQ_STRETCH) -> DataFrame:
+    """Every version of every user with the time it was valid.
+
+    A user's entries are the base row, dated ``created_at``, and then the
+    recognised changes in the order of ``seq`` and ``change_id``, dated
+    ``changed_at``, each counted once.  An entry that is not a delete is a
+    version; it is valid until the next entry, or still (``valid_to`` null).
+    """
+    op = F.lower(strip_ws("op"))
+    base = users.select("user_id", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("change_id"),
+                        F.lit(False).alias("_gone"), "name", "email", F.col("created_at").alias("valid_from"))
+    feed = changes.where(op.isin(UPSERT_OPS + [DELETE_OP])).dropDuplicates(["change_id"]).select(
+        "user_id", "seq", "change_id", (op == DELETE_OP).alias("_gone"), "name", "email", F.col("changed_at").alias("valid_from"))
+    entries = base.unionByName(feed).withColumn("_part", F.floor(F.col("seq") / stretch))
+
+    # Each stretch needs two things from the others: how many versions came before it, and when the next one starts.
+    key = ["user_id", "_part"]
+    first = F.min(F.struct("seq", "change_id", "valid_from"))["valid_from"]
+    parts = entries.groupBy(*key).agg(F.count_if(~F.col("_gone")).alias("_kept"), first.alias("_first"))
+    in_order = Window.partitionBy("user_id").orderBy("_part")
+    parts = parts.select("user_id", F.col("_part").alias("_p"), F.lead("_first").over(in_order).alias("_after"), F.coalesce(
+        F.sum("_kept").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*key).orderBy("seq", "change_id")
+    placed = entries.withColumns({
+        "_next": F.lead("valid_from").over(within),
+        "_nth": F.count_if(~F.col("_gone")).over(within.rowsBetween(Window.unboundedPreceding, 0)),
+        "_last": F.lead(F.lit(True)).over(within).isNull()})
+    joined = placed.alias("e").join(parts.alias("p"), (F.col("e.user_id") == F.col("p.user_id")) & F.col("_part").eqNullSafe(F.col("_p")))
+    return joined.where(~F.col("_gone")).select(
+        "e.user_id", (F.col("_before") + F.col("_nth")).cast("int").alias("version"), "name", "email", "valid_from",
+        F.when(F.col("_last"), F.col("_after")).otherwise(F.col("_next")).alias("valid_to"))
+
+
 def duplicate_emails(users: DataFrame) -> DataFrame:
     """E-mail addresses shared by several users, ignoring case and surrounding white space."""
     norm = F.lower(strip_ws("email"))

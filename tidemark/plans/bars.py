@@ -213,6 +213,16 @@ def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.moving_average(clean)
 
 
+def moving_average_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-row moving average as a trading rule on every contract, against simply holding it."""
+    return T.moving_average_rule(load_clean_bars(spark, data_dir))
+
+
+def instrument_bar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars and the instrument list held against each other."""
+    return S.instrument_check(load_clean_bars(spark, data_dir), read_table(spark, data_dir, "fuel_instruments"))
+
+
 def rolling_volatility_20(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-bar sample standard deviation of daily log returns per instrument (not annualised)."""
     clean = load_clean_bars(spark, data_dir).select("instrument_id", "trade_date", "close")

@@ -313,3 +313,20 @@ EVEN_VOLUME_DOUBLED_SQL = """
 SELECT instrument_id, Date, volume, volume * 2 AS mapped FROM fuel_bars WHERE volume % 2 = 0"""
 
 VOLUME_FOLD_BY_PRODUCT_SQL = "SELECT product, sum(volume)::BIGINT AS folded FROM fuel_bars GROUP BY product"
+
+INSTRUMENT_CHECK_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT coalesce(b.instrument_id, i.instrument_id) AS instrument_id, bool_or(i.instrument_id IS NOT NULL) AS listed, count(b.trade_date)::BIGINT AS bars,
+       count(*) FILTER (b.product <> i.product)::BIGINT AS wrong_product, count(*) FILTER (b.trade_date < i.listed_on)::BIGINT AS before_listing,
+       count(*) FILTER (b.trade_date > i.expires_on)::BIGINT AS after_expiry
+FROM clean b FULL JOIN fuel_instruments i ON b.instrument_id = i.instrument_id GROUP BY 1"""
+
+BACKTEST_SQL = f"""WITH {CLEAN_BARS_CTE},
+m AS (
+  SELECT *, avg(close) OVER (PARTITION BY instrument_id ORDER BY trade_date ROWS 6 PRECEDING) AS mean,
+         lead(close) OVER (PARTITION BY instrument_id ORDER BY trade_date) / close AS growth
+  FROM clean WHERE close > 0
+)
+SELECT instrument_id, count(growth)::BIGINT AS moves, count(*) FILTER (growth IS NOT NULL AND close > mean * (1 + 1e-9))::BIGINT AS held_moves,
+       arg_max(close, trade_date) / arg_min(close, trade_date) AS market_growth,
+       coalesce(product(growth) FILTER (close > mean * (1 + 1e-9)), 1) AS rule_growth
+FROM m GROUP BY instrument_id HAVING count(*) >= 2"""

@@ -63,3 +63,8 @@ def round_trip(df: DataFrame, formats: list[str] | None = None) -> DataFrame:
 def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the user table through CSV, JSON Lines and Parquet (and Delta if installed)."""
     return round_trip(read_table(spark, data_dir, "app_users"))
+
+
+def landing_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that are new or have changed since they were loaded, and loaded files that have disappeared."""
+    return FS.load_plan(file_inventory(spark, data_dir), read_table(spark, data_dir, "fuel_bars").select("source_file", "loaded_at"))

@@ -44,7 +44,7 @@ def high_volume_weekdays(raw: DataFrame, threshold) -> DataFrame:
 def filtered_bars(raw: DataFrame, threshold) -> DataFrame:
     """High-volume weekday bars with range, return and the seven-row moving average."""
     kept = B.with_range_return(high_volume_weekdays(raw, threshold))
-    ma = T.moving_average(kept, "close", 7, partition=["instrument_id"], order=MA_ORDER, out="7D_MA_Close")
+    ma = T.moving_average(kept, "close", 7, partition=["instrument_id"], order=MA_ORDER, out="7D_MA_Close", stretch="quarter")
     return ma.select(*FILTERED_COLUMNS)
 
 

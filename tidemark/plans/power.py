@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
@@ -54,9 +54,34 @@ def request_plan(requests: DataFrame, base_url: str = API_BASE_URL, endpoint: st
     planned = countries.select("country", days.alias("_d"))
     start = F.date_format("_d", "yyyy-MM-dd")
     end = F.date_format(F.date_add("_d", 1), "yyyy-MM-dd")
-    url = F.concat(F.lit(f"{base_url}/{endpoint}?country="), F.url_encode("country"),
-                   F.lit("&start="), start, F.lit("&end="), end)
-    return planned.select("country", start.alias("start"), end.alias("end"), url.alias("url"))
+    return planned.select("country", start.alias("start"), end.alias("end"), request_url(start, end, base_url, endpoint).alias("url"))
+
+
+def request_url(start: Column, end: Column, base_url: str = API_BASE_URL, endpoint: str = PLAN_ENDPOINT) -> Column:
+    """URL asking for the row's ``country`` from ``start`` until before ``end``."""
+    return F.concat(F.lit(f"{base_url}/{endpoint}?country="), F.url_encode("country"), F.lit("&start="), start, F.lit("&end="), end)
+
+
+def refetch_plan(requests: DataFrame, responses: DataFrame, endpoint: str = PLAN_ENDPOINT) -> DataFrame:
+    """One request per unbroken run of days that no usable answer covers, within the planned period.
+
+    Each answered request covers the days from its start until before its end.
+    """
+    answered = P.judged(responses).where(F.col("_production") == "ok").select("request_id").distinct()
+    first, until = F.col("start_date").cast("date"), F.col("end_date").cast("date")
+    days = F.explode(F.sequence(first, F.date_sub(until, 1), F.expr("INTERVAL 1 DAY")))
+    covered = requests.where((F.col("endpoint") == endpoint) & (first < until)).join(answered, "request_id", "left_semi").select(
+        "country", days.alias("day")).distinct()
+    planned = request_plan(requests, endpoint=endpoint).select("country", F.col("start").cast("date").alias("day"))
+    runs = P.unbroken_runs(planned.join(covered, ["country", "day"], "left_anti"), "country", "day")
+    start, end = F.col("first").cast("string"), F.date_add("last", 1).cast("string")
+    return runs.select("country", start.alias("start"), end.alias("end"), (F.datediff("last", "first") + 1).alias("days"),
+                       request_url(start, end, endpoint=endpoint).alias("url"))
+
+
+def power_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that catch up on the days still without usable power data."""
+    return refetch_plan(requests(spark, data_dir), responses(spark, data_dir))
 
 
 def power_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +221,16 @@ def power_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_stats(latest_readings(spark, data_dir))
 
 
+def power_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy in megawatt-hours per country and series, from readings of any step."""
+    return P.monthly_energy(latest_readings(spark, data_dir))
+
+
+def power_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values per country and series, with gaps of up to three hours filled from their neighbours."""
+    return P.hourly_series(latest_readings(spark, data_dir))
+
+
 def power_series_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median (rank error 0.01) per country and series over the latest readings."""
     latest = latest_readings(spark, data_dir)

@@ -164,3 +164,44 @@ SELECT country, strftime(day, '%Y-%m-%d') AS start, strftime(day + 1, '%Y-%m-%d'
        'https://api.energy-feed.example/public_power?country=' || country || '&start=' || strftime(day, '%Y-%m-%d')
          || '&end=' || strftime(day + 1, '%Y-%m-%d') AS url
 FROM c, d"""
+
+REFETCH_PLAN_SQL = f"""WITH {JOINED_CTE},
+b AS (SELECT CAST(min(start_date) AS DATE) AS lo, CAST(max(end_date) AS DATE) - 1 AS hi FROM power_requests),
+days AS (
+  SELECT country, day FROM (SELECT DISTINCT country FROM power_requests),
+    (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+),
+covering AS (
+  SELECT DISTINCT q.country, CAST(q.start_date AS DATE) AS a, CAST(q.end_date AS DATE) AS z
+  FROM power_requests q JOIN usable USING (request_id) WHERE q.endpoint = 'public_power'
+),
+missing AS (SELECT * FROM days d WHERE NOT EXISTS (SELECT 1 FROM covering c WHERE c.country = d.country AND d.day >= c.a AND d.day < c.z)),
+runs AS (
+  SELECT country, min(day) AS a, max(day) + 1 AS z FROM (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY country ORDER BY day) AS INTEGER) AS run FROM missing
+  ) GROUP BY country, run
+)
+SELECT country, strftime(a, '%Y-%m-%d') AS start, strftime(z, '%Y-%m-%d') AS "end", CAST(z - a AS INTEGER) AS days,
+       'https://api.energy-feed.example/public_power?country=' || country || '&start=' || strftime(a, '%Y-%m-%d')
+         || '&end=' || strftime(z, '%Y-%m-%d') AS url
+FROM runs"""
+
+HOURS_CTE = f"""{LATEST_READINGS_CTE},
+hours AS (
+  SELECT country, series, date_trunc('hour', ts) AS hour, avg(value) AS value FROM latest WHERE value IS NOT NULL GROUP BY ALL
+)"""
+
+MONTHLY_ENERGY_SQL = f"""WITH {HOURS_CTE}
+SELECT country, CAST(date_trunc('month', hour) AS DATE) AS month, series, count(*)::BIGINT AS hours, sum(value) AS energy_mwh
+FROM hours WHERE NOT contains(lower(series), 'share') GROUP BY ALL"""
+
+HOURLY_SERIES_SQL = f"""WITH {HOURS_CTE},
+n AS (
+  SELECT *, lead(hour) OVER w AS next_hour, lead(value) OVER w AS next_value FROM hours
+  WINDOW w AS (PARTITION BY country, series ORDER BY hour)
+),
+g AS (SELECT *, date_diff('hour', hour, next_hour) AS steps FROM n)
+SELECT country, series, CAST(hour AS TIMESTAMP) AS hour, value, false AS filled FROM g
+UNION ALL
+SELECT country, series, CAST(hour + k * INTERVAL 1 HOUR AS TIMESTAMP), value + (next_value - value) * k / steps, true
+FROM g, (SELECT unnest([1, 2, 3]) AS k) WHERE steps BETWEEN 2 AND 4 AND k < steps"""

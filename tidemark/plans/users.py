@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import keyed as K
 from tidemark.operators import users as U
+from tidemark.plans.catalog import save_result
 from tidemark.session import new_run_dir
 from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
@@ -28,6 +29,12 @@ def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.current_users(merge_feed(table, read_table(spark, data_dir, "app_user_changes")))
 
 
+def user_history(spark: SparkSession, data_dir: str, table: str | None = None, provider: str = "parquet") -> DataFrame:
+    """Every version of every user with the time it was valid, saved as a table; a rerun replaces it."""
+    history = U.user_history(read_table(spark, data_dir, "app_users"), read_table(spark, data_dir, "app_user_changes"))
+    return save_result(history, "user_history", table, provider)
+
+
 def user_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail addresses shared by several users, ignoring case and surrounding white space."""
     return U.duplicate_emails(read_table(spark, data_dir, "app_users"))

@@ -25,6 +25,19 @@ LEFT JOIN win w ON w.user_id = ids.user_id
 LEFT JOIN first_kept f ON f.user_id = ids.user_id
 WHERE (w.user_id IS NULL AND u.user_id IS NOT NULL) OR (w.user_id IS NOT NULL AND w.o <> 'delete')"""
 
+USER_HISTORY_SQL = """
+WITH e AS (
+  SELECT user_id, NULL AS seq, NULL AS change_id, false AS gone, name, email, CAST(created_at AS TIMESTAMP) AS since FROM app_users
+  UNION ALL
+  SELECT user_id, seq, change_id, lower(trim(op)) = 'delete', name, email, CAST(changed_at AS TIMESTAMP)
+  FROM (SELECT DISTINCT ON (change_id) * FROM app_user_changes)
+  WHERE lower(trim(op)) IN ('insert', 'update', 'upsert', 'delete')
+),
+n AS (SELECT *, lead(since) OVER (PARTITION BY user_id ORDER BY seq NULLS FIRST, change_id NULLS FIRST) AS valid_to FROM e)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY seq NULLS FIRST, change_id NULLS FIRST) AS INTEGER) AS version,
+       name, email, since AS valid_from, valid_to
+FROM n WHERE NOT gone"""
+
 DUPLICATE_EMAILS_SQL = """
 SELECT lower(trim(email)) AS email_norm, count(*)::BIGINT AS users, list_sort(list(user_id)) AS user_ids
 FROM app_users WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
@@ -59,3 +72,10 @@ WHERE NOT is_dir AND size > 0
   AND len(list_filter(string_split(path, '/'), lambda p: starts_with(p, '_') OR starts_with(p, '.'))) = 0"""
 
 CSV_FILES_SQL = "SELECT path FROM storage_files WHERE NOT is_dir AND ends_with(path, '.csv')"
+
+LOAD_PLAN_SQL = f"""
+WITH p AS ({DATA_FILES_SQL}),
+l AS (SELECT source_file AS path, count(*)::BIGINT AS rows, CAST(max(loaded_at) AS TIMESTAMP) AS last_loaded_at FROM fuel_bars GROUP BY 1)
+SELECT path, CASE WHEN l.rows IS NULL THEN 'new' WHEN p.size IS NULL THEN 'missing' WHEN modified_at > last_loaded_at THEN 'changed' ELSE 'loaded' END AS state,
+       size, modified_at, coalesce(l.rows, 0)::BIGINT AS rows, last_loaded_at
+FROM p FULL JOIN l USING (path) WHERE l.rows IS NOT NULL OR ends_with(path, '.csv')"""

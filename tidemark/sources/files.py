@@ -80,3 +80,19 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
 def with_suffix(listing: DataFrame, suffix: str) -> DataFrame:
     """Entries that are not directories and whose path ends with ``suffix`` (case-sensitive)."""
     return listing.where(~F.col("is_dir") & F.col("path").endswith(suffix)).select("path")
+
+
+def load_plan(present: DataFrame, loaded: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """What to load next: listed files held against the files that loaded rows came from.
+
+    ``present`` is a listing of data files, ``loaded`` has a ``source_file``
+    and ``loaded_at`` for every loaded row.  ``state`` is ``new``, ``missing``
+    (loaded, but gone), ``changed`` since it was loaded, or ``loaded``.
+    """
+    rows = loaded.where(F.col("source_file").isNotNull()).groupBy(F.col("source_file").alias("path")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+    both = present.select("path", "size", "modified_at", F.lit(True).alias("_present")).join(rows, "path", "full")
+    state = (F.when(F.col("rows").isNull(), "new").when(F.col("_present").isNull(), "missing")
+             .when(F.col("modified_at") > F.col("last_loaded_at"), "changed").otherwise("loaded"))
+    return both.where(F.col("rows").isNotNull() | F.col("path").endswith(suffix)).select(
+        "path", state.alias("state"), "size", "modified_at", F.coalesce("rows", F.lit(0)).alias("rows"), "last_loaded_at")
