@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from time import monotonic
 
 import numpy as np
 import pytest
@@ -116,3 +117,34 @@ def test_schema_faults():
     assert fault({"a": 3}, schema) == "arguments.a is not one of the allowed values"
     assert fault({"b": True}, schema) == "arguments.b is not of type number"
     assert fault([], schema) == "arguments is not of type object"
+
+
+@pytest.mark.parametrize("arguments, problem", [
+    ('{"topic":"\\ud83d"}', "arguments hold half a character"),
+    ('{"topic":' + "[" * 100_000 + "]" * 100_000 + "}", "arguments are nested too deeply"),
+    ('{"topic":NaN}', "arguments are not JSON"),
+    ('{"topic":-Infinity}', "arguments are not JSON"),
+    ('{"topic":null}', None),
+    ('{"topic":"\\ud83d\\ude00"}', None),
+    ('{"topic":true}', "arguments.topic is not of type string or null"),
+    ('{"topic":1}', "arguments.topic is not of type string or null"),
+])
+def test_odd_arguments_are_a_problem_of_their_call_alone(spark, arguments, problem):
+    """The calls are made up for the test."""
+    schemas = {"find": {"type": "object", "properties": {"topic": {"type": ["string", "null"]}}}}
+    calls = spark.createDataFrame([(1, 0, "a", "find", arguments), (1, 0, "b", "find", '{"topic":"x"}')],
+                                  "conv_id long, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, "a", "r"), (1, "b", "r")], "conv_id long, call_id string, content string")
+    assert {r["call_id"]: r["problem"] for r in link_calls(calls, results, schemas).collect()} == {"a": problem, "b": None}
+
+
+@pytest.mark.parametrize("page, blocks", [
+    ("<p>text</p>" + "<a " * 350_000, ["text", " ".join(["<a"] * 350_000)]),
+    ("<p>a</p><!-- hidden <p>b</p>", ["a"]),
+    ("<p>a</p>b <!-- hidden", ["a", "b"]),
+    ("a <b", ["a <b"]),
+])
+def test_markup_that_never_ends_is_read_in_one_go(page, blocks):
+    start = monotonic()
+    assert [text for _, text in parse(page).blocks] == blocks
+    assert monotonic() - start < 5

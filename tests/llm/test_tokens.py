@@ -47,6 +47,12 @@ def test_ids_equal_the_library(pair):
     assert encoded(encoder, TEXTS) == [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_ids_do_not_depend_on_the_text_behind(pair):
+    library, encoder = pair
+    texts = ["a <|endof", "text|>b", "<|endoftext|", "><|endoftext|>", "<|endof", "", "text|>", "<", "<|endoftext|>"]
+    assert encoded(encoder, texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("ab's!.,19 \n\té»ß\u00a0<|>ÅΣ中")), max_size=30), max_size=4))
 def test_ids_equal_the_library_on_any_text(texts):

@@ -115,9 +115,9 @@ class BytePairEncoder:
         cut = np.zeros(len(raw) + 1, bool)
         cut[1:-1] = self._cuts[raw[:-1], raw[1:]]
         text = raw.tobytes()
-        for found in self._added.finditer(text) if self._added else ():
-            cut[found.start(): found.end() + 1] = False
-            cut[[found.start(), found.end()]] = True
+        for start, end in self._added_tokens(text, offsets):
+            cut[start: end + 1] = False
+            cut[[start, end]] = True
         cut[offsets] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
@@ -130,6 +130,16 @@ class BytePairEncoder:
         upto = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
         return ids, np.diff(upto)
 
+    def _added_tokens(self, block: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where added tokens are spelled out within one of the texts that a block joins."""
+        found = self._added and self._added.search(block)
+        while found:
+            text_end = int(offsets[np.searchsorted(offsets, found.start(), "right")])
+            if found.end() <= text_end:
+                yield found.span()
+            # A match that runs into the next text is none; the next text starts where this one ends.
+            found = self._added.search(block, min(found.end(), text_end))
+
     def _look_up(self, fragments: list[bytes]) -> np.ndarray:
         """Places of distinct fragments among the known ones, after encoding those that are new."""
         if len(self._known) > REMEMBERED:

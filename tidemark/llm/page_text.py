@@ -87,8 +87,12 @@ def parse(source: str) -> Page:
                 return
 
     open_element("html", "")
+    last = source.rfind(">") + 1  # no tag ends behind this, so none is looked for there
+    tail = source.find("<!--", last)
+    if tail >= 0:
+        source = source[:tail]
     while at < len(source):
-        found = markup.search(source, at)
+        found = markup.search(source, at, last)
         text = source[at: found.start() if found else len(source)]
         if text and not hidden:
             run.append(text)
@@ -97,6 +101,8 @@ def parse(source: str) -> Page:
         if not found:
             break
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break  # a comment without an end hides the rest
         if not found["tag"]:
             continue
         tag = found["tag"].lower()

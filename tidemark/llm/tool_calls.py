@@ -46,14 +46,15 @@ def references(value: Any) -> Iterator[str]:
 def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
     """First way in which a value breaks its schema, or None; a reference fits everywhere.
 
-    Understands ``type``, ``enum``, ``minimum``, ``maximum``, ``properties``,
+    Understands ``type`` (one or a list), ``enum``, ``minimum``, ``maximum``, ``properties``,
     ``required``, ``additionalProperties`` (false) and ``items``.
     """
     if isinstance(value, dict) and value.keys() == {REFERENCE}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", ())
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, KINDS[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not one of the allowed values"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -73,14 +74,24 @@ def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def read_call(name: str | None, arguments: str | None, schemas: dict[str, dict]) -> tuple[str | None, list[str], str | None]:
     """Canonical arguments, the call ids they refer to, and what is wrong with the call."""
     try:
-        value = json.loads(arguments or "")
+        value = json.loads(arguments or "", parse_constant=no_constant)
+        text = canonical(value)
+        text.encode()
+        wrong = fault(value, schemas[name]) if name in schemas else "unknown tool"
+        return text, sorted(set(references(value))), wrong
+    except UnicodeEncodeError:
+        return None, [], "arguments hold half a character"
+    except RecursionError:
+        return None, [], "arguments are nested too deeply"
     except ValueError:
         return None, [], "arguments are not JSON"
-    wrong = fault(value, schemas[name]) if name in schemas else "unknown tool"
-    return canonical(value), sorted(set(references(value))), wrong
 
 
 def levels(calls: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     first = named.groupBy(*IDS).agg(F.min(call).alias("_call"))
     ordered = first.join(levels(first.select(*IDS, F.col("_call._read.needs").alias("needs"))), IDS, "left")
     answers = results.groupBy(*IDS).agg(F.min("content").alias("content"), F.lit(True).alias("_answered"))
-    linked = ordered.join(answers, IDS, "full")
+    linked = ordered.join(answers.hint("shuffle_hash"), IDS, "full")
     problem = (F.when(F.col("_call").isNull(), "result without a call").when(F.col("_call._read.wrong").isNotNull(), F.col("_call._read.wrong"))
                .when(F.col("level").isNull(), "circular references").when(F.col("_answered").isNull(), "call without a result"))
     columns = [*IDS, "_call.turn", "_call.name", F.coalesce("_call._read.arguments", "_call.arguments").alias("arguments")]
