@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from tidemark.operators.quantiles import approx_quantile, exact_quantile
+from tidemark.session import new_run_dir
 
 
 def brute(values, q: Fraction):
@@ -85,3 +86,20 @@ def test_bracket_is_exact_on_a_large_group(spark):
     values = sorted(i * 7919 % 300007 for i in range(300_000))
     for q in (Fraction(1, 100), Fraction(3, 4), Fraction(1, 1)):
         assert exact_quantile(df, ["g"], "v", q).first()["quantile"] == values[-(-q.numerator * 300_000 // q.denominator) - 1]
+
+
+def test_values_are_not_shuffled_to_meet_their_group(spark):
+    """With a broadcast limit between the two sizes, only the small side moves."""
+    from tidemark.operators.impute import impute
+
+    path = new_run_dir(spark, "values")
+    spark.range(300_000).selectExpr("id % 3 as g", "id as other", "if(id % 7 = 0, null, rand(1)) as v").write.parquet(path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for found in (exact_quantile(spark.read.parquet(path), ["g"], "v", 0.5), impute(spark.read.parquet(path), "g", ["v"], "mean")):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+            assert found.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

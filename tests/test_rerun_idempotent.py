@@ -1,4 +1,4 @@
-"""Stored tables: merging again changes nothing, and a write cut short loses nothing."""
+"""Merged tables: merging again changes nothing, and a write cut short loses nothing."""
 
 from __future__ import annotations
 
@@ -8,79 +8,77 @@ import pytest
 
 from tidemark.operators import members as M
 from tidemark.operators import users as U
-from tidemark.plans import bars, members, power, users
-from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
+from tidemark.plans import bars, catalog, members, power, users
+from tidemark.session import fresh_database
 from tidemark.sources.tables import read_table
 
 
 class Stopped(Exception):
-    """Stands for a job that ends between writing rows and committing them."""
+    """Stands for a job that ends between writing rows and naming them."""
 
 
-def stop_before_commit(monkeypatch, table):
-    """Make the next write to ``table`` end after its rows, before its commit."""
-    create = table.spark.createDataFrame
+def rows_of(spark, table):
+    return sorted(spark.table(table).collect(), key=str) if spark.catalog.tableExists(table) else None
 
-    def stop(data, schema=None, **options):
-        if schema is not None and str(schema).startswith("batch bigint"):
-            raise Stopped
-        return create(data, schema, **options)
-    monkeypatch.setattr(table.spark, "createDataFrame", stop)
 
-
-def check_merge(monkeypatch, table, merge):
+def check_merge(spark, monkeypatch, table, merge):
     """A merge cut short leaves the table; merging then, and again, gives the same rows."""
-    before = table.read()
-    before = None if before is None else sorted(before.collect(), key=str)
-    with monkeypatch.context() as patch:
-        stop_before_commit(patch, table)
-        with pytest.raises(Stopped):
-            merge()
-    after = table.read()
-    assert before == (None if after is None else sorted(after.collect(), key=str))
-    once = sorted(merge().collect(), key=str)
-    assert once == sorted(merge().collect(), key=str) and len(once) > 0
+    def stop(*args):
+        raise Stopped
+
+    for _ in range(2):  # once without a table, once with one
+        before = rows_of(spark, table)
+        with monkeypatch.context() as patch:
+            patch.setattr(catalog, "_name_folder", stop)
+            with pytest.raises(Stopped):
+                merge()
+        assert rows_of(spark, table) == before
+        once = sorted(merge().collect(), key=str)
+        assert once == sorted(merge().collect(), key=str) and len(once) > 0
+        assert before is None or before == rows_of(spark, table)
 
 
 def test_user_feed_merge(spark, small_dir, monkeypatch):
-    table = StoredTable(spark, new_run_dir(spark, "rerun_users"))
+    table = f"{fresh_database(spark, 'rerun')}.users"
     base = read_table(spark, small_dir, "app_users")
     feed = read_table(spark, small_dir, "app_user_changes")
-    table.replace(U.initial_state(base))
-    check_merge(monkeypatch, table, lambda: users.merge_feed(table, feed))
-    assert sorted(U.current_users(table.read()).collect(), key=str) == sorted(
+    check_merge(spark, monkeypatch, table, lambda: users.merge_feed(base, feed, table))
+    assert sorted(U.current_users(spark.table(table)).collect(), key=str) == sorted(
         U.apply_changes(base, feed).collect(), key=str)
 
 
+def test_feed_merged_in_parts_equals_the_whole(spark, small_dir):
+    table = f"{fresh_database(spark, 'rerun')}.users"
+    base = read_table(spark, small_dir, "app_users")
+    feed = read_table(spark, small_dir, "app_user_changes")
+    for part in (1, 0, 2, 1):
+        states = users.merge_feed(base.where(f"user_id % 3 = {part}"), feed.where(f"change_id % 3 = {part}"), table)
+    assert sorted(U.current_users(states).collect(), key=str) == sorted(U.apply_changes(base, feed).collect(), key=str)
+
+
 def test_profile_merge(spark, small_dir, monkeypatch):
-    table = StoredTable(spark, new_run_dir(spark, "rerun_profiles"))
+    table = f"{fresh_database(spark, 'rerun')}.profiles"
     decoded = M.decode(read_table(spark, small_dir, "member_docs"))
-    check_merge(monkeypatch, table, lambda: members.merge_profiles(table, decoded))
+    check_merge(spark, monkeypatch, table, lambda: members.merge_profiles(decoded, table))
 
 
 def test_readings_merge(spark, small_dir, monkeypatch):
-    table = StoredTable(spark, new_run_dir(spark, "rerun_readings"))
+    table = f"{fresh_database(spark, 'rerun')}.readings"
     readings = power.readings_with_fetch_time(spark, small_dir)
-    check_merge(monkeypatch, table, lambda: power.merge_readings(table, readings))
+    check_merge(spark, monkeypatch, table, lambda: power.merge_readings(readings, table))
 
 
-def test_bar_ingest_into_the_same_folder(spark, small_dir, monkeypatch):
-    out = new_run_dir(spark, "rerun_bars")
-    raw = read_table(spark, small_dir, "fuel_bars")
-    check_merge(monkeypatch, StoredTable(spark, f"{out}/bars"), lambda: bars.ingest_bars(raw, out))
+def test_bar_ingest_into_the_same_table(spark, small_dir, monkeypatch):
+    table = f"{fresh_database(spark, 'rerun')}.bars"
+    raw = read_table(spark, small_dir, "fuel_bars").where("Date >= '2025-11' or Date is null")
+    check_merge(spark, monkeypatch, table, lambda: bars.ingest_bars(raw, table))
+    assert spark.table(f"{table}_rejected").count() > 0
 
 
-def test_batches_full_copies_and_odd_partitions(spark):
-    table = StoredTable(spark, new_run_dir(spark, "stored"))
-    ddl = "id bigint, day date"
+def test_partitioned_tables_keep_rows_without_a_partition_value(spark):
+    table = f"{fresh_database(spark, 'rerun')}.t"
     day = dt.date(2024, 1, 2)
-    assert table.read() is None
-    table.add(spark.createDataFrame([], ddl), 0, ["day"])
-    assert table.read().count() == 0
-    table.add(spark.createDataFrame([(1, day), (2, None)], ddl), 1, ["day"])
-    table.add(spark.createDataFrame([(1, day), (2, None)], ddl), 1, ["day"])  # replayed
-    assert sorted(table.read().collect(), key=str) == [(1, day), (2, None)]
-    table.replace(table.read().where("id = 1"), 1, ["day"])
-    table.add(spark.createDataFrame([(3, day)], ddl), 2, ["day"])
-    assert sorted(table.read().collect()) == [(1, day), (3, day)]
+    for rows in ([(day, 1), (None, 2)], [(day, 3)], []):
+        found = catalog.replace_table(spark.createDataFrame(rows, "day date, id bigint"), table, partition_by=["day"])
+        assert found.columns == ["day", "id"] and sorted(found.collect(), key=str) == sorted(rows, key=str)
+    assert spark.table(table).count() == 0

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from tidemark.operators import bars as B
 from tidemark.operators import users as U
 from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
 from tidemark.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1)
@@ -64,28 +63,40 @@ def test_user_stream_ignores_late_lower_sequence(spark):
     assert sorted(got) == sorted(U.apply_changes(users, spark.createDataFrame(ch, ddl)).collect())
 
 
-@pytest.mark.parametrize("stopped_after", ["rows", "commit"])
+@pytest.mark.parametrize("stopped_after", ["some rows", "all rows"])
 def test_stream_stopped_inside_a_batch_resumes(spark, monkeypatch, stopped_after):
     ddl = ("change_id bigint, user_id bigint, op string, name string, email string, seq bigint, "
            "changed_at timestamp, received_at timestamp")
     users = spark.createDataFrame([(1, "Ann", "a@x", T0)],
                                   "user_id bigint, name string, email string, created_at timestamp")
-    changes = [(i, i % 3, "update", f"n{i}", None, i, T0, T0) for i in range(1, 6)]
+    changes = [(i, i % 3, "update", f"n{i}", None, i, T0, T0) for i in range(1, 11)]
     landing, out = new_run_dir(spark, "changes"), new_run_dir(spark, "users_stream")
-    _land(spark, landing, [spark.createDataFrame([c], ddl) for c in changes])
-    add = StoredTable.add
+    _land(spark, landing, [spark.createDataFrame(changes[i: i + 2], ddl) for i in range(0, 10, 2)])
+    add, written = jobs.append_rows, []
 
-    def stop(table, rows, batch, partition_by=()):
-        if batch == 2 and stopped_after == "rows":
-            rows.write.parquet(f"{table.path}/rows/batch=2/write=unfinished")
-            raise RuntimeError("stopped")
-        add(table, rows, batch, partition_by)
-        if batch == 2:
-            raise RuntimeError("stopped")
+    def stop(rows, folder, partition_by=()):
+        written.append(folder)
+        if len(written) < 4:
+            return add(rows, folder, partition_by)
+        add(rows.limit(1) if stopped_after == "some rows" else rows, folder, partition_by)
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "add", stop)
+        patch.setattr(jobs, "append_rows", stop)
         with pytest.raises(StreamingQueryException):
-            jobs.users_stream(spark, users, _stream(spark, landing, ddl), out, compact_every=2)
-    got = jobs.users_stream(spark, users, _stream(spark, landing, ddl), out, compact_every=2)
-    assert sorted(got.collect()) == sorted(U.apply_changes(users, spark.createDataFrame(changes, ddl)).collect())
+            jobs.users_stream(spark, users, _stream(spark, landing, ddl), out)
+    expected = sorted(U.apply_changes(users, spark.createDataFrame(changes, ddl)).collect())
+    for _ in range(2):
+        assert sorted(jobs.users_stream(spark, users, _stream(spark, landing, ddl), out).collect()) == expected
+
+
+def test_rejected_rows_are_set_aside_and_an_empty_stream_gives_an_empty_table(spark):
+    landing, out = new_run_dir(spark, "landing"), new_run_dir(spark, "bars_stream")
+    bad = [(1, "CRUDE", "junk", 1.0, 2.0, 0.5, 1.5, 10, "a.csv", T0), (1, "CRUDE", "2024-01-02", 1.0, 0.5, 2.0, 1.5, 10, "a.csv", T0)]
+    _land(spark, landing, [spark.createDataFrame(bad, RAW_DDL).limit(0)])
+    assert jobs.bars_stream_upsert(spark, _stream(spark, landing, RAW_DDL), out).collect() == []
+    _land(spark, landing + "/more", [spark.createDataFrame([r], RAW_DDL) for r in bad])
+    assert jobs.bars_stream_upsert(spark, _stream(spark, landing, RAW_DDL), out).count() == 0
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_date", "inverted"]
+    assert rejected.select("batch").distinct().count() == 2

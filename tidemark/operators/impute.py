@@ -1,8 +1,9 @@
 """Fill missing values with statistics learned per group.
 
 Fitting is an aggregate per group (mean) or an exact distributed quantile
-(median); the fitted values, one small row per group, are joined back and
-Spark chooses the strategy.
+(median); the fitted values, one small row per group, are written once and
+joined back, so Spark knows their size and shuffles no rows to meet them
+unless there are very many groups.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from tidemark.operators.quantiles import exact_quantile
+from tidemark.sources.tables import written
 
 
 def _usable(c: Column, dtype) -> Column:
@@ -88,7 +90,7 @@ def apply_fitted(df: DataFrame, fitted: DataFrame, group: str, cols: Sequence[st
     cols = list(cols)
     outputs = list(outputs) if outputs is not None else cols
     renamed = fitted.select(group, *[F.col(c).alias(f"_fit_{c}") for c in cols])
-    joined = df.join(renamed, on=group, how="left")
+    joined = df.join(written(renamed, "fitted"), on=group, how="left")
     out = {}
     for c in cols:
         dtype = df.schema[c].dataType

@@ -78,7 +78,11 @@ def course_counts(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("docs"), F.countDistinct("id").alias("members"))
 
 
+def newest_profiles(profiles: DataFrame) -> DataFrame:
+    """Per member id, the profile with the greatest (received_at, doc_id)."""
+    return keep_greatest(profiles, ["id"], ["received_at", "doc_id"])
+
+
 def latest_profiles(decoded: DataFrame) -> DataFrame:
-    """Per member id, the fields of its document with the greatest (received_at, doc_id)."""
-    rows = decoded.where(F.col("id").isNotNull()).select(*PROFILE_COLUMNS)
-    return keep_greatest(rows, ["id"], ["received_at", "doc_id"]).select(*PROFILE_COLUMNS)
+    """Per member id, the fields of its newest document."""
+    return newest_profiles(decoded.where(F.col("id").isNotNull()).select(*PROFILE_COLUMNS))

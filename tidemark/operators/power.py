@@ -24,6 +24,7 @@ JSON_CONTENT_TYPE = "application/json"
 EXCERPT_CHARS = 1000
 READING_KEY = ["country", "series", "ts"]
 READING_ORDER = ["fetched_at", "response_id", "series_pos", "pos"]
+LATEST_COLUMNS = ["country", "series", "ts", "value", "response_id", "fetched_at"]
 
 
 def with_endpoint(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -191,11 +192,13 @@ def signal_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
+def newest_readings(readings: DataFrame) -> DataFrame:
     """Per (country, series, ts) the reading of the greatest (fetched_at, response_id, series_pos, pos)."""
-    cols = READING_KEY + READING_ORDER + ["value"]
-    best = keep_greatest(readings.select(*cols), READING_KEY, READING_ORDER)
-    return best.select("country", "series", "ts", "value", "response_id", "fetched_at")
+    return keep_greatest(readings, READING_KEY, READING_ORDER)
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    return newest_readings(readings.select(*READING_KEY, *READING_ORDER, "value")).select(*LATEST_COLUMNS)
 
 
 def daily_stats(latest: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@
 A sketch brackets the wanted rank closely; one aggregate then counts the values
 below the bracket and each distinct value inside it, and only those few are
 ranked.  No group's values are gathered, and nothing passes through the driver.
+The brackets, one row per group, are written once, so that Spark knows how
+small they are and need not shuffle the values to meet them.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import written
+
 # The sketch misses a rank by at most one part in this many.
 BRACKET_ACCURACY = 10_000
 
@@ -64,7 +68,7 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
     margin = 3.0 / BRACKET_ACCURACY
     ends = [max(0.0, float(share) - margin), min(1.0, float(share) + margin)]
     stats = data.groupBy(*groups).agg(F.count("_v").alias("n"), F.percentile_approx(rough, ends, BRACKET_ACCURACY).alias("_ends"))
-    named = stats.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "n", "_ends")
+    named = written(stats.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "n", "_ends"), "brackets")
     same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)], F.lit(True))
     inside = F.when(rough >= F.col("_ends")[0], F.col("_v"))  # null: below the bracket
     counts = data.join(named, same).where(rough <= F.col("_ends")[1]).groupBy(*groups, "n", inside.alias("_v")).agg(
@@ -72,4 +76,7 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float |
     upto = F.sum("_c").over(Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")))
     # upto >= q * n, in whole numbers
     reached = upto.cast("decimal(38,0)") * share.denominator >= F.col("n").cast("decimal(28,0)") * share.numerator
-    return counts.withColumn("_reached", reached).where("_reached and _v is not null").groupBy(*groups, "n").agg(F.min("_v").alias(out))
+    found = counts.withColumn("_reached", reached).groupBy(*groups, "n").agg(
+        F.min(F.when(F.col("_reached"), F.col("_v"))).alias(out), F.max(F.col("_reached") & F.col("_v").isNull()).alias("_early"))
+    missed = F.raise_error(F.lit("the sketch's bracket does not hold the wanted rank"))
+    return found.withColumn(out, F.when(F.col("_early") | F.col(out).isNull(), missed).otherwise(F.col(out))).drop("_early")

@@ -19,8 +19,8 @@ from tidemark.operators import summaries as S
 from tidemark.operators import timeseries as T
 from tidemark.operators.impute import impute
 from tidemark.operators.quantiles import approx_quantile, exact_quantile
-from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
+from tidemark.plans.catalog import replace_table
+from tidemark.session import fresh_database, new_run_dir
 from tidemark.sources.tables import read_table
 
 # Volume quantile used for the high-volume threshold, and the product it is
@@ -40,22 +40,19 @@ def load_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingestion --------------------------------------------------------------
 
-def ingest_bars(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Validate raw bars into a clean table partitioned by trade date.
+def ingest_bars(raw: DataFrame, table: str) -> DataFrame:
+    """Validate raw bars into the clean ``table``, partitioned by trade date.
 
-    Rejected rows go to the table ``<out_dir>/quarantine`` with their reason,
-    clean bars to ``<out_dir>/bars``.  A rerun, also after a stop, replaces
-    both with the result for ``raw``.
+    Rejected rows go to ``<table>_rejected`` with their reason.  A rerun, also
+    after a stop, replaces both with the result for ``raw``.
     """
-    spark = raw.sparkSession
-    StoredTable(spark, f"{out_dir}/quarantine").replace(B.rejected_rows(raw.select(*B.RAW_COLUMNS)))
-    return StoredTable(spark, f"{out_dir}/bars").replace(
-        B.clean_bars(raw).select(*B.CLEAN_COLUMNS), partition_by=["trade_date"])
+    replace_table(B.rejected_rows(raw.select(*B.RAW_COLUMNS)), f"{table}_rejected")
+    return replace_table(B.clean_bars(raw).select(*B.CLEAN_COLUMNS), table, partition_by=["trade_date"])
 
 
-def fuel_bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bar table, written partitioned by trade date and read back."""
-    return ingest_bars(raw_bars(spark, data_dir), new_run_dir(spark, "bars_ingest"))
+def fuel_bars_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean bar table, partitioned by trade date and read back; in a new database unless named."""
+    return ingest_bars(raw_bars(spark, data_dir), table or f"{fresh_database(spark, 'bars')}.clean_bars")
 
 
 # --- row-level queries over raw bars -----------------------------------------

@@ -9,8 +9,11 @@ can run repeatedly in one session.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.session import fresh_database, new_run_dir
 from tidemark.sources.tables import read_table
@@ -22,6 +25,9 @@ def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+# Setting that makes the catalog keep the partitions of file tables.
+CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
 # Session extension that Delta Lake is enabled with.
 DELTA_EXTENSION = "io.delta.sql.DeltaSparkSessionExtension"
 
@@ -48,12 +54,13 @@ def save_table(df: DataFrame, table: str, provider: str = "parquet", mode: str =
     return spark.table(table)
 
 
-def replace_table(df: DataFrame, table: str, provider: str = "parquet") -> DataFrame:
+def replace_table(df: DataFrame, table: str, provider: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``table`` hold exactly ``df`` and return it read back; a rerun replaces it.
 
-    The rows are written to a new folder before the name moves to it, and
-    earlier contents stay on disk.  A managed table is refused, since dropping
-    it would delete its files.
+    The rows are written to a new folder before the name moves to it, so
+    ``df`` may be computed from the table itself, and a job stopped before
+    that leaves the table as it was.  Earlier contents stay on disk.  A managed
+    table is refused, since dropping it would delete its files.
     """
     spark = df.sparkSession
     provider = check_provider(spark, provider)
@@ -61,11 +68,44 @@ def replace_table(df: DataFrame, table: str, provider: str = "parquet") -> DataF
     if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} exists and was not made by replace_table")
     folder = new_run_dir(spark, "table")
-    df.write.format(provider).save(folder)
+    writer = df.write
+    if partition_by:
+        # One writer for each partition value; adaptive execution splits a large value over several.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.format(provider).save(folder)
+    _name_folder(spark, table, folder, df.schema, provider, partition_by, exists)
+    return spark.table(table).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def _name_folder(spark: SparkSession, table: str, folder: str, schema: StructType, provider: str,
+                 partition_by: Sequence[str], exists: bool) -> None:
+    """Let ``table`` stand for the rows in ``folder``."""
     if exists:
         spark.sql(f"DROP TABLE {_q(table)}")
-    spark.catalog.createTable(table, path=folder, source=provider, schema=df.schema)
-    return spark.table(table)
+    if not partition_by:
+        spark.catalog.createTable(table, path=folder, source=provider, schema=schema)
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    # Readers find the partitions in the folder; noting thousands of them in the catalog takes longer than writing them.
+    noted = spark.conf.get(CATALOG_PARTITIONS)
+    spark.conf.set(CATALOG_PARTITIONS, "false")
+    try:
+        spark.sql(f"CREATE TABLE {_q(table)} ({columns}) USING {provider} PARTITIONED BY ({', '.join(map(_q, partition_by))}) "
+                  f"LOCATION '{folder}'")
+    finally:
+        spark.conf.set(CATALOG_PARTITIONS, noted)
+
+
+def merge_table(rows: DataFrame, table: str, fold: Callable[[DataFrame], DataFrame], provider: str = "parquet") -> DataFrame:
+    """Merge ``rows`` into ``table``, made if it does not exist, and return it read back.
+
+    ``fold`` reduces the old and new rows together; if it keeps the greatest
+    per key, merging the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        rows = spark.table(table).unionByName(rows)
+    return replace_table(fold(rows), table, provider)
 
 
 def save_result(df: DataFrame, name: str, table: str | None = None, provider: str = "parquet") -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.json import allow_repeated_keys
 from tidemark.operators import members as M
-from tidemark.operators.upsert import merge_greatest
-from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
+from tidemark.plans.catalog import merge_table
+from tidemark.session import fresh_database, new_run_dir
 from tidemark.sources.tables import read_table
 
 
@@ -46,16 +45,11 @@ def member_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.course_counts(M.decode(member_docs(spark, data_dir)))
 
 
-def merge_profiles(table: StoredTable, decoded: DataFrame) -> DataFrame:
-    """Upsert decoded documents into a stored profile table; re-merging changes nothing."""
-    merged = M.latest_profiles(decoded).select(*M.PROFILE_COLUMNS)
-    current = table.read()
-    if current is not None:
-        merged = merge_greatest(current, merged, ["id"], ["received_at", "doc_id"])
-    return table.replace(merged)
+def merge_profiles(decoded: DataFrame, table: str) -> DataFrame:
+    """Upsert decoded documents into a profile table; merging them again changes nothing."""
+    return merge_table(M.latest_profiles(decoded).select(*M.PROFILE_COLUMNS), table, M.newest_profiles)
 
 
-def member_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest profile per member id, merged into a stored profile table."""
-    table = StoredTable(spark, new_run_dir(spark, "member_profiles"))
-    return merge_profiles(table, M.decode(member_docs(spark, data_dir)))
+def member_latest_profile(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Latest profile per member id, merged into a profile table (a new one unless named)."""
+    return merge_profiles(M.decode(member_docs(spark, data_dir)), table or f"{fresh_database(spark, 'members')}.profiles")

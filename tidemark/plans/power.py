@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.operators import power as P
 from tidemark.operators.quantiles import approx_quantile
-from tidemark.operators.upsert import keep_greatest
-from tidemark.plans.catalog import save_result
-from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
-from tidemark.sources.tables import read_table
+from tidemark.plans.catalog import merge_table, save_result
+from tidemark.session import fresh_database, new_run_dir
+from tidemark.sources.tables import read_table, written
 
 # Where planned requests are sent.
 API_BASE_URL = "https://api.energy-feed.example"
@@ -195,20 +193,15 @@ def readings_with_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.long_readings(usable, ["response_id", "country", "fetched_at"])
 
 
-def merge_readings(table: StoredTable, readings: DataFrame) -> DataFrame:
-    """Upsert readings into a stored latest-readings table; re-merging changes nothing."""
-    merged = readings.select(*P.READING_KEY, *P.READING_ORDER, "value")
-    current = table.read()
-    if current is not None:
-        merged = current.unionByName(merged)
-    return table.replace(keep_greatest(merged, P.READING_KEY, P.READING_ORDER))
+def merge_readings(readings: DataFrame, table: str) -> DataFrame:
+    """Upsert readings into a table of latest readings; merging them again changes nothing."""
+    return merge_table(readings.select(*P.READING_KEY, *P.READING_ORDER, "value"), table, P.newest_readings)
 
 
-def power_latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest reading per country, series and time, merged into a stored table."""
-    table = StoredTable(spark, new_run_dir(spark, "power_latest"))
-    stored = merge_readings(table, readings_with_fetch_time(spark, data_dir))
-    return stored.select("country", "series", "ts", "value", "response_id", "fetched_at")
+def power_latest_readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Latest reading per country, series and time, merged into a table (a new one unless named)."""
+    merged = merge_readings(readings_with_fetch_time(spark, data_dir), table or f"{fresh_database(spark, 'power')}.latest_readings")
+    return merged.select(*P.LATEST_COLUMNS)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,15 +239,13 @@ def wide_table(readings: DataFrame, table: str | None = None, provider: str = "p
     ``timestamp``), so no series is lost.  The result is saved as ``table``,
     replacing it, or in a new database if none is given.
     """
-    latest = StoredTable(readings.sparkSession, new_run_dir(readings.sparkSession, "power_wide")).replace(
-        P.latest_readings(readings))
+    latest = written(P.latest_readings(readings), "power_wide")
     names = [r["series"] for r in latest.select("series").where(F.col("series").isNotNull()).distinct().collect()]
-    cells = [
-        F.max(F.when(F.col("series") == F.lit(name), F.col("value"))).alias(col)
-        for name, _clean, col in P.column_names(names, reserved=("country", "timestamp"))
-    ]
-    keys = [F.col("country"), F.col("ts").alias("timestamp")]
-    wide = latest.groupBy(*keys).agg(*cells) if cells else latest.select(*keys).distinct()
+    columns = {name: col for name, _clean, col in P.column_names(names, reserved=("country", "timestamp"))}
+    keyed = latest.groupBy("country", F.col("ts").alias("timestamp"))
+    # With the names given, Spark aggregates each reading once and places it by its series.
+    wide = keyed.pivot("series", list(columns)).agg(F.max("value")) if columns else keyed.count().drop("count")
+    wide = wide.toDF("country", "timestamp", *columns.values())
     return save_result(wide, "latest_power_by_series", table, provider)
 
 

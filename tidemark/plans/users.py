@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import keyed as K
 from tidemark.operators import users as U
-from tidemark.plans.catalog import save_result
-from tidemark.session import new_run_dir
-from tidemark.sources.store import StoredTable
+from tidemark.plans.catalog import merge_table, save_result
+from tidemark.session import fresh_database
 from tidemark.sources.tables import read_table
 
 
-def merge_feed(table: StoredTable, changes: DataFrame) -> DataFrame:
-    """Fold a batch of changes into a stored user state; returns the new state.
+def merge_feed(users: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """Merge the user table and a batch of changes into a table of user states; returns the new states.
 
-    The state keeps each user's deciding change, so merging the same feed
-    again changes nothing.
+    A state keeps the user's deciding change, so merging the same users and
+    changes again changes nothing.
     """
-    return table.replace(U.combine_states(table.read(), U.summarize_changes(changes)))
+    return merge_table(U.initial_state(users).unionByName(U.summarize_changes(changes)), table, U.fold_states)
 
 
-def user_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current users after merging the change feed into a stored user table."""
-    table = StoredTable(spark, new_run_dir(spark, "user_merge"))
-    table.replace(U.initial_state(read_table(spark, data_dir, "app_users")))
-    return U.current_users(merge_feed(table, read_table(spark, data_dir, "app_user_changes")))
+def user_changes_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current users after merging the change feed into a table of user states (a new one unless named)."""
+    users, changes = read_table(spark, data_dir, "app_users"), read_table(spark, data_dir, "app_user_changes")
+    return U.current_users(merge_feed(users, changes, table or f"{fresh_database(spark, 'users')}.user_states"))
 
 
 def user_history(spark: SparkSession, data_dir: str, table: str | None = None, provider: str = "parquet") -> DataFrame:

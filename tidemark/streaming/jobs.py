@@ -1,12 +1,14 @@
 """Structured Streaming ingestion jobs.
 
-Each job reads its landing table as a stream, validates every micro-batch,
-and stores the rejected rows and the reduced accepted rows of the batch under
-the batch's number, so a batch replayed after a stop counts once.  Reading a
-table folds its batches with the same order-free maximum that reduced them:
-the result equals the batch job's on the same input, whatever the batch
-boundaries.  After every ``compact_every`` batches the folded table is stored
-as one new full copy.
+Each job reads its landing table as a stream, reduces the accepted rows of
+every micro-batch to the greatest per key, and appends them to a Parquet
+folder.  Reading the table reduces them once more in the same way.  As the
+greatest of some rows stays the same when a row comes twice or in another
+order, a batch that is replayed after a stop changes nothing: the result
+equals the batch job's on the same input, whatever the batch boundaries.
+
+Rejected rows are appended to a folder of their own with the number of their
+``batch``; a replayed batch can list its rejects again under the same number.
 """
 
 from __future__ import annotations
@@ -22,43 +24,46 @@ from tidemark.operators import bars as B
 from tidemark.operators import members as M
 from tidemark.operators import power as P
 from tidemark.operators import users as U
-from tidemark.operators.upsert import keep_greatest
 from tidemark.session import new_run_dir
-from tidemark.sources.files import BAR_CSV_SCHEMA
-from tidemark.sources.store import StoredTable
 from tidemark.sources.tables import read_table
 from tidemark.streaming.runs import run_to_completion, stream_table
 
-# Micro-batches between two full copies of a streamed table.
-COMPACT_EVERY = 100
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _upsert(table: StoredTable, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame],
-            compact_every: int, partition_by: Sequence[str] = ()) -> None:
-    """Add one batch's reduced rows; now and then store the folded table as a full copy."""
-    table.add(rows, batch_id, partition_by)
-    if (batch_id + 1) % compact_every == 0:
-        table.replace(fold(table.read()), batch_id, partition_by)
+def append_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet folder, one writer for each partition value."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.mode("append").parquet(folder)
 
 
-# --- futures bars ----------------------------------------------------------------
+def upsert_stream(stream: DataFrame, out_dir: str, accepted: Step, fold: Step, rejected: Step | None = None,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append ``fold(accepted(batch))`` of every micro-batch to a table, and return the table folded.
 
-def bars_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str,
-                       compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Upsert validated bars from a stream into a table partitioned by trade date."""
-    table, quarantine = StoredTable(spark, f"{out_dir}/bars"), StoredTable(spark, f"{out_dir}/quarantine")
+    The checkpoint, the rows and the rejected rows lie under ``out_dir``; a
+    later call with the same folder goes on where the last one stopped.
+    """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select(*B.RAW_COLUMNS)
-        quarantine.add(B.rejected_rows(raw), batch_id)
-        accepted = B.latest_delivery(B.accepted_rows(raw)).select(*B.CLEAN_COLUMNS)
-        _upsert(table, accepted, batch_id, B.latest_delivery, compact_every, ["trade_date"])
+        if rejected is not None:
+            append_rows(rejected(batch).withColumn("batch", F.lit(batch_id)), f"{out_dir}/quarantine")
+        append_rows(fold(accepted(batch)), f"{out_dir}/rows", partition_by)
 
+    nothing = fold(accepted(spark.createDataFrame([], stream.schema)))
+    append_rows(nothing, f"{out_dir}/rows", partition_by)  # a stream without input leaves an empty table
     run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    stored = table.read()
-    if stored is None:
-        return B.clean_bars(spark.createDataFrame([], BAR_CSV_SCHEMA))
-    return B.latest_delivery(stored).select(*B.CLEAN_COLUMNS)
+    return fold(spark.read.schema(nothing.schema).parquet(f"{out_dir}/rows").select(*nothing.columns))
+
+
+# --- futures bars ----------------------------------------------------------------
+
+def bars_stream_upsert(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert validated bars from a stream into a table partitioned by trade date."""
+    return upsert_stream(
+        stream.select(*B.RAW_COLUMNS), out_dir, lambda batch: B.accepted_rows(batch).select(*B.CLEAN_COLUMNS),
+        lambda rows: B.latest_delivery(rows).select(*B.CLEAN_COLUMNS), B.rejected_rows, ["trade_date"])
 
 
 def fuel_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,53 +73,31 @@ def fuel_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- power responses -------------------------------------------------------------
 
-READING_COLUMNS = ["country", "series", "ts", "value", "response_id", "fetched_at"]
-
-
-def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str,
-                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+def power_stream(spark: SparkSession, stream: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
     """Triage streamed responses, quarantine rejects, upsert latest readings by month of reading."""
     allow_repeated_keys(spark)
-    table, quarantine = StoredTable(spark, f"{out_dir}/readings"), StoredTable(spark, f"{out_dir}/quarantine")
-
-    def latest(readings: DataFrame) -> DataFrame:
-        return keep_greatest(readings, P.READING_KEY, P.READING_ORDER)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(P.triage(batch, requests).where(F.col("verdict") != "ok"), batch_id)
-        readings = P.long_readings(P.usable_production(batch, requests), ["response_id", "country", "fetched_at"])
-        readings = readings.select(*P.READING_KEY, *P.READING_ORDER, "value").withColumn(
-            "month", F.trunc(utc_day_of_epoch_seconds(F.unix_seconds("ts")), "month"))
-        _upsert(table, latest(readings), batch_id, latest, compact_every, ["month"])
+    def readings(batch: DataFrame) -> DataFrame:
+        found = P.long_readings(P.usable_production(batch, requests), ["response_id", "country", "fetched_at"])
+        month = F.trunc(utc_day_of_epoch_seconds(F.unix_seconds("ts")), "month")
+        return found.select(*P.READING_KEY, *P.READING_ORDER, "value").withColumn("month", month)
 
-    run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], "country string, series string, ts timestamp, value double, "
-                                         "response_id bigint, fetched_at timestamp")
-    return latest(stored).select(*READING_COLUMNS)
+    return upsert_stream(stream, out_dir, readings, P.newest_readings,
+                         lambda batch: P.triage(batch, requests).where(F.col("verdict") != "ok"), ["month"]).select(*P.LATEST_COLUMNS)
 
 
 def power_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream logged API responses into the latest-readings store, quarantining rejected responses."""
+    """Stream logged API responses into the latest readings, quarantining rejected responses."""
     return power_stream(spark, stream_table(spark, data_dir, "power_responses"),
                         read_table(spark, data_dir, "power_requests"), new_run_dir(spark, "power_stream"))
 
 
 # --- user change feed ---------------------------------------------------------------
 
-def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_dir: str,
-                 compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Apply a streamed change feed to a stored user table, which starts as ``users``."""
-    table = StoredTable(spark, f"{out_dir}/state")
-    if not table.commits():
-        table.replace(U.initial_state(users), batch=-1)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(table, U.summarize_changes(batch), batch_id, U.fold_states, compact_every)
-
-    run_to_completion(changes, handle, f"{out_dir}/checkpoint")
-    return U.current_users(U.fold_states(table.read()))
+def users_stream(spark: SparkSession, users: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Apply a streamed change feed to the table ``users``; what the feed did to each user is stored."""
+    changed = upsert_stream(changes, out_dir, U.summarize_changes, U.fold_states)
+    return U.current_users(U.combine_states(U.initial_state(users), changed))
 
 
 def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,28 +108,12 @@ def user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- member documents ----------------------------------------------------------------
 
-def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str,
-                   compact_every: int = COMPACT_EVERY) -> DataFrame:
+def members_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Decode streamed member documents, quarantine bad ones, upsert latest profiles."""
     allow_repeated_keys(spark)
-    table, quarantine = StoredTable(spark, f"{out_dir}/profiles"), StoredTable(spark, f"{out_dir}/quarantine")
-
-    def latest(profiles: DataFrame) -> DataFrame:
-        return keep_greatest(profiles, ["id"], ["received_at", "doc_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.add(M.quarantine(batch), batch_id)
-        profiles = M.latest_profiles(M.decode(batch)).select(*M.PROFILE_COLUMNS)
-        _upsert(table, profiles, batch_id, latest, compact_every)
-
-    run_to_completion(stream, handle, f"{out_dir}/checkpoint")
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame([], "id bigint, doc_id bigint, name string, age bigint, city string, "
-                                         "zip string, received_at timestamp")
-    return latest(stored).select(*M.PROFILE_COLUMNS)
+    return upsert_stream(stream, out_dir, lambda batch: M.latest_profiles(M.decode(batch)), M.newest_profiles, M.quarantine)
 
 
 def member_docs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream member documents into the latest-profile store, quarantining undecodable ones."""
+    """Stream member documents into the latest profiles, quarantining undecodable ones."""
     return members_stream(spark, stream_table(spark, data_dir, "member_docs"), new_run_dir(spark, "members_stream"))
