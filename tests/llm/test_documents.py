@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import known_language, run
 from tidemark.llm import ragged
 from tidemark.llm.components import components
-from tidemark.llm.fingerprints import fingerprint_column, fingerprints, likeness, likeness_column
+from tidemark.llm.fingerprints import fingerprint_column, fingerprints, likeness, likeness_column, syncmers
 from tidemark.llm.languages import document_languages, fit_languages, language_column
 from tidemark.llm.quality import keep_good, kth_largest, select_documents
 from tidemark.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash, spanning_links
@@ -35,11 +35,49 @@ def test_syncmer_likeness_follows_shared_text():
     same, moved, edited, other, empty, null, short = prints(a, "some words in front " + a, a[:half] + b[half:], b, "", None, "ab")
     assert likeness(same, same) == 1.0 and empty == null == "" and likeness(empty, null) == 1.0
     assert likeness(same, moved) > 0.8 > 0.5 > likeness(same, edited) > 0.15 > likeness(same, other)
-    assert likeness(short, empty) == 0.0 and len(short) == 8
+    assert likeness(short, empty) == 0.0 and len(short) == 16
     # Anchors in another order count less than in the same one.
     assert likeness(same, prints(a[half:] + a[:half])[0]) < 0.8
 
 
+@pytest.mark.parametrize("length, inner", [(16, 4), (4, 2), (1, 1), (5, 1)])
+def test_anchors_are_stretches_with_their_least_part_at_an_edge(length, inner):
+    rng = np.random.default_rng(length)
+    for size in (0, length - 1, length, 300):
+        raw = rng.integers(97, 101, size, dtype=np.uint8)
+        at, hashes = syncmers(raw, length, inner)
+        assert at.tolist() == [i for i in range(size - length + 1) if edge_is_least(raw[i: i + length], inner)]
+        stretches = [raw[i: i + length].tobytes() for i in at.tolist()]
+        assert len({*zip(stretches, hashes.tolist())}) == len({*stretches}) == len({*hashes.tolist()})
+
+
+def edge_is_least(stretch, inner):
+    def mixed(part):
+        n = int.from_bytes(part.tobytes(), "little")
+        n = (n ^ n >> 15) * 0x85EBCA6B % 2**32
+        return (n ^ n >> 13) * 0xC2B2AE35 % 2**32
+
+    parts = [mixed(stretch[i: i + inner]) for i in range(len(stretch) - inner + 1)]
+    return min(parts) in (parts[0], parts[-1])
+
+
+def test_a_short_passage_shared_by_long_texts_is_found():
+    rng = random.Random(8)
+    for _ in range(5):
+        passage = words(rng, 50)
+        one, other, apart = (words(rng, 18_000) for _ in range(3))
+        a, b, c = prints(one + " " + passage + " " + one[:500], other[:40_000] + passage + other[40_000:], apart)
+        assert 0 == likeness(a, c) < likeness(a, b) < 0.05
+
+
+def test_half_edited_texts_of_any_size_stay_alike():
+    rng = random.Random(9)
+    for size in [*range(2, 40), 100, 127, 128, 129, 255, 256, 257, 400, 3000]:
+        text, other = ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for _ in range(2))
+        whole, edited = prints(text, text[: size - size // 2] + other[: size // 2])
+        assert 0 < likeness(whole, edited) <= 1, size
+
+
 def test_fingerprint_does_not_depend_on_the_batch(spark):
     rng = random.Random(2)
     texts = [words(rng, n) for n in (1, 3, 50, 400)] + ["", None]
