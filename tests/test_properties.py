@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tidemark.functions.dates import lenient_trade_date
 from tidemark.operators import keyed as K
+from tidemark.operators import power
 from tidemark.operators.impute import impute
 from tidemark.operators.quantiles import exact_quantile
 
@@ -85,3 +86,11 @@ def test_join_matches_rdd_join(spark):
     got = sorted(((r["k"], (r["v"], r["w"])) for r in K.join_by_key(l_df, r_df, "k").select("l.k", "v", "w").collect()),
                  key=str)
     assert got == want
+
+
+def test_names_given_group_by_group_equal_one_list(spark):
+    """Made-up names that collide through case, replaced letters and numbers at the end."""
+    names = ["a", "A", "a_2", "a_2_2", "A 2", "a-2", "a_3", "é", "ü", "__", "日本", "_2", "_", "timestamp", "Time stamp", "TIMESTAMP", "timestamp_2",
+             "Wind onshore", "Wind-onshore", "wind_onshore_2", "a_02", "", "2", "_3", "😀"]
+    found = power.named_columns(spark.createDataFrame([(n,) for n in [*names, *names[:5], None]], "name string").repartition(5))
+    assert sorted(map(tuple, found.collect())) == sorted(power.column_names(names))

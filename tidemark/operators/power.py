@@ -9,14 +9,18 @@ documents are checked and reshaped in parallel with no Python worker.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions.dates import utc_day_of_epoch_seconds
-from tidemark.functions.names import clean_name
+from tidemark.functions.names import SAFE_NAME_CLASS, clean_name
 from tidemark.operators.projection import computed_once
 from tidemark.operators.upsert import keep_greatest
+from tidemark.workers import ship_by_value
+
+ship_by_value()
 
 PRODUCTION_ENDPOINTS = ["public_power", "total_power"]
 SIGNAL_ENDPOINT = "signal"
@@ -274,3 +278,20 @@ def column_names(raw_names: list[str], reserved: tuple[str, ...] = ("timestamp",
         taken.add(col.lower())
         out.append((name, c, col))
     return out
+
+
+def named_columns(names: DataFrame) -> DataFrame:
+    """``column_names`` of all distinct ``name`` values, worked out on the executors.
+
+    Two names can only get in each other's way if their cleaned forms are
+    equal but for case and numbers at the end, so each such group is named by
+    itself.
+    """
+    clean = F.regexp_replace("name", f"[^{SAFE_NAME_CLASS}]", "_")
+    stem = F.regexp_replace(F.lower(clean), "(_[0-9]+)+$", "")
+
+    def per_group(group: pa.Table) -> pa.Table:
+        return pa.table(list(map(pa.array, zip(*column_names(group["name"].to_pylist())))), ["name", "clean_name", "column_name"])
+
+    distinct = names.select("name").where(F.col("name").isNotNull()).distinct()
+    return distinct.groupBy(stem).applyInArrow(per_group, "name string, clean_name string, column_name string")

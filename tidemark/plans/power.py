@@ -178,14 +178,7 @@ def power_long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_clean_series_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safe unique column name for every distinct raw series name."""
-    names = series_names(usable_production(spark, data_dir))
-    return spark.createDataFrame(P.column_names(names), "name string, clean_name string, column_name string")
-
-
-def series_names(usable: DataFrame) -> list[str]:
-    """Distinct raw series names of usable responses."""
-    names = P.series_rows(usable, []).select("name").where(F.col("name").isNotNull()).distinct()
-    return [r["name"] for r in names.collect()]
+    return P.named_columns(P.series_rows(usable_production(spark, data_dir), []))
 
 
 def readings_with_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
