@@ -71,7 +71,7 @@ def futures_close_pivot(spark: SparkSession, data_dir: str, baseline: str = BASE
     t = volume_threshold(raw, baseline, exact=exact)
     kept = high_volume_weekdays(raw, t).select("Date", "product", "close")
     pivot = close_pivot(kept, product_codes(spark, data_dir))
-    return save_result(pivot, "fuel_close_pivot", table, provider)
+    return save_result(pivot, "high_volume_closes", table, provider)
 
 
 # Product codes and the ticker labels the side-by-side comparison shows them under.
