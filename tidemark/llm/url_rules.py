@@ -19,8 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.workers import ship_by_value
 
-# Keys drawn to place the range boundaries; they only balance the tasks.
-BOUNDARY_SAMPLE = 20_000
+# Keys drawn to place the range boundaries, about so many, and how much of each is used; they only balance the tasks.
+BOUNDARY_SAMPLE, BOUNDARY_LETTERS = 20_000, 200
 ROWS_PER_RANGE = 200_000
 AFTER_ALL = "\U0010ffff"
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -89,9 +89,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         F.max("verdict").alias("verdict")).withColumn("_key", host_key("host"))
 
     full = F.concat("_key", F.lit("\0"), "path")
-    sample = keyed.select(full.alias("k")).orderBy(F.rand(7)).limit(BOUNDARY_SAMPLE)
+    count = pages.count()
+    sample = keyed.where(F.rand(7) < BOUNDARY_SAMPLE / max(1, count)).select(F.substring(full, 1, BOUNDARY_LETTERS).alias("k"))
     drawn = np.array(sorted(r["k"] for r in sample.collect()) or [""], object)
-    ranges = max(pages.count() // ROWS_PER_RANGE, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    ranges = max(count // ROWS_PER_RANGE, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
     bounds = drawn[np.linspace(0, len(drawn) - 1, ranges + 1).astype(int)[1:-1]]
 
     @F.arrow_udf("int")
