@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import power as P
+from tidemark.operators.forecast import last_day_forecasts, next_day_forecasts, with_days
 from tidemark.operators.quantiles import approx_quantile
 from tidemark.plans.catalog import merge_table, save_result
 from tidemark.session import fresh_database, new_run_dir
@@ -217,6 +218,18 @@ def power_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.hourly_series(latest_readings(spark, data_dir))
 
 
+def power_day_ahead_forecast(spark: SparkSession, data_dir: str, table: str | None = None, provider: str = "parquet") -> DataFrame:
+    """The last known day of every series beside its forecast from the hours before.
+
+    Forecasts for the day after that are saved as ``table``, replacing it, or
+    in a new database if none is named.
+    """
+    measured = power_hourly_series(spark, data_dir).where(~F.col("filled")).drop("filled")
+    days = written(with_days(measured), "hourly_days")  # parsing the responses is the expensive part
+    save_result(next_day_forecasts(days), "power_forecast", table, provider)
+    return last_day_forecasts(days)
+
+
 def power_series_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median (rank error 0.01) per country and series over the latest readings."""
     latest = latest_readings(spark, data_dir)
