@@ -47,6 +47,13 @@ def test_ids_equal_the_library(pair):
     assert encoded(encoder, TEXTS) == [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_every_character_is_split_as_the_library_does(pair):
+    library, encoder = pair
+    letters = [chr(c) for c in range(128, 0x1FC00) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b1{c} " for c in letters[i: i + 500]) for i in range(0, len(letters), 500)]
+    assert encoded(encoder, texts) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_ids_do_not_depend_on_the_text_behind(pair):
     library, encoder = pair
     texts = ["a <|endof", "text|>b", "<|endoftext|", "><|endoftext|>", "<|endof", "", "text|>", "<", "<|endoftext|>"]

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm import ragged
 from tidemark.llm.vocabularies import tokenizer_text
@@ -45,8 +45,34 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else next(hidden) for b in range(256)]
 
 
+def token_bytes(spec: dict) -> Iterator[tuple[bytes, bool, int]]:
+    """Bytes of each vocabulary token, whether it ends a word, and its id."""
+    suffix = spec["model"].get("end_of_word_suffix") or ""
+    value = {c: b for b, c in enumerate(byte_letters())}
+    for token, i in spec["model"]["vocab"].items():
+        ended = bool(suffix) and token.endswith(suffix)
+        yield bytes(value[c] for c in (token.removesuffix(suffix) if ended else token)), ended, i
+
+
+class BytePairDecoder:
+    """Decoder for one tokenizer file (the text of its JSON)."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        spelled = {i: bare + b" " * ended for bare, ended, i in token_bytes(spec)}
+        spelled |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        every = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self._lengths = np.array([len(t) for t in every], np.int64)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._spelled = np.frombuffer(b"".join(every), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Bytes the tokens spell, added tokens included."""
+        return ragged.take(self._spelled, self._starts[ids], self._lengths[ids]).tobytes()
+
+
 class BytePairEncoder:
-    """Encoder and decoder for one tokenizer file (the text of its JSON)."""
+    """Encoder for one tokenizer file (the text of its JSON)."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
@@ -60,9 +86,13 @@ class BytePairEncoder:
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec["pre_tokenizer"]]
         given = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
         self._split = regex.compile(given[0] if given else BYTE_LEVEL_PATTERN).findall
-        kinds = spec.get("normalizer") and [n["type"] for n in spec["normalizer"].get("normalizers", [spec["normalizer"]])]
-        self._normal = set(kinds or ())
-        self._lower, self._drops_space = "Lowercase" in self._normal, not self._split(" ")
+        normal = spec.get("normalizer") or {}
+        self._lower = any(n["type"] == "Lowercase" for n in normal.get("normalizers", [normal]) if n)
+        self._drops_space = not self._split(" ")
+        # The library's own steps before merging, without its vocabulary.
+        steps_only = {**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        library = Tokenizer.from_str(json.dumps(steps_only))
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
 
         self._first = np.array([vocab[c] for c in letters], np.int64)
         self._last = np.array([vocab[c + suffix] for c in letters], np.int64)
@@ -73,20 +103,9 @@ class BytePairEncoder:
         self._pairs, self._made = keys, made  # in the order of their ranks
         self._slots = hash_slots(keys)
 
-        value = {c: b for b, c in enumerate(letters)}
-        spelled = [b""] * self._size
         inside = np.zeros((256, 256), bool)
-        for token, i in vocab.items():
-            ended = bool(suffix) and token.endswith(suffix)
-            bare = bytes(value[c] for c in (token.removesuffix(suffix) if ended else token))
+        for bare, _, _ in token_bytes(spec):
             inside[list(bare[:-1]), list(bare[1:])] = True
-            spelled[i] = bare + b" " * ended
-        for token, i in self.special.items():
-            spelled[i] = token.encode()
-        self._lengths = np.array([len(t) for t in spelled], np.int64)
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
-
         self._cuts = ~inside & certain_boundaries()
         self._forget()
 
@@ -96,8 +115,6 @@ class BytePairEncoder:
         self._ids = np.array([*map(self.special.get, added), 0], np.uint32)
         self._ends = np.arange(len(added) + 1)
 
-    # -- encoding -----------------------------------------------------------
-
     def encode(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets of each text's ids."""
         ids, counts = [], []
@@ -165,19 +182,19 @@ class BytePairEncoder:
             word = fragment[1:] if fragment[:1] == b" " else fragment
             if word.isalpha():  # one word of plain letters: nothing to split
                 pieces.append(word.lower() if self._lower else word if self._drops_space else fragment)
+            elif fragment.isascii():
+                pieces += map(str.encode, self._split((fragment.lower() if self._lower else fragment).decode()))
             else:
-                pieces += map(str.encode, self._split(self._normalized(fragment.decode())))
+                pieces += self._library_pieces(fragment.decode())
             upto.append(len(pieces))
         ids, ends = self._merge(pieces)
         return ids, ends[upto]
 
-    def _normalized(self, text: str) -> str:
-        if self._normal and not text.isascii():
-            if "NFC" in self._normal:
-                text = unicodedata.normalize("NFC", text)
-            if self._lower and "Σ" in text:
-                return "".join(map(str.lower, text))  # letter by letter: no special form at a word's end
-        return text.lower() if self._lower else text
+    def _library_pieces(self, text: str) -> Iterator[bytes]:
+        """Pieces as the library splits them, which alone knows what it counts as letters outside ASCII."""
+        if self._normalizer:
+            text = self._normalizer.normalize_str(text)
+        return (text[a:b].encode() for _, (a, b) in self._splitter.pre_tokenize_str(text))
 
     def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Merge all words at once, each step applying every word's best-ranked pair."""
@@ -227,12 +244,6 @@ class BytePairEncoder:
             other = other[(got != NO_RANK) & (self._pairs[np.minimum(got, len(self._pairs) - 1)] != pairs[other])]
         return rank
 
-    # -- decoding -----------------------------------------------------------
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """Bytes the tokens spell, added tokens included."""
-        return ragged.take(self._spelled, self._starts[ids], self._lengths[ids]).tobytes()
-
 
 def certain_boundaries() -> np.ndarray:
     """Byte pairs between which every pre-split pattern breaks, whatever stands around them.
@@ -329,9 +340,9 @@ def decode_ids(ids: Column | str, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BytePairEncoder(tokenizer_json)
+        decoder = BytePairDecoder(tokenizer_json)
         for values in batches:
-            yield pa.array([encoder.decode(np.frombuffer(v.as_py() or b"", np.uint32)).decode("utf-8", "replace")
+            yield pa.array([decoder.decode(np.frombuffer(v.as_py() or b"", np.uint32)).decode("utf-8", "replace")
                             for v in values], pa.string())
 
     return text(ids)
