@@ -11,6 +11,7 @@ read their place off the plan, whatever the number of pieces.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from tidemark.sources.tables import read_table
 from tidemark.workers import ship_by_value
 
 CAPACITY = 2048
-# Parts into which the pieces of one length are dealt while they are numbered.
-PARTS = 64
+# While they are numbered, the pieces of one length are dealt into parts of about this share of all pieces, and never more rows.
+PART_SHARE, PART_ROWS = 1 / 256, 1 << 20
 
 
 def cut_tokens(docs: DataFrame, ids: str, capacity: int = CAPACITY) -> DataFrame:
@@ -139,25 +140,31 @@ def pack(pieces: DataFrame, order: list[Column], capacity: int = CAPACITY) -> Da
     like the added ones are replaced.  No pieces give no rows.
     """
     ship_by_value()
-    dealt = stored(pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int")), "packing")
-    sizes = {(r["length"], r["_part"]): r["count"] for r in dealt.groupBy("length", "_part").count().collect()}
-    totals: dict[int, int] = {}
-    before = np.zeros((capacity + 1, PARTS), np.int64)
-    for (length, part), n in sorted(sizes.items()):
-        before[length, part] = totals.get(length, 0)
-        totals[length] = totals.get(length, 0) + n
+    written = stored(pieces, "packing")
+    totals = {r["length"]: r["count"] for r in written.groupBy("length").count().collect()}
+    part_rows = min(PART_ROWS, sum(totals.values()) * PART_SHARE)
+    parts = np.array([math.ceil(totals.get(n, 1) / max(1, part_rows)) for n in range(capacity + 1)])
+    # Parts are numbered through, so that a part belongs to one length.
+    first_part = np.cumsum(parts) - parts
+    of_length = [F.expr(f"array({','.join(map(str, numbers.tolist()))})")[F.col("length")] for numbers in (parts, first_part)]
+    dealt = written.withColumn("_part", (F.pmod(F.xxhash64(*order), of_length[0]) + of_length[1]).cast("int"))
+    sizes = np.zeros(parts.sum(), np.int64)
+    for part, n in dealt.groupBy("_part").count().collect():
+        sizes[part] = n
+    before = np.cumsum(sizes) - sizes  # pieces in the parts before
+    before -= np.repeat(before[first_part], parts)
     table = places(plan_sequences(totals, capacity), capacity)
     key = table["length"] << 44 | table["first"]
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(length: pa.Array, part: pa.Array, number: pa.Array) -> pa.Array:
         n = length.to_numpy(zero_copy_only=False).astype(np.int64)
-        rank = number.to_numpy(zero_copy_only=False) - 1 + before[n, part.to_numpy(zero_copy_only=False)]
+        rank = number.to_numpy(zero_copy_only=False) - 1 + before[part.to_numpy(zero_copy_only=False)]
         at = np.searchsorted(key, n << 44 | rank, "right") - 1
         sequence = table["sequence"][at] + rank - table["first"][at]
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(table["offset"][at])], ["sequence_id", "offset"])
 
-    number = F.row_number().over(Window.partitionBy("length", "_part").orderBy(*order))
+    number = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     numbered = dealt.withColumn("_number", number)
     placed = numbered.withColumn("_place", place("length", "_part", "_number"))
     return placed.withColumns({"sequence_id": F.col("_place.sequence_id"), "offset": F.col("_place.offset")}).drop(
