@@ -6,12 +6,13 @@ import json
 from time import monotonic
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import vector_search
 from tidemark.llm.page_text import extract_pages, fit_pages, parse
 from tidemark.llm.tool_calls import fault, format_chats, link_calls
-from tidemark.llm.vector_search import best_matches, top_k
+from tidemark.llm.vector_search import Pivots, best_matches, score_bounds, top_k
 
 
 def page(i: int, marked: bool = True) -> str:
@@ -49,6 +50,10 @@ def test_unclosed_hidden_elements_end_with_their_parent(tag):
     assert blocks(f"<p>One <{tag}><div>x</div><li>y</{tag}> two</p>") == ["One two"]
 
 
+def test_top_k_of_no_vectors_is_empty(spark):
+    assert top_k(spark.createDataFrame([(1, None)], "vec_id long, embedding array<double>"), "true", 3).collect() == []
+
+
 @pytest.mark.parametrize("candidates,queries", [(8192, 1024), (90, 11)])
 def test_top_k_equals_brute_force(spark, monkeypatch, candidates, queries):
     monkeypatch.setattr(vector_search, "CANDIDATES", candidates)
@@ -68,16 +73,23 @@ def test_top_k_equals_brute_force(spark, monkeypatch, candidates, queries):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
-def test_pivots_give_the_same_matches_on_clustered_vectors():
+def test_pivots_leave_most_clustered_vectors_out_and_lose_no_match():
     rng = np.random.default_rng(2)
     centres = rng.normal(0, 20, (12, 16))
     points = np.round(centres[rng.integers(0, 12, 3000)] + rng.normal(0, 1, (3000, 16)))
-    rows = np.arange(3000)
-    query, found, score = best_matches(points, rows, rows, points[:40], rows[:40], 10)
-    exact = points[:40] @ points.T
-    exact[rows[:40], rows[:40]] = -np.inf
-    assert np.array_equal(score.reshape(40, 10), -np.sort(-exact, axis=1)[:, :10])
-    assert np.array_equal(exact[query, found], score)
+    column = pa.array(points.tolist())
+    pivots = Pivots(pa.chunked_array([column[:500]]), (points ** 2).sum(axis=1).max())
+    table, own, floors = pivots.of_candidates(column).T, pivots.of_queries(column[:40]), pivots.floors(column[:40], 10)
+    ids, evaluated = np.arange(3000), 0
+    for i in range(40):
+        exact = points @ points[i]
+        bounds = score_bounds(table, own[i], exact[i], pivots.reach)
+        assert (bounds >= exact).all()
+        bounds[i] = exact[i] = -np.inf
+        best, scores, count = best_matches(points[i], points, ids, bounds, 10, floors[i])
+        assert best.tolist() == np.lexsort((ids, -exact))[:10].tolist() and np.array_equal(exact[best], scores)
+        evaluated += count
+    assert evaluated < 40 * 3000 / 2
 
 
 # Made-up chat turns and tool calls.
