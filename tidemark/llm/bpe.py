@@ -31,7 +31,7 @@ from tidemark.workers import ship_by_value
 
 # Pre-split pattern of byte-level vocabularies that leave it to the library.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 # Distinct fragments remembered per task; the memory is emptied when full.
 REMEMBERED = 1_500_000
 NO_RANK = np.int32(2**31 - 1)
@@ -324,7 +324,9 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BytePairEncoder(tokenizer_json)
         for texts in batches:
-            yield ragged.binary_rows(*encoder.encode(*ragged.text_bytes(texts)))
+            raw, offsets = ragged.text_bytes(texts)
+            for a, b in ragged.blocks(offsets, BLOCK_BYTES):  # a whole batch of ids at once would fill much memory
+                yield ragged.binary_rows(*encoder.encode(raw, offsets[a: b + 1]))
 
     # Keeps filters on the ids from being copied below, where they would encode every text again.
     return ids.asNondeterministic()(text)
@@ -342,8 +344,9 @@ def decode_ids(ids: Column | str, tokenizer_json: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = BytePairDecoder(tokenizer_json)
         for values in batches:
-            yield pa.array([decoder.decode(np.frombuffer(v.as_py() or b"", np.uint32)).decode("utf-8", "replace")
-                            for v in values], pa.string())
+            for a in range(0, len(values), 256):
+                yield pa.array([decoder.decode(np.frombuffer(v.as_py() or b"", np.uint32)).decode("utf-8", "replace")
+                                for v in values[a: a + 256]], pa.string())
 
     return text(ids)
 
