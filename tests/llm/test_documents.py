@@ -222,6 +222,17 @@ def test_every_language_is_learned(spark, count):
     assert all(r["l"]["lang_pred"] == r["lang"] and not r["l"]["rejected"] for r in found.collect())
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    # Made-up languages with the same common letters; in each, one document of 1,500 has rare letters of its own.
+    rng = random.Random(13)
+    rare = {f"l{i}": "".join(chr(start + j) for j in range(8)) for i, start in enumerate([0x0531, 0x0905, 0x0E01, 0x10D0])}
+    rows = [(i, words(rng, 8, "etaoinshrl"), f"l{i % 4}") for i in range(6000)]
+    rows += [(7000 + i, words(rng, 8, letters), lang) for i, (lang, letters) in enumerate(rare.items())]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(lang, words(rng, 30, letters)) for lang, letters in rare.items() for _ in range(5)], "lang string, text string")
+    assert all(r["lang"] == r["l"]["lang_pred"] for r in new.select("lang", language_column("text", model).alias("l")).collect())
+
+
 def test_text_in_an_unlearned_language_is_rejected(spark):
     # Made-up languages told apart by their letters; five labelled documents are made-up junk.
     rng = random.Random(12)

@@ -1,38 +1,45 @@
 """Language identification with averaged subword embeddings and a linear softmax.
 
 A text becomes the average embedding of its hashed byte n-grams, and a linear
-layer scores the languages.  Both layers are trained together by stochastic
-gradient descent in numpy on a bounded sample of labelled documents; a part of
-the sample kept back calibrates the probabilities.  These only weigh the known
-languages against each other, so a text is rejected by another measure: how
-usual its n-grams are in the known languages, next to what is usual for
-labelled documents that the model was not fitted on.
+layer scores the languages.  Executors count the n-grams of all labelled
+documents; the embeddings start from these counts, and both layers are then
+trained together by gradient descent, each step over all documents.  Every
+language weighs the same, however many documents it has.
+
+The documents are dealt into two halves with a pair of layers each, whose
+scores are averaged.  So every document is fitted on, and every document also
+calibrates the probabilities, with the layers of the other half.  Probabilities
+only weigh the known languages against each other, so a text is rejected by
+another measure: how usual its n-grams are in the known languages, next to what
+is usual for labelled documents in the counts of the other half.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import ragged
+from tidemark.llm.workfiles import stored
+from tidemark.operators.quantiles import exact_quantile
 from tidemark.sources.tables import read_table
 from tidemark.workers import ship_by_value
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
-DIMENSIONS = 16
 GRAMS = (2, 3, 4)
 BLOCK_BYTES = 1 << 21
-# Labelled documents per language that a model is fitted on.
-SAMPLE_PER_LANGUAGE = 500
-# Share of labelled documents that may be rejected, and how many documents place that limit:
-# enough for some twenty of them to lie below it, so that a few odd ones do not move it.
+# Steps of gradient descent, and how far the first one moves a layer next to the layer's own size.
+STEPS = 4
+RATE = 0.1
+# Share of labelled documents that may be rejected, and how few documents cannot place that limit.
 LOST = 0.001
-SAMPLE_FOR_LIMIT = 20_000
 FEWEST_FOR_LIMIT = 10
 
 
@@ -47,43 +54,31 @@ def gram_shares(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out = np.zeros((len(offsets) - 1, BUCKETS), np.float32)
     wide = letters_only()[raw].astype(np.uint32)
     word = wide != 32
-    buckets, places = [], []
-    for n in GRAMS:
+    # Buckets of the n-grams that start at each byte, counted from 1; 0 stands for none.
+    buckets = np.zeros((len(wide), len(GRAMS)), np.int64)
+    for k, n in enumerate(GRAMS):
         size = max(0, len(wide) - n + 1)
         gram = np.full(size, n, np.uint32)
         for i in range(n):
             gram = (gram ^ wide[i: i + size]) * np.uint32(0x01000193)
+        gram = ((gram ^ gram >> np.uint32(15)) * np.uint32(0x9E3779B1) >> np.uint32(19)) + np.uint32(1)
         # Grams of only separators say nothing about a language.
-        some = word[:size] | word[1: size + 1]
-        buckets.append(((gram ^ gram >> np.uint32(15)) * np.uint32(0x9E3779B1) >> np.uint32(19))[some].astype(np.int64))
-        places.append(np.flatnonzero(some))
+        buckets[:size, k] = gram * (word[:size] | word[1: size + 1])
     for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        for n, bucket, place in zip(GRAMS, buckets, places):
-            a, b = np.searchsorted(place, (start, end - n + 1))
-            if b > a:
-                out[row] += np.bincount(bucket[a:b], minlength=BUCKETS)
-        out[row] /= max(1.0, out[row].sum())
+        for k, n in enumerate(GRAMS):
+            buckets[max(start, end - n + 1): end, k] = 0
+        out[row] = np.bincount(buckets[start:end].ravel(), minlength=BUCKETS + 1)[1:]
+    out /= np.maximum(1, out.sum(axis=1, keepdims=True))
     return out
 
 
-class SparseShares:
-    """N-gram shares of many texts, holding only the buckets that each text uses."""
-
-    def __init__(self, buckets: pa.Array, shares: pa.Array):
-        self.buckets, self.shares = buckets.flatten().to_numpy(), shares.flatten().to_numpy()
-        self.counts = buckets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        self.starts = np.cumsum(self.counts) - self.counts
-
-    def rows(self, at: np.ndarray) -> np.ndarray:
-        """The texts at these places with a column for every bucket."""
-        out = np.zeros((len(at), BUCKETS), np.float32)
-        row = np.repeat(np.arange(len(at)), self.counts[at])
-        out[row, ragged.take(self.buckets, self.starts[at], self.counts[at])] = ragged.take(self.shares, self.starts[at], self.counts[at])
-        return out
-
-    def mean(self, at: np.ndarray) -> np.ndarray:
-        used = (ragged.take(x, self.starts[at], self.counts[at]) for x in (self.buckets, self.shares))
-        return np.bincount(*used, minlength=BUCKETS) / len(at)
+def share_blocks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """Places and n-gram shares of all texts, in blocks that bound the table of shares."""
+    raw, offsets = ragged.text_bytes(texts)
+    for a, b in ragged.blocks(offsets, BLOCK_BYTES):
+        for c in range(a, b, 256):
+            d = min(b, c + 256)
+            yield slice(c, d), gram_shares(raw[offsets[c]: offsets[d]], offsets[c: d + 1] - offsets[c])
 
 
 @dataclass
@@ -93,13 +88,12 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
-    bias: np.ndarray
     usual: np.ndarray  # logarithm of each bucket's share in the known languages, next to an even spread
     temperature: float = 1.0
     rejected_below: float = -np.inf
 
     def scores(self, shares: np.ndarray) -> np.ndarray:
-        return softmax((shares @ self.embeddings @ self.weights + self.bias) / self.temperature)
+        return softmax(shares @ self.embeddings @ self.weights / self.temperature)
 
     def familiarity(self, shares: np.ndarray) -> np.ndarray:
         """How usual the n-grams of each text are in the known languages."""
@@ -111,98 +105,136 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def train(shares: SparseShares, labels: list[str], epochs: int = 30, rate: float = 0.5, batch: int = 32) -> tuple[LanguageModel, np.ndarray]:
-    """Fit a model by stochastic gradient descent; every fifth row of each language only calibrates it.
+def next_to_even(shares: np.ndarray) -> np.ndarray:
+    """Logarithm of bucket shares next to an even spread over all buckets."""
+    return np.log(shares * BUCKETS + 0.01)
 
-    Returns the model and the familiarity of the rows that it was not fitted on.
-    """
-    languages = sorted(set(labels))
-    target = np.searchsorted(languages, labels)
-    held = np.zeros(len(target), bool)
-    for i in range(len(languages)):
-        held[np.flatnonzero(target == i)[4::5]] = True
-    usual = np.mean([shares.mean(np.flatnonzero(~held & (target == i))) for i in range(len(languages))], axis=0)
-    rng = np.random.default_rng(0)
-    model = LanguageModel(languages, rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
-                          np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32),
-                          np.log(usual * BUCKETS + 0.01))
-    # Rows are scaled so that a step moves rare and common n-grams alike.
-    scale = np.float32(np.sqrt(BUCKETS))
-    fitted = np.flatnonzero(~held)
-    for epoch in range(epochs):
-        step = np.float32(rate * (1 - epoch / epochs))
-        for rows in np.array_split(rng.permutation(fitted), max(1, len(fitted) // batch)):
-            x = shares.rows(rows) * scale
-            hidden = x @ model.embeddings
-            error = softmax(hidden @ model.weights + model.bias)
-            error[np.arange(len(rows)), target[rows]] -= 1
-            error /= len(rows)
-            back = error @ model.weights.T
-            model.weights -= step * hidden.T @ error
-            model.bias -= step * error.sum(axis=0)
-            used = np.flatnonzero(x.any(axis=0))
-            model.embeddings[used] -= step * x[:, used].T @ back
-    model.embeddings *= scale
-    if not held.any():
-        return model, np.zeros(0)
-    logits, familiar = [], []
-    for rows in np.array_split(np.flatnonzero(held), -(-held.sum() // 256)):
-        x = shares.rows(rows)
-        logits.append(x @ model.embeddings @ model.weights + model.bias)
-        familiar.append(model.familiarity(x))
-    logits, right = np.concatenate(logits), (np.arange(held.sum()), target[held])
-    model.temperature = float(min(np.geomspace(0.25, 16, 49), key=lambda t: -np.log(softmax(logits / t)[right] + 1e-12).mean()))
-    return model, np.concatenate(familiar)
-
-
-def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language, drawn by a hash of ``doc_id``.
-
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a null text or
-    language are left out.  Executors reduce each drawn text to its n-gram
-    shares, so the driver receives the buckets in use, at most a fixed number per drawn document.
-    About ``SAMPLE_FOR_LIMIT`` further documents, or all there are, place the
-    limit of rejection.  With fewer than ``FEWEST_FOR_LIMIT`` only texts without
-    letters are rejected.  Without any labelled document the model knows no language.
-    """
+
+def summed(docs: DataFrame, languages: list[str], shape: tuple[int, ...], measure: Callable[..., np.ndarray]) -> np.ndarray:
+    """Sum over all documents of what ``measure`` gives for the shares, language numbers and halves of a block of them."""
     ship_by_value()
 
-    @F.arrow_udf("buckets array<short>, shares array<float>")
-    def shares(texts: pa.Array) -> pa.Array:
-        raw, offsets = ragged.text_bytes(texts)
-        rows = [gram_shares(raw[a:b], np.array([0, b - a]))[0] for a, b in zip(offsets[:-1], offsets[1:])]
-        used = [np.flatnonzero(row) for row in rows]
-        return pa.StructArray.from_arrays([pa.array(used, pa.list_(pa.int16())),
-                                           pa.array([row[at] for row, at in zip(rows, used)], pa.list_(pa.float32()))], ["buckets", "shares"])
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            target = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
+            half = batch["half"].to_numpy()
+            for at, shares in share_blocks(batch["text"]):
+                total += measure(shares, target[at], half[at])
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total.ravel()[cell].astype(np.float32))], ["cell", "value"])
+
+    found = docs.select("text", "lang", "half").mapInArrow(per_task, "cell long, value float").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(shape, np.float32)
+    out.flat[found["cell"].to_numpy()] = found["value"].to_numpy()
+    return out
 
-    known = labelled.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not sizes:
-        return LanguageModel([], np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, 0)), np.zeros(0), np.zeros(BUCKETS))
-    drawn, further = F.lit(False), F.lit(False)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    for lang, size in sizes.items():
-        end = int(1_000_000 * min(1.0, 1.2 * per_language / size)) + 1
-        drawn |= (F.col("lang") == lang) & (place < end)
-        further |= (F.col("lang") == lang) & (place >= end) & (place < end + int(1_000_000 * SAMPLE_FOR_LIMIT / len(sizes) / size) + 1)
-    number = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
-    rows = known.where(drawn).select("doc_id", "lang", shares("text").alias("_s")).withColumn("n", number).where(
-        F.col("n") <= per_language).orderBy("n", "lang").select("lang", "_s.*").toArrow().combine_chunks()
-    buckets, found = (rows[c].combine_chunks() for c in ("buckets", "shares"))
-    model, seen = train(SparseShares(buckets, found), rows["lang"].to_pylist())
 
-    @F.arrow_udf("double")
-    def familiarity(texts: pa.Array) -> pa.Array:
-        raw, offsets = ragged.text_bytes(texts)
-        return pa.array([float(model.familiarity(gram_shares(raw[a:b], np.array([0, b - a])))[0])
-                         for a, b in zip(offsets[:-1], offsets[1:])], pa.float64())
+def count_languages(docs: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of documents by half and language, and the sums of their n-gram shares by bucket."""
+    def count(shares: np.ndarray, target: np.ndarray, half: np.ndarray) -> np.ndarray:
+        kind = np.zeros((len(shares), 2 * len(languages)), np.float32)
+        kind[np.arange(len(shares)), half * len(languages) + target] = 1
+        return np.column_stack([kind.sum(axis=0), kind.T @ shares]).reshape(2, len(languages), -1)
+
+    counts = summed(docs, languages, (2, len(languages), 1 + BUCKETS), count)
+    return counts[..., :1], counts[..., 1:]
+
 
-    seen = np.append(seen, [r[0] for r in known.where(further).select(familiarity("text")).collect()])
-    if len(seen) >= FEWEST_FOR_LIMIT:
-        middle, least = np.quantile(seen, (0.5, LOST))
-        # Too few documents do not reach so small a share: the tail is then taken to fall off exponentially.
-        model.rejected_below = float(middle - (middle - least) * max(1.0, np.log(1 / LOST) / np.log(len(seen))))
-    return model
+def train(docs: DataFrame, languages: list[str], shares: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Embeddings and linear layer of both halves, by gradient descent over all documents.
+
+    ``shares`` has the mean n-gram shares by half and language, ``importance``
+    what a document of each counts for.
+    """
+    embeddings = next_to_even(shares)
+    embeddings = (embeddings - embeddings.mean(axis=1, keepdims=True)).transpose(0, 2, 1).astype(np.float32)
+    weights = np.stack([2 * np.eye(len(languages), dtype=np.float32)] * 2)
+
+    def slopes(shares: np.ndarray, target: np.ndarray, half: np.ndarray) -> np.ndarray:
+        out = []
+        for h in (0, 1):
+            x, right = shares[half == h], target[half == h]
+            hidden = x @ embeddings[h]
+            error = softmax(hidden @ weights[h])
+            error[np.arange(len(x)), right] -= 1
+            error *= importance[h, right]
+            out.append(np.concatenate([x.T @ (error @ weights[h].T), hidden.T @ error]))
+        return np.stack(out)
+
+    for step in range(1, STEPS + 1):
+        slope = summed(docs, languages, (2, BUCKETS + len(languages), len(languages)), slopes)
+        for layer, down in (embeddings, slope[:, :BUCKETS]), (weights, slope[:, BUCKETS:]):
+            size, steep = (np.sqrt(np.square(x).sum(axis=(1, 2), keepdims=True)) for x in (layer, down))
+            layer -= RATE / np.sqrt(step) * size * down / np.maximum(steep, 1e-30)
+    return embeddings, weights
+
+
+def best_temperature(docs: DataFrame, languages: list[str], embeddings: np.ndarray, weights: np.ndarray, importance: np.ndarray) -> float:
+    """Temperature at which each half's layers give the documents of the other half the most likely scores."""
+    choices = np.geomspace(0.25, 16, 49)
+
+    def losses(shares: np.ndarray, target: np.ndarray, half: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(choices))
+        for h in (0, 1):
+            right = target[half == h]
+            logits = shares[half == h] @ embeddings[1 - h] @ weights[1 - h]
+            for i, t in enumerate(choices):
+                out[i] -= importance[h, right, 0] @ np.log(softmax(logits / t)[np.arange(len(right)), right] + 1e-12)
+        return out
+
+    return float(choices[summed(docs, languages, choices.shape, losses).argmin()])
+
+
+def least_familiarity(docs: DataFrame, usual: np.ndarray) -> float:
+    """Familiarity that all but a share ``LOST`` of the documents reach in the counts of the other half."""
+    ship_by_value()
+
+    @F.arrow_udf("double")
+    def familiarity(texts: pa.Array, half: pa.Array) -> pa.Array:
+        found = np.concatenate([np.zeros((0, 2)), *(shares @ usual.T for _, shares in share_blocks(texts))])
+        return pa.array(found[np.arange(len(found)), 1 - half.to_numpy()])
+
+    seen = stored(docs.select(familiarity("text", "half").alias("familiarity")), "familiarity")
+    count, least = exact_quantile(seen, [], "familiarity", LOST).first()
+    if count < FEWEST_FOR_LIMIT:
+        return -np.inf
+    if count * LOST >= 1:
+        return least
+    # Too few documents do not reach so small a share: the tail is then taken to fall off exponentially.
+    middle = exact_quantile(seen, [], "familiarity", 0.5).first()["quantile"]
+    return float(middle - (middle - least) * np.log(1 / LOST) / np.log(count))
+
+
+def fit_languages(labelled: DataFrame, per_language: int | None = None) -> LanguageModel:
+    """Fit on all labelled documents, or on about ``per_language`` of each language if that is given.
+
+    ``labelled`` has ``text`` and ``lang``; rows with a null text or language
+    are left out.  Executors reduce the texts to sums by n-gram bucket and
+    language, so the driver receives no more than the model's own size.  All
+    labelled documents place the limit of rejection; with fewer than
+    ``FEWEST_FOR_LIMIT`` only texts without letters are rejected.  Without any
+    labelled document the model knows no language.
+    """
+    known = labelled.where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.zeros(BUCKETS))
+    # Copies of a text come into the same half.
+    known = fitted = known.select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    if per_language is not None:
+        share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])))[F.col("lang")]
+        fitted = known.where(F.pmod(F.xxhash64(F.lit("fitted"), "text"), F.lit(1_000_000)) < 1_000_000 * share)
+    number, sums = count_languages(fitted, languages)
+    # A language that one half lacks is known there from the other.
+    whole = sums.sum(axis=0) / np.maximum(1, number.sum(axis=0))
+    shares = np.where(number > 0, sums / np.maximum(1, number), whole)
+    importance = 1 / np.maximum(1, number) / len(languages)
+    embeddings, weights = train(fitted, languages, shares, importance)
+    return LanguageModel(languages, np.concatenate(embeddings, axis=1), np.concatenate(weights) / 2, next_to_even(whole.mean(axis=0)),
+                         best_temperature(fitted, languages, embeddings, weights, importance),
+                         least_familiarity(known, next_to_even(shares.mean(axis=1))))
 
 
 def language_column(text: Column | str, model: LanguageModel) -> Column:
@@ -220,14 +252,10 @@ def language_column(text: Column | str, model: LanguageModel) -> Column:
         if not model.languages:
             return pa.StructArray.from_arrays([pa.array([UNKNOWN] * len(texts), pa.string()), pa.array(np.zeros(len(texts))),
                                                pa.array(np.ones(len(texts), bool))], ["lang_pred", "score", "rejected"])
-        raw, offsets = ragged.text_bytes(texts)
         found, familiar = [np.zeros((0, len(model.languages)))], [np.zeros(0)]
-        for a, b in ragged.blocks(offsets, BLOCK_BYTES):
-            for c in range(a, b, 256):  # bounds the table of shares when texts are short
-                d = min(b, c + 256)
-                shares = gram_shares(raw[offsets[c]: offsets[d]], offsets[c: d + 1] - offsets[c])
-                found.append(model.scores(shares))
-                familiar.append(model.familiarity(shares))
+        for _, shares in share_blocks(texts):
+            found.append(model.scores(shares))
+            familiar.append(model.familiarity(shares))
         scores = np.concatenate(found)
         lettered = np.array([has_letter(t) for t in texts.to_pylist()], bool)
         best = np.where(lettered, scores.max(axis=1), 0.0) if len(scores) else np.zeros(0)
