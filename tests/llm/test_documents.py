@@ -246,6 +246,18 @@ def test_text_in_an_unlearned_language_is_rejected(spark):
     assert sum(r["gone"] for r in found if r["lang"] != "cc") <= 4
 
 
+def test_known_texts_stay_whatever_their_ids(spark):
+    # Made-up languages; the texts without a language hold more and more words in letters that neither has.
+    rng = random.Random(14)
+    texts = [(words(rng, 12, letters), lang) for _ in range(1500) for lang, letters in (("aa", "etaoinshrl"), ("bb", "etkwyjqvxu"))]
+    texts += [(words(rng, 200 - i, "etaoinshrl") + " " + words(rng, i, "bcdfgmpz"), None) for i in range(200)]
+    kept = []
+    for first in (0, 100_000):
+        docs = spark.createDataFrame([(first + i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+        kept.append({r["text"] for r in known_language(spark, docs, "").collect()})
+    assert kept[0] == kept[1] and 3000 <= len(kept[0]) < len(texts) - 20
+
+
 def test_good_documents_stay_and_junk_goes(spark):
     rows = corpus(random.Random(8), 600)
     docs = spark.createDataFrame([*(r[:3] for r in rows), (None, None, None), (1000, "", "aa")], "doc_id long, text string, lang string")
