@@ -7,7 +7,7 @@ import math
 import os
 
 from tidemark.plans.bars import ingest_bars
-from tidemark.session import new_run_dir
+from tidemark.session import fresh_database, new_run_dir
 from tidemark.sources import files as FS
 
 T0 = dt.datetime(2024, 1, 1, 12, 30)
@@ -33,7 +33,7 @@ def test_declared_schema_and_ingest(spark):
         "close:double", "volume:bigint", "source_file:string", "loaded_at:timestamp"]
     rows = raw.collect()
     assert math.isnan(rows[2]["open"]) and rows[2]["volume"] is None and rows[0]["loaded_at"] == T0
-    clean = {(r["instrument_id"], r["trade_date"]): r for r in ingest_bars(raw, new_run_dir(spark, "ingest")).collect()}
+    clean = {(r["instrument_id"], r["trade_date"]): r for r in ingest_bars(raw, f"{fresh_database(spark, 'ingest')}.bars").collect()}
     assert set(clean) == {(1, dt.date(2024, 1, 2)), (1, dt.date(2024, 1, 3))}
     assert clean[(1, dt.date(2024, 1, 2))]["close"] == 71.2
     assert clean[(1, dt.date(2024, 1, 3))]["open"] is None

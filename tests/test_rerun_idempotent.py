@@ -70,7 +70,9 @@ def test_readings_merge(spark, small_dir, monkeypatch):
 
 def test_bar_ingest_into_the_same_table(spark, small_dir, monkeypatch):
     table = f"{fresh_database(spark, 'rerun')}.bars"
-    raw = read_table(spark, small_dir, "fuel_bars").where("Date >= '2025-11' or Date is null")
+    raw = read_table(spark, small_dir, "fuel_bars")
+    month = raw.where("Date rlike '^[0-9]{4}-'").selectExpr("max(left(Date, 7))").first()[0]
+    raw = raw.where(f"Date >= '{month}' or Date is null")
     check_merge(spark, monkeypatch, table, lambda: bars.ingest_bars(raw, table))
     assert spark.table(f"{table}_rejected").count() > 0
 
