@@ -15,7 +15,7 @@ from tidemark.llm import ragged
 from tidemark.llm.components import components
 from tidemark.llm.fingerprints import fingerprint_column, fingerprints, likeness, likeness_column, syncmers
 from tidemark.llm.languages import document_languages, fit_languages, language_column
-from tidemark.llm.quality import keep_good, kth_largest, select_documents
+from tidemark.llm.quality import best_boundary, keep_good, kth_largest, select_documents
 from tidemark.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash, spanning_links
 from tidemark.llm.url_rules import judge_urls
 
@@ -272,6 +272,29 @@ def test_good_documents_stay_and_junk_goes(spark):
         assert keep_good(docs, none_good).count() == len(rows) + 2
 
 
+def test_every_labelled_document_counts_for_quality(spark):
+    # Made-up documents: 24,000 labelled ones share their words, and 40 more have words of their own.
+    rng = random.Random(15)
+    common = spark.range(24_000).selectExpr("id doc_id", "'the same few words' text", "int(id % 2) quality")
+    rare = spark.createDataFrame([(30_000 + i, words(rng, 20), i % 2) for i in range(40)], "doc_id long, text string, quality int")
+    docs = common.unionByName(rare)
+    found = {r["doc_id"]: r["weight"] for r in select_documents(docs, docs)[2].where("doc_id >= 30000").collect()}
+    assert min(found[i] for i in found if i % 2) > max(found[i] for i in found if not i % 2)
+
+
+def test_boundary_has_the_fewest_errors(spark):
+    rng = random.Random(16)
+    rows = [(rng.randint(-40, 20 + 20 * good) / 8, good) for good in rng.choices([True, False], k=300)]
+
+    def errors(boundary):
+        return sum(10 * (w < boundary) if good else w >= boundary for w, good in rows)
+
+    weighed = spark.createDataFrame([*rows, (9.0, None)], "unseen double, good boolean")
+    assert errors(best_boundary(weighed)) == min(errors(w) for w, _ in rows)
+    assert best_boundary(weighed.where("good")) == min(w for w, good in rows if good)
+    assert best_boundary(weighed.where("not good")) == best_boundary(weighed.limit(0)) == 0.0
+
+
 def test_kth_largest(spark):
     values = [random.Random(9).choice([1.0, 2.0, 5.5, 7.25]) for _ in range(200)]
     df = spark.createDataFrame([(v,) for v in values], "v double")

@@ -1,11 +1,16 @@
 """Quality selection by importance resampling over hashed n-gram models.
 
-Two generative models count hashed words and word pairs: one over documents
-labelled good, one over the whole raw corpus.  The logarithm of their ratio,
-averaged over a document's n-grams, is its importance weight.  Documents are
-then drawn without replacement by Gumbel top-k: every weight gets a noise of
-its own and the k largest sums stay.  k is the number of documents that weigh
-at least as much as the boundary between good and bad labelled ones.
+Generative models count hashed words and word pairs: over documents labelled
+good, and over the whole raw corpus.  The logarithm of their ratio, averaged
+over a document's n-grams, is its importance weight.  Documents are then drawn
+without replacement by Gumbel top-k: every weight gets a noise of its own and
+the k largest sums stay.  k is the number of documents that weigh at least as
+much as the boundary between good and bad labelled ones.
+
+The documents are dealt into two halves.  Each half's good documents make a
+model, and the two weights of a document are averaged.  So every labelled
+document is fitted on, and every one also places the boundary, with its weight
+in the model of the other half.
 """
 
 from __future__ import annotations
@@ -26,12 +31,12 @@ from tidemark.workers import ship_by_value
 
 BUCKETS = 1 << 15
 BLOCK_BYTES = 1 << 21
-# Labelled documents that a model is fitted on.
-SAMPLE = 20_000
 # Counts added to each bucket, so that unseen n-grams have a probability.
 SMOOTHING = 1.0
 # Scale of the Gumbel noise next to the weights (logarithms of probability ratios per n-gram).
 NOISE = 0.002
+# Labelled documents whose weights lie this close are not parted by the boundary; far less than the noise.
+FINEST = 0.0001
 
 
 def byte_kinds() -> np.ndarray:
@@ -69,53 +74,65 @@ def grams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class QualityModel:
-    """Log ratio of the two models by bucket, and the weight that parts good from bad."""
+    """Log ratios by half and bucket, and the weight that parts good from bad."""
 
-    log_ratio: np.ndarray
+    log_ratios: np.ndarray
     boundary: float = 0.0
 
     def weights(self, texts: pa.Array) -> np.ndarray:
+        """Mean log ratio over the n-grams of each text (rows) in the model of each half (columns)."""
         raw, offsets = ragged.text_bytes(texts)
-        out = [np.zeros(0)]
+        out = [np.zeros((0, 2))]
         for a, b in ragged.blocks(offsets, BLOCK_BYTES):
             bucket, upto = grams(raw[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
-            total = np.append(0.0, np.cumsum(self.log_ratio[bucket]))[upto]
-            out.append(np.diff(total) / np.maximum(1, np.diff(upto)))
+            size = np.diff(upto)
+            # Added up text by text, so that a weight does not depend on the texts beside it.
+            text = np.repeat(np.arange(b - a), size)
+            total = [np.bincount(text, ratio[bucket], minlength=b - a) for ratio in self.log_ratios]
+            out.append(np.column_stack(total) / np.maximum(1, size)[:, None])
         return np.concatenate(out)
 
 
 def corpus_counts(docs: DataFrame) -> np.ndarray:
-    """Bucket counts over all texts (first row) and over those that are ``target`` (second row)."""
+    """Bucket counts over the texts whose ``good_half`` is 0, is 1 and is null (rows)."""
     ship_by_value()
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros(3 * BUCKETS, np.int64)
         for batch in batches:
             raw, offsets = ragged.text_bytes(batch["text"])
-            target = batch["target"].fill_null(False).to_numpy(zero_copy_only=False)
+            first = batch["good_half"].fill_null(2).to_numpy() * BUCKETS
             for a, b in ragged.blocks(offsets, BLOCK_BYTES):
                 bucket, upto = grams(raw[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
-                counts[0] += np.bincount(bucket, minlength=BUCKETS)
-                counts[1] += np.bincount(bucket[np.repeat(target[a:b], np.diff(upto))], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
-                                         ["bucket", "raw", "target"])
+                counts += np.bincount(bucket + np.repeat(first[a:b], np.diff(upto)), minlength=3 * BUCKETS)
+        cell = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[cell])], ["cell", "count"])
 
-    found = docs.select("text", "target").mapInArrow(per_task, "bucket long, raw long, target long")
-    out = np.zeros((2, BUCKETS))
-    for r in found.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toLocalIterator():
-        out[:, r["bucket"]] = r["raw"], r["target"]
-    return out
+    found = docs.select("text", "good_half").mapInArrow(per_task, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    out = np.zeros(3 * BUCKETS)
+    out[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return out.reshape(3, BUCKETS)
 
 
-def labelled_sample(labels: DataFrame, size: int = SAMPLE) -> DataFrame:
-    """At most ``size`` labelled ids: whether they are ``good`` (quality 1), and whether they are ``fitted`` on.
+def labelled_ids(labels: DataFrame) -> DataFrame:
+    """Every labelled id, and whether it is ``good``: all its labels say quality 1."""
+    return labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("good"))
+
+
+def fit_ratios(docs: DataFrame, known: DataFrame) -> np.ndarray:
+    """Log ratio of good documents to all by half and bucket; 0 where no document is labelled good."""
+    marked = docs.join(known, "doc_id", "left").select("text", F.when(F.col("good"), half_of_document()).alias("good_half"))
+    counts = corpus_counts(marked)
+    raw, good = counts.sum(axis=0), counts[:2]
+    # A half without good documents takes those of the other.
+    good = np.where(good.any(axis=1, keepdims=True), good, good.sum(axis=0) if good.any() else raw) + SMOOTHING
+    raw = raw + SMOOTHING
+    return np.log(good / good.sum(axis=1, keepdims=True)) - np.log(raw / raw.sum())
 
-    A third is kept out of the models and places the boundary.  An id that is
-    labelled several times is good only if all its labels say so.
-    """
-    one = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("good"))
-    place = F.xxhash64("doc_id")
-    return one.orderBy(place, "doc_id").limit(size).withColumn("fitted", F.pmod(place, F.lit(3)) > 0)
+
+def half_of_document() -> Column:
+    """Half that a document is dealt into, by its id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2))
 
 
 def weight_column(text: Column | str, model: QualityModel) -> Column:
@@ -124,21 +141,45 @@ def weight_column(text: Column | str, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def weight(texts: pa.Array) -> pa.Array:
-        return pa.array(model.weights(texts))
+        return pa.array(model.weights(texts).mean(axis=1))
 
     return weight(text)
 
 
-def best_boundary(weights: np.ndarray, good: np.ndarray) -> float:
-    """Weight that parts good from bad with the fewest errors, a lost good document counting ten times."""
-    order = np.argsort(weights)
-    weights, good = weights[order], good[order]
-    if good.all() or not good.any():
-        return float(weights[0]) if len(weights) and good.all() else 0.0
-    errors = 10 * np.append(0, np.cumsum(good)) + np.append(np.cumsum(~good[::-1])[::-1], 0)
+def weights_column(text: Column | str, model: QualityModel) -> Column:
+    """Struct of the importance ``weight`` and of the weight ``unseen`` in the model that the document is not part of."""
+    ship_by_value()
+
+    @F.arrow_udf("weight double, unseen double")
+    def weights(texts: pa.Array, half: pa.Array) -> pa.Array:
+        found = model.weights(texts)
+        unseen = found[np.arange(len(found)), 1 - half.to_numpy()]
+        return pa.StructArray.from_arrays([pa.array(found.mean(axis=1)), pa.array(unseen)], ["weight", "unseen"])
+
+    return weights(text, half_of_document())
+
+
+def best_boundary(weighed: DataFrame) -> float:
+    """Weight that parts good from bad with the fewest errors, a lost good document counting ten times.
+
+    ``weighed`` has ``unseen`` and ``good``; rows where ``good`` is null take no
+    part.  The driver receives counts by steps of ``FINEST``, however many
+    documents there are.
+    """
+    steps = weighed.where("good is not null").groupBy(F.floor(F.col("unseen") / FINEST).alias("step")).agg(
+        F.min("unseen").alias("least"), F.max("unseen").alias("most"),
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("step").toPandas()
+    good, bad = steps["good"].to_numpy(), steps["bad"].to_numpy()
+    if not good.any():
+        return 0.0
+    if not bad.any():
+        return float(steps["least"].iloc[0])
+    errors = 10 * np.append(0, np.cumsum(good)) + np.append(np.cumsum(bad[::-1])[::-1], 0)
     least = np.flatnonzero(errors == errors.min())
     at = int(least[len(least) // 2])
-    return float((weights[max(0, at - 1)] + weights[min(at, len(weights) - 1)]) / 2)
+    if at in (0, len(steps)):
+        return float(steps["least"].iloc[0] if at == 0 else steps["most"].iloc[-1])
+    return float((steps["most"].iloc[at - 1] + steps["least"].iloc[at]) / 2)
 
 
 def noisy(weight: Column | str) -> Column:
@@ -161,28 +202,22 @@ def kth_largest(values: DataFrame, k: int) -> float | None:
     return None
 
 
-def select_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[QualityModel, float | None, DataFrame]:
-    """Fit the models and draw the documents to keep.
+def select_documents(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, float | None, DataFrame]:
+    """Fit the models on all labelled documents and draw the documents to keep.
 
     Returns the model, the smallest noisy weight that is kept (null: none is)
     and a table of ``doc_id``, ``weight`` and ``key`` for every document.
-    Documents whose keys tie at the limit all stay.  Where no document to fit
-    on is labelled good, nothing tells documents apart: all weigh 0 and stay.
+    Documents whose keys tie at the limit all stay.  Where no document is
+    labelled good, nothing tells documents apart: all weigh 0 and stay.
     """
-    known = F.broadcast(labelled_sample(labels, sample))  # at most ``sample`` ids
-    marked = docs.select("doc_id", "text").join(known, "doc_id", "left")
-    raw, target = corpus_counts(marked.withColumn("target", F.col("good") & F.col("fitted")))
-    if not target.any():
-        target = raw
-    raw, target = raw + SMOOTHING, target + SMOOTHING
-    model = QualityModel(np.log(target / target.sum()) - np.log(raw / raw.sum()))
-    weighed = stored(marked.select("doc_id", F.expr("if(fitted, null, good)").alias("good"), weight_column("text", model).alias("weight"))
-                     .withColumn("key", noisy("weight")), "quality")
-    seen = weighed.where("good is not null").select("weight", "good").limit(2 * sample).toPandas()
-    if len(seen):
-        model.boundary = best_boundary(seen["weight"].to_numpy(), seen["good"].to_numpy(bool))
+    # There may be as many labels as documents, so they meet in a shuffle; hashing the labels spares sorting the texts.
+    known = stored(labelled_ids(labels), "labelled").hint("shuffle_hash")
+    model = QualityModel(fit_ratios(docs, known))
+    found = docs.select("doc_id", weights_column("text", model).alias("_w")).select("doc_id", "_w.*")
+    weighed = stored(found.join(known, "doc_id", "left").withColumn("key", noisy("weight")), "quality")
+    model.boundary = best_boundary(weighed)
     keep = weighed.where(F.col("weight") >= model.boundary).count()
-    return model, kth_largest(weighed.select("key"), keep), weighed.drop("good")
+    return model, kth_largest(weighed.select("key"), keep), weighed.select("doc_id", "weight", "key")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
